@@ -174,15 +174,8 @@ def monthly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar and review rows whose listing id is not in listings, counted per id."""
-    ids = raw_listings(spark, data_dir).select(F.col("id").alias("listing_id"))
-
-    def orphans(df: DataFrame, source: str) -> DataFrame:
-        counts = df.groupBy("listing_id").agg(F.count(F.lit(1)).alias("rows"))
-        return counts.join(ids, "listing_id", "left_anti") \
-                     .select(F.lit(source).alias("source"), "listing_id", "rows")
-
-    return orphans(raw_calendar(spark, data_dir), "calendar_days").unionByName(
-        orphans(raw_reviews(spark, data_dir), "guest_reviews"))
+    return cleaning.orphan_rows(raw_listings(spark, data_dir), raw_calendar(spark, data_dir),
+                                raw_reviews(spark, data_dir))
 
 
 # ---------------------------------------------------------------- listings and features
@@ -343,3 +336,118 @@ def response_time_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares fit of rating on response score and review rate."""
     return resp.rating_regression(cleaned_listings(spark, data_dir), _pairs(spark, data_dir, "positive"))
+
+
+# ---------------------------------------------------------------- models
+def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model of guest rating scored on every listing; flags under-performing listings and hosts."""
+    from lodgelens.plans import modeling
+    listings = cleaned_listings(spark, data_dir)
+    return modeling.rating_prediction(modeling.model_frame(listings, listing_scorecard(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- external scorers
+def review_sentiment_external_scorer(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
+    """Review rates from labels of a caller-supplied Python scorer, run in Arrow batches.
+
+    ``scorer`` maps a text to a polarity. Without one, TextBlob is used when it
+    is installed, else the word-list rule written in plain Python (fed from
+    the word list table), which gives the same labels as the native scorer.
+    """
+    from lodgelens.operators.relational import spread
+    from lodgelens.operators.sentiment import apply_text_scorer, python_lexicon_scorer, sentiment_label
+    if scorer is None:
+        try:
+            from textblob import TextBlob
+            scorer = lambda t: float(TextBlob(t).sentiment.polarity)
+        except ImportError:
+            rows = lexicon(spark, data_dir).where(F.col("word").isNotNull()).limit(100001).collect()
+            if len(rows) > 100000:
+                raise ValueError("word list too large to ship to the Python scorer")
+            scorer = python_lexicon_scorer({r["word"]: (r["kind"], r["weight"]) for r in rows})
+    reviews = spread(raw_reviews(spark, data_dir).select("review_id", "listing_id", "comments"),
+                     "review_id")
+    labelled = apply_text_scorer(reviews, "comments", scorer, out="polarity") \
+        .withColumn("label", sentiment_label("polarity"))
+    return (labelled.groupBy("listing_id")
+            .agg(F.count_if(F.col("label") == "positive").alias("positive"),
+                 F.count(F.lit(1)).alias("reviews"))
+            .select("listing_id", (F.col("positive") / F.col("reviews")).alias("review_rate")))
+
+
+# ---------------------------------------------------------------- staging and refresh
+def _jdbc_target(spark: SparkSession, purpose: str):
+    """A JDBC target from ``spark.lodgelens.<purpose>.jdbc.url`` (and ``.driver``, ``.user``,
+    ``.password``), or None when the session names no database."""
+    from lodgelens.plans.refresh import JdbcTarget
+    prefix = f"spark.lodgelens.{purpose}.jdbc."
+    url = spark.conf.get(prefix + "url", None)
+    if not url:
+        return None
+    options = {k: spark.conf.get(prefix + k, None) for k in ("driver", "user", "password")}
+    return JdbcTarget(url, {k: v for k, v in options.items() if v})
+
+
+def _stage_one(spark: SparkSession, data_dir: str, name: str, df: DataFrame,
+               store: TableStore | None) -> DataFrame:
+    from lodgelens.plans.refresh import stage
+    store = store or store_for(spark, data_dir, "staging")
+    return stage(store, {name: df}, _jdbc_target(spark, "staging"))[name]
+
+
+def stage_listings(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Cleaned listings staged as Parquet (and as database table listing when configured)."""
+    return _stage_one(spark, data_dir, "listing", cleaned_listings(spark, data_dir), store)
+
+
+def stage_calendar(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Parsed calendar staged as Parquet (and as database table calendar when configured)."""
+    return _stage_one(spark, data_dir, "calendar",
+                      cleaning.clean_calendar(raw_calendar(spark, data_dir)), store)
+
+
+def stage_reviews(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Reviews staged unchanged as Parquet (and as database table reviews when configured)."""
+    return _stage_one(spark, data_dir, "reviews", raw_reviews(spark, data_dir), store)
+
+
+def full_refresh(spark: SparkSession, data_dir: str, staging: TableStore | None = None,
+                 results: TableStore | None = None) -> DataFrame:
+    """Stage the inputs, compute and publish the four results together; row count per table."""
+    from lodgelens.plans import refresh
+    return refresh.full_refresh(
+        spark, raw_listings(spark, data_dir), raw_calendar(spark, data_dir),
+        raw_reviews(spark, data_dir), lexicon(spark, data_dir),
+        staging or store_for(spark, data_dir, "staging"),
+        results or store_for(spark, data_dir, "results"),
+        _jdbc_target(spark, "staging"), _jdbc_target(spark, "results"))
+
+
+def database_round_trip(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
+    """Write the staged tables to the configured database and read them back in parallel.
+
+    Needs ``spark.lodgelens.staging.jdbc.url``. Each table is read back split
+    on a numeric key (listing id or review id) into ``partitions`` ranges.
+    Returns ``(table, written, read)`` row counts.
+    """
+    from lodgelens.sources.jdbc import read_jdbc
+    target = _jdbc_target(spark, "staging")
+    if target is None:
+        raise ValueError("set spark.lodgelens.staging.jdbc.url to the database to use")
+    tables = {
+        "listing": (cleaned_listings(spark, data_dir), "id"),
+        "calendar": (cleaning.clean_calendar(raw_calendar(spark, data_dir)), "listing_id"),
+        "reviews": (raw_reviews(spark, data_dir), "review_id"),
+    }
+    rows = []
+    for name, (df, key) in tables.items():
+        target.replace(df, name)
+        back = read_jdbc(spark, target.url, name, target.options, partition_by=key,
+                         partitions=partitions)
+        rows.append(df.agg(F.count(F.lit(1)).alias("written")).select(
+            F.lit(name).alias("table"), "written",
+            back.agg(F.count(F.lit(1))).scalar().alias("read")))
+    out = rows[0]
+    for part in rows[1:]:
+        out = out.unionByName(part)
+    return out

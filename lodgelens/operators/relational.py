@@ -49,3 +49,17 @@ def count_non_null(df: DataFrame, keys: list[str], c: Column | str, out: str = "
 def count_where(df: DataFrame, keys: list[str], cond: Column, out: str = "n") -> DataFrame:
     """Rows per group where ``cond`` is true; a group with none gives 0."""
     return df.groupBy(*keys).agg(F.count_if(cond).alias(out))
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` over all cores when its scan yields fewer tasks.
+
+    Large inputs arrive in many file splits and are left alone; a small input
+    held in one file split would otherwise run a CPU-heavy step in one task.
+    Hashing a unique key spreads rows evenly without the sort a round-robin
+    repartition needs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)

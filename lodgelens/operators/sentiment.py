@@ -22,10 +22,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TOKEN_PATTERN = "[a-z']+"
+# Everything that is not part of a token.
+SEPARATOR_PATTERN = "[^a-z']+"
 # Word lists up to this many entries are inlined as a literal map.
 MAP_LOOKUP_LIMIT = 2000
 
@@ -33,7 +36,9 @@ MAP_LOOKUP_LIMIT = 2000
 def tokens(text: Column | str) -> Column:
     """Lower-cased ASCII word tokens of a text (apostrophes kept inside tokens)."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.regexp_extract_all(F.lower(t), F.lit(TOKEN_PATTERN), 0)
+    # Splitting on separator runs is cheaper than extracting token matches; the
+    # empty pieces before a leading or after a trailing separator are dropped.
+    return F.filter(F.split(F.lower(t), SEPARATOR_PATTERN), lambda x: x != F.lit(""))
 
 
 def _polarity(toks: Column, info: Column, text: Column) -> Column:
@@ -57,29 +62,38 @@ def _polarity(toks: Column, info: Column, text: Column) -> Column:
              .otherwise(clamped))
 
 
-def lexicon_map(lexicon: DataFrame) -> Column:
-    """The word list as a literal ``map<word, struct<kind, weight>>``.
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    Only for word lists already checked to hold at most MAP_LOOKUP_LIMIT rows.
+
+def lexicon_map(rows: list) -> Column:
+    """Word-list rows ``(word, kind, weight)`` as a literal ``map<word, struct<kind, weight>>``.
+
+    Built as one SQL expression. Only for word lists already checked to hold
+    at most MAP_LOOKUP_LIMIT rows.
     """
-    rows = lexicon.select("word", "kind", "weight").collect()
-    args: list[Column] = []
-    for r in rows:
-        entry = F.struct(F.lit(r["kind"]).alias("kind"),
-                         F.lit(r["weight"]).cast("int").alias("weight"))
-        args += [F.lit(r["word"]), entry]
-    if not args:
-        return F.create_map().cast("map<string,struct<kind:string,weight:int>>")
-    return F.create_map(*args)
+    entries = []
+    seen = set()
+    for word, kind, weight in rows:
+        if word in seen:
+            continue
+        seen.add(word)
+        w = "CAST(NULL AS INT)" if weight is None else f"CAST({int(weight)} AS INT)"
+        k = "CAST(NULL AS STRING)" if kind is None else _sql_string(kind)
+        entries.append(f"{_sql_string(word)}, named_struct('kind', {k}, 'weight', {w})")
+    if not entries:
+        return F.expr("map()").cast("map<string,struct<kind:string,weight:int>>")
+    return F.expr("map(" + ", ".join(entries) + ")")
 
 
 def sentiment_polarity(df: DataFrame, text: str, lexicon: DataFrame,
                        out: str = "polarity", map_limit: int = MAP_LOOKUP_LIMIT) -> DataFrame:
     """Add ``out``, the polarity of column ``text`` under the rule above."""
-    size = lexicon.limit(map_limit + 1).count()
-    if size <= map_limit:
-        lex = lexicon_map(lexicon)
-        info = F.transform(tokens(text), lambda t: F.try_element_at(lex, t))
+    rows = lexicon.select("word", "kind", "weight").where(F.col("word").isNotNull()) \
+                  .limit(map_limit + 1).collect()
+    if len(rows) <= map_limit:
+        lex = lexicon_map([tuple(r) for r in rows])
+        info = F.transform(F.col("_tok"), lambda t: F.try_element_at(lex, t))
         scored = df.withColumn("_tok", tokens(text)).withColumn("_info", info)
         return (scored.withColumn(out, _polarity(F.col("_tok"), F.col("_info"), F.col(text)))
                       .drop("_tok", "_info"))
@@ -126,8 +140,6 @@ def apply_text_scorer(df: DataFrame, text: str, fn: Callable[[str], float | None
     analyser (for example a TextBlob-style ``lambda t: TextBlob(t).sentiment.polarity``)
     can be plugged in where the word list is not wanted.
     """
-    import pandas as pd
-
     @F.pandas_udf(return_type)
     def score(s: pd.Series) -> pd.Series:
         return s.map(lambda t: None if t is None else fn(t))

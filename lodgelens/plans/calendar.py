@@ -9,6 +9,7 @@ from lodgelens.functions.parsing import parse_flag, parse_money
 from lodgelens.operators.dedup import latest_per_key
 from lodgelens.operators.scaling import min_max_column
 from lodgelens.operators.stats import bounds_of
+from lodgelens.plans.reference_sql import BOOKED_CTE, with_ctes
 
 
 def booked_days(calendar: DataFrame) -> DataFrame:
@@ -64,3 +65,29 @@ def monthly_occupancy(latest: DataFrame) -> DataFrame:
     return (latest.groupBy(F.trunc("date", "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("nights"), F.count_if(taken).alias("booked"))
             .withColumn("occupancy", F.col("booked") / F.col("nights")))
+
+
+# Reference SQL (DuckDB) for the queries above.
+
+BOOKED_DAYS_SQL = with_ctes(BOOKED_CTE, body="SELECT listing_id, booked_days FROM booked")
+
+BOOKING_SCORE_SQL = with_ctes(BOOKED_CTE, body="SELECT listing_id, booking_score FROM bookings")
+
+CALENDAR_LATEST_CTE = """
+latest AS (
+  SELECT DISTINCT c.listing_id, c.date, coalesce(c.available = 't', false) AS available,
+         TRY_CAST(regexp_replace(c.price, '[^0-9]', '', 'g') AS INTEGER) AS price, c.scraped_at
+  FROM calendar_days c
+  JOIN (SELECT listing_id, date, max(scraped_at) AS scraped_at FROM calendar_days GROUP BY 1, 2) m
+    ON m.listing_id = c.listing_id AND m.date = c.date AND m.scraped_at = c.scraped_at)"""
+
+CALENDAR_LATEST_SQL = with_ctes(CALENDAR_LATEST_CTE, body="SELECT * FROM latest")
+
+CALENDAR_PRICE_STATS_SQL = with_ctes(CALENDAR_LATEST_CTE, body="""SELECT listing_id, count(*) AS nights,
+       min(price) AS min_price, max(price) AS max_price, avg(price) AS mean_price
+FROM latest WHERE price IS NOT NULL GROUP BY listing_id""")
+
+MONTHLY_OCCUPANCY_SQL = with_ctes(CALENDAR_LATEST_CTE, body="""SELECT CAST(date_trunc('month', date) AS DATE) AS month,
+       count(*) AS nights, count(*) FILTER (WHERE NOT available) AS booked,
+       count(*) FILTER (WHERE NOT available) / count(*) AS occupancy
+FROM latest GROUP BY 1""")

@@ -9,6 +9,7 @@ from lodgelens.functions.parsing import (
     parse_flag, parse_money, parse_percent, strip_commas,
 )
 from lodgelens.operators.relational import drop_columns, require_columns
+from lodgelens.plans.reference_sql import CLEAN_LISTINGS_CTE, with_ctes
 
 # Free-text and constant columns that the analyses never read.
 DROPPED_LISTING_COLUMNS = ("summary", "description", "host_about", "market", "country")
@@ -71,3 +72,46 @@ def quarantined_rows(raw: DataFrame) -> DataFrame:
     """The raw rows of problem listings with their reasons, for a side table."""
     bad = listing_quarantine(raw)
     return raw.join(bad, "id", "left_semi").join(bad, "id")
+
+
+def orphan_rows(listings: DataFrame, calendar: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per source table and listing id missing from ``listings``: its row count.
+
+    Rows are counted per listing id first (a partial aggregate), and only the
+    counts are anti-joined to the listing ids.
+    """
+    ids = listings.select(F.col("id").alias("listing_id"))
+
+    def orphans(df: DataFrame, source: str) -> DataFrame:
+        counts = df.groupBy("listing_id").agg(F.count(F.lit(1)).alias("rows"))
+        return counts.join(ids, "listing_id", "left_anti") \
+                     .select(F.lit(source).alias("source"), "listing_id", "rows")
+
+    return orphans(calendar, "calendar_days").unionByName(orphans(reviews, "guest_reviews"))
+
+
+# Reference SQL (DuckDB) for the queries above.
+
+STAGE_LISTINGS_SQL = with_ctes(CLEAN_LISTINGS_CTE, body="SELECT * FROM clean_listings")
+
+STAGE_CALENDAR_SQL = """SELECT listing_id, date, coalesce(available = 't', false) AS available,
+       TRY_CAST(regexp_replace(price, '[^0-9]', '', 'g') AS INTEGER) AS price, scraped_at
+FROM calendar_days"""
+
+STAGE_REVIEWS_SQL = "SELECT * FROM guest_reviews"
+
+LISTING_QUARANTINE_SQL = """SELECT id, reasons, space IS NULL OR property_type IS NULL AS dropped FROM (
+  SELECT id, space, property_type, list_filter([
+    CASE WHEN space IS NULL THEN 'missing_space' END,
+    CASE WHEN property_type IS NULL THEN 'missing_property_type' END,
+    CASE WHEN TRY_CAST(regexp_replace(price, '[^0-9]', '', 'g') AS INTEGER) IS NULL THEN 'bad_price' END,
+    CASE WHEN TRY_CAST(trunc(TRY_CAST(replace(host_response_rate, '%', '') AS DOUBLE)) AS INTEGER) IS NULL
+         THEN 'bad_response_rate' END,
+    CASE WHEN host_is_superhost IS NULL THEN 'missing_superhost' END], lambda x: x IS NOT NULL) AS reasons
+  FROM listings) WHERE len(reasons) > 0"""
+
+ORPHAN_ROWS_SQL = """SELECT 'calendar_days' AS source, listing_id, count(*) AS rows FROM calendar_days
+WHERE listing_id NOT IN (SELECT id FROM listings) GROUP BY listing_id
+UNION ALL
+SELECT 'guest_reviews' AS source, listing_id, count(*) AS rows FROM guest_reviews
+WHERE listing_id NOT IN (SELECT id FROM listings) GROUP BY listing_id"""

@@ -9,6 +9,10 @@ from lodgelens.functions.arithmetic import complement
 from lodgelens.operators.relational import join_on
 from lodgelens.operators.scaling import min_max_column
 from lodgelens.operators.stats import bounds_of
+from lodgelens.plans.reference_sql import (
+    BOOKED_CTE, CLEAN_LISTINGS_CTE, FEATURES_CTE, PRICES_CTE, RESPONSE_CTE, REVIEW_RATE_CTE,
+    SENTIMENT_CTE, with_ctes,
+)
 
 
 def price_scores(listings: DataFrame) -> DataFrame:
@@ -63,3 +67,22 @@ def listing_scorecard(listings: DataFrame, prices: DataFrame, rates: DataFrame,
         (F.col("lux_price") + F.col("review_rate") + F.col("booking_score")).alias("luxury_score"),
         "response_score", "booked_days",
         (F.col("price") * F.col("booked_days")).alias("total_turnover"))
+
+
+# Reference SQL (DuckDB) for the queries above.
+PRICE_SCORES_SQL = with_ctes(CLEAN_LISTINGS_CTE, PRICES_CTE, body="SELECT * FROM priced")
+
+SCALER_BOUNDS_SQL = with_ctes(CLEAN_LISTINGS_CTE, BOOKED_CTE, PRICES_CTE, body="""SELECT p.lo AS price_min,
+       p.hi AS price_max, b.lo AS booked_min, b.hi AS booked_max FROM price_bounds p, booked_bounds b""")
+
+LISTING_FEATURES_SQL = with_ctes(CLEAN_LISTINGS_CTE, SENTIMENT_CTE, REVIEW_RATE_CTE, BOOKED_CTE,
+                                 PRICES_CTE, FEATURES_CTE, body="SELECT * FROM features")
+
+LISTING_SCORECARD_SQL = with_ctes(
+    CLEAN_LISTINGS_CTE, SENTIMENT_CTE, REVIEW_RATE_CTE, BOOKED_CTE, PRICES_CTE, RESPONSE_CTE,
+    body="""SELECT p.id, p.street, p.price, p.lux_price, r.review_rate, b.booking_score,
+       10.0::DOUBLE * (1.0::DOUBLE - p.lux_price) + r.review_rate + b.booking_score AS budget_score,
+       p.lux_price + r.review_rate + b.booking_score AS luxury_score,
+       s.response_score, d.booked_days, CAST(p.price AS BIGINT) * d.booked_days AS total_turnover
+FROM priced p LEFT JOIN rates r ON r.listing_id = p.id LEFT JOIN bookings b ON b.listing_id = p.id
+LEFT JOIN booked d ON d.listing_id = p.id LEFT JOIN responses s ON s.id = p.id""")

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.arithmetic import weighted_score
 from lodgelens.operators.ranking import rank_within, top_per_group
+from lodgelens.plans.reference_sql import (
+    BOOKED_CTE, CLEAN_LISTINGS_CTE, FEATURES_CTE, PRICES_CTE, REVIEW_RATE_CTE,
+    REVIEW_RATE_REFERENCE_CTE, SENTIMENT_CTE, with_ctes,
+)
 
 RESULT_COLUMNS = ["id", "name", "street", "property_type", "price", "overall_score"]
 
@@ -71,3 +75,35 @@ def approx_street_price_quantiles(listings: DataFrame, accuracy: int = 10000) ->
     return q.select("street", "listings",
                     F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
                     F.col("_q")[2].alias("p75"))
+
+
+# Reference SQL (DuckDB) for the queries above.
+def _ranking_sql(budget: bool, reference_rate: bool) -> str:
+    score = ("10.0::DOUBLE * bud_price + review_rate + booking_score" if budget
+             else "lux_price + review_rate + booking_score")
+    rate_ctes = (REVIEW_RATE_REFERENCE_CTE,) if reference_rate else (SENTIMENT_CTE, REVIEW_RATE_CTE)
+    return with_ctes(
+        CLEAN_LISTINGS_CTE, *rate_ctes, BOOKED_CTE, PRICES_CTE, FEATURES_CTE,
+        body=f"""SELECT id, name, street, property_type, price, overall_score,
+       CAST(row_number() OVER (PARTITION BY street ORDER BY overall_score DESC NULLS LAST, id) AS INTEGER)
+         AS position
+FROM (SELECT *, {score} AS overall_score FROM features)""")
+
+
+BUDGET_RESULTS_SQL = _ranking_sql(budget=True, reference_rate=False)
+LUXURY_RESULTS_SQL = _ranking_sql(budget=False, reference_rate=False)
+BUDGET_RESULTS_REFERENCE_RATE_SQL = _ranking_sql(budget=True, reference_rate=True)
+LUXURY_RESULTS_REFERENCE_RATE_SQL = _ranking_sql(budget=False, reference_rate=True)
+
+STREET_BUDGET_TOP3_SQL = f"SELECT * FROM ({BUDGET_RESULTS_SQL}) WHERE position <= 3"
+STREET_BUDGET_WINNERS_SQL = (f"SELECT id, name, street, property_type, price, overall_score "
+                             f"FROM ({BUDGET_RESULTS_SQL}) WHERE position = 1")
+STREET_LUXURY_WINNERS_SQL = (f"SELECT id, name, street, property_type, price, overall_score "
+                             f"FROM ({LUXURY_RESULTS_SQL}) WHERE position = 1")
+
+STREET_SUMMARY_SQL = with_ctes(CLEAN_LISTINGS_CTE, body=f"""SELECT s.street, s.listings, s.min_price, s.max_price,
+       b.id AS budget_winner, l.id AS luxury_winner
+FROM (SELECT street, count(*) AS listings, min(price) AS min_price, max(price) AS max_price
+      FROM clean_listings GROUP BY street) s
+LEFT JOIN ({STREET_BUDGET_WINNERS_SQL}) b ON b.street IS NOT DISTINCT FROM s.street
+LEFT JOIN ({STREET_LUXURY_WINNERS_SQL}) l ON l.street IS NOT DISTINCT FROM s.street""")

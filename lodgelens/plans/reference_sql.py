@@ -1,10 +1,12 @@
-"""Reference SQL for the analyses, in DuckDB's dialect, over the raw tables.
-
-Each constant states what one analysis returns, written independently of the
-DataFrame code (for example sentiment goes through unnested tokens and
-``lag`` instead of array expressions). The tests run these statements in
-DuckDB over the same Parquet tables, registered as views named ``listings``,
-``calendar_days``, ``guest_reviews`` and ``sentiment_words``, and compare.
+"""Shared fragments of the reference SQL, in DuckDB's dialect, over the raw tables.
+
+Each plan module defines, beside its DataFrame code, a ``<QUERY>_SQL`` constant
+that states what the query returns, built from these common table
+expressions. The statements are written independently of the DataFrame code
+(sentiment, for example, goes through unnested tokens and ``lag`` rather than
+array expressions). The tests run them in DuckDB over the same Parquet tables,
+registered as views named ``listings``, ``calendar_days``, ``guest_reviews``
+and ``sentiment_words``, and compare the results.
 """
 
 # Cleaned listings: required columns present, flag/price/rate parsed, commas stripped.
@@ -113,18 +115,6 @@ def with_ctes(*ctes: str, body: str) -> str:
     return "WITH " + ",".join(ctes) + "\n" + body
 
 
-def ranking_sql(budget: bool, reference_rate: bool) -> str:
-    score = ("10.0::DOUBLE * bud_price + review_rate + booking_score" if budget
-             else "lux_price + review_rate + booking_score")
-    rate_ctes = (REVIEW_RATE_REFERENCE_CTE,) if reference_rate else (SENTIMENT_CTE, REVIEW_RATE_CTE)
-    return with_ctes(
-        CLEAN_LISTINGS_CTE, *rate_ctes, BOOKED_CTE, PRICES_CTE, FEATURES_CTE,
-        body=f"""SELECT id, name, street, property_type, price, overall_score,
-       CAST(row_number() OVER (PARTITION BY street ORDER BY overall_score DESC NULLS LAST, id) AS INTEGER)
-         AS position
-FROM (SELECT *, {score} AS overall_score FROM features)""")
-
-
 def correlation_sql(x: str, y: str, source: str) -> str:
     return f"""SELECT CASE WHEN count(*) < 2 OR var_pop({x}) = 0 OR var_pop({y}) = 0 THEN NULL
             ELSE greatest(-1.0, least(1.0, corr({x}, {y}))) END AS correlation

@@ -10,6 +10,10 @@ from lodgelens.functions.parsing import encode_ordinal
 from lodgelens.operators.ranking import sort_desc, top_rows
 from lodgelens.operators.relational import join_on
 from lodgelens.operators.stats import least_squares_2, pearson, scatter_density
+from lodgelens.plans.reference_sql import (
+    BOOKED_CTE, CLEAN_LISTINGS_CTE, PAIRS_CTE, RESPONSE_CTE, REVIEW_RATE_CTE,
+    REVIEW_RATE_REFERENCE_CTE, SENTIMENT_CTE, TURNOVER_CTE, correlation_sql, density_sql, with_ctes,
+)
 
 
 def response_score(listings: DataFrame) -> DataFrame:
@@ -101,3 +105,56 @@ def rating_regression(listings: DataFrame, pairs: DataFrame) -> DataFrame:
     rows = pairs.join(listings.select("id", "review_scores_rating"), "id")
     return least_squares_2(rows, "review_scores_rating", "response_score", "review_rate",
                            names=("intercept", "response_score", "review_rate"))
+
+
+# Reference SQL (DuckDB) for the queries above.
+_PAIRS = (CLEAN_LISTINGS_CTE, SENTIMENT_CTE, REVIEW_RATE_CTE, RESPONSE_CTE, PAIRS_CTE)
+_PAIRS_REFERENCE = (CLEAN_LISTINGS_CTE, REVIEW_RATE_REFERENCE_CTE, RESPONSE_CTE, PAIRS_CTE)
+_TURNOVER = (CLEAN_LISTINGS_CTE, BOOKED_CTE, RESPONSE_CTE, TURNOVER_CTE)
+
+RESPONSE_SCORE_SQL = with_ctes(CLEAN_LISTINGS_CTE, RESPONSE_CTE, body="SELECT * FROM responses")
+
+RESPONSE_REVIEW_SQL = with_ctes(*_PAIRS, body="SELECT * FROM pairs")
+
+RESPONSE_REVIEW_REFERENCE_RATE_SQL = with_ctes(*_PAIRS_REFERENCE, body="SELECT * FROM pairs")
+
+RESPONSE_REVIEW_CORRELATION_SQL = with_ctes(
+    *_PAIRS, body=correlation_sql("response_score", "review_rate", "pairs"))
+
+RESPONSE_REVIEW_CORRELATION_REFERENCE_RATE_SQL = with_ctes(
+    *_PAIRS_REFERENCE, body=correlation_sql("response_score", "review_rate", "pairs"))
+
+RESPONSE_REVIEW_DENSITY_SQL = with_ctes(*_PAIRS, body=density_sql("response_score", "review_rate", "pairs"))
+
+TURNOVER_RESPONSE_SQL = with_ctes(*_TURNOVER, body="""SELECT * FROM turnover
+ORDER BY total_turnover DESC NULLS LAST, response_score DESC NULLS LAST, id""")
+
+TURNOVER_RESPONSE_CORRELATION_SQL = with_ctes(
+    *_TURNOVER, body=correlation_sql("total_turnover", "response_score", "turnover"))
+
+TURNOVER_RESPONSE_DENSITY_SQL = with_ctes(
+    *_TURNOVER, body=density_sql("total_turnover", "response_score", "turnover"))
+
+TOP_TURNOVER_LISTINGS_SQL = with_ctes(*_TURNOVER, body="""SELECT CAST(row_number() OVER (
+         ORDER BY total_turnover DESC NULLS LAST, response_score DESC NULLS LAST, id) AS INTEGER) AS rank,
+       id, total_turnover, response_score
+FROM turnover ORDER BY rank LIMIT 20""")
+
+HOST_RESPONSE_SUMMARY_SQL = with_ctes(*_TURNOVER, SENTIMENT_CTE, REVIEW_RATE_CTE, body="""SELECT l.host_id,
+       count(*) AS listings, CAST(sum(t.total_turnover) AS BIGINT) AS total_turnover,
+       avg(t.response_score) AS mean_response_score, avg(r.review_rate) AS mean_review_rate
+FROM turnover t JOIN clean_listings l ON l.id = t.id LEFT JOIN rates r ON r.listing_id = t.id
+GROUP BY l.host_id""")
+
+SUPERHOST_COMPARISON_SQL = with_ctes(*_TURNOVER, SENTIMENT_CTE, REVIEW_RATE_CTE, body="""SELECT l.host_is_superhost AS superhost,
+       count(*) AS listings, avg(r.review_rate) AS mean_review_rate,
+       avg(t.response_score) AS mean_response_score, avg(t.total_turnover) AS mean_turnover
+FROM turnover t JOIN clean_listings l ON l.id = t.id LEFT JOIN rates r ON r.listing_id = t.id
+GROUP BY l.host_is_superhost""")
+
+RESPONSE_TIME_SATISFACTION_SQL = with_ctes(*_PAIRS, body="""SELECT CAST(CASE l.host_response_time
+         WHEN 'within an hour' THEN 4 WHEN 'within a few hours' THEN 3 WHEN 'within a day' THEN 2
+         WHEN 'a few days or more' THEN 1 ELSE 0 END AS INTEGER) AS response_rank,
+       count(*) AS listings, avg(p.review_rate) AS mean_review_rate,
+       avg(l.review_scores_rating) AS mean_rating
+FROM pairs p JOIN clean_listings l ON l.id = p.id GROUP BY 1""")

@@ -7,22 +7,31 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.arithmetic import ratio
 from lodgelens.operators.dedup import one_row_per_key
+from lodgelens.operators.relational import spread
 from lodgelens.operators.sentiment import sentiment_label, sentiment_polarity
+from lodgelens.plans.reference_sql import (
+    REVIEW_RATE_CTE, REVIEW_RATE_REFERENCE_CTE, SENTIMENT_CTE, with_ctes,
+)
 
 POSITIVE = "positive"
 
 
 def review_sentiment(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Every review row with its ``polarity`` and ``label``; repeats kept."""
-    scored = sentiment_polarity(reviews.select("review_id", "listing_id", "comments"),
-                                "comments", lexicon)
+    rows = spread(reviews.select("review_id", "listing_id", "comments"), "review_id")
+    scored = sentiment_polarity(rows, "comments", lexicon)
     return scored.select("review_id", "listing_id", "polarity",
                          sentiment_label("polarity").alias("label"))
 
 
 def labelled_reviews(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """All review columns plus ``label``."""
-    scored = sentiment_polarity(reviews, "comments", lexicon)
+    """All review columns plus ``label``.
+
+    Scoring is CPU-bound, so an input held in fewer file splits than cores is
+    first spread over all cores (hashing the review id, or the first column).
+    """
+    key = "review_id" if "review_id" in reviews.columns else reviews.columns[0]
+    scored = sentiment_polarity(spread(reviews, key), "comments", lexicon)
     return scored.withColumn("label", sentiment_label("polarity")).drop("polarity")
 
 
@@ -42,7 +51,7 @@ def review_rate(reviews: DataFrame, lexicon: DataFrame | None = None,
     elif rate == "positive":
         if lexicon is None:
             raise ValueError("rate='positive' needs a word list")
-        source = labelled_reviews(reviews.select("listing_id", "comments"), lexicon)
+        source = labelled_reviews(reviews.select("review_id", "listing_id", "comments"), lexicon)
         hits = F.count_if(F.col("label") == F.lit(POSITIVE))
     else:
         raise ValueError(f"unknown rate mode {rate!r}")
@@ -52,7 +61,7 @@ def review_rate(reviews: DataFrame, lexicon: DataFrame | None = None,
 
 def listing_sentiment_mix(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per listing id: rows labelled positive, neutral, negative, and unlabelled (NULL comment)."""
-    labelled = labelled_reviews(reviews.select("listing_id", "comments"), lexicon)
+    labelled = labelled_reviews(reviews.select("review_id", "listing_id", "comments"), lexicon)
     return labelled.groupBy("listing_id").agg(
         F.count_if(F.col("label") == "positive").alias("positive"),
         F.count_if(F.col("label") == "neutral").alias("neutral"),
@@ -127,3 +136,37 @@ def approx_review_rate_quantiles(rates: DataFrame, accuracy: int = 10000) -> Dat
     values = rates.agg(F.percentile_approx("review_rate", qs, accuracy).alias("_q"))
     return values.select(F.posexplode("_q").alias("_i", "value")) \
                  .select((F.col("_i") + 1).cast("int").alias("decile"), "value")
+
+
+# Reference SQL (DuckDB) for the queries above.
+
+REVIEW_SENTIMENT_SQL = with_ctes(SENTIMENT_CTE, body="SELECT review_id, listing_id, polarity, label FROM labelled")
+
+REVIEW_RATE_SQL = with_ctes(SENTIMENT_CTE, REVIEW_RATE_CTE, body="SELECT listing_id, review_rate FROM rates")
+
+REVIEW_RATE_REFERENCE_SQL = with_ctes(REVIEW_RATE_REFERENCE_CTE,
+                                      body="SELECT listing_id, review_rate FROM rates")
+
+LISTING_SENTIMENT_MIX_SQL = with_ctes(SENTIMENT_CTE, body="""SELECT listing_id,
+       count(*) FILTER (WHERE label = 'positive') AS positive,
+       count(*) FILTER (WHERE label = 'neutral') AS neutral,
+       count(*) FILTER (WHERE label = 'negative') AS negative,
+       count(*) FILTER (WHERE label IS NULL) AS unlabelled
+FROM labelled GROUP BY listing_id""")
+
+REVIEWS_DEDUP_SQL = "SELECT DISTINCT * FROM guest_reviews"
+
+SENTIMENT_BY_MONTH_SQL = with_ctes(SENTIMENT_CTE, body="""SELECT month, count(*) AS reviews,
+       avg(CASE WHEN label = 'positive' THEN 1.0 ELSE 0.0 END) AS positive_share,
+       avg(CASE WHEN label = 'negative' THEN 1.0 ELSE 0.0 END) AS negative_share
+FROM (SELECT DISTINCT review_id, CAST(date_trunc('month', date) AS DATE) AS month, label
+      FROM labelled WHERE comments IS NOT NULL)
+GROUP BY month""")
+
+MONTHLY_REVIEW_VOLUME_SQL = """SELECT CAST(date_trunc('month', date) AS DATE) AS month,
+       count(DISTINCT review_id) AS reviews, count(DISTINCT listing_id) AS listings
+FROM guest_reviews GROUP BY 1"""
+
+REVIEWER_ACTIVITY_SQL = """SELECT reviewer_id, count(DISTINCT review_id) AS reviews,
+       count(DISTINCT listing_id) AS listings, min(date) AS first_date, max(date) AS last_date
+FROM guest_reviews GROUP BY reviewer_id"""

@@ -3,12 +3,13 @@
 Layout under ``root``::
 
     <table>/v=<stamp>/part-*.parquet   one folder per written version
-    _commits/c=<stamp>/part-*.json     (table, version) rows of one publish
+    _commits/c=<stamp>.tsv             "table<TAB>version" lines of one publish
 
 Writing a table never touches an existing folder: each write goes to a new
-version folder, and a publish becomes visible only when its commit folder has
-been written completely (Spark's ``_SUCCESS`` marker). Readers follow the
-newest complete commit that names a table. Hence
+version folder, and a publish becomes visible only when its commit file
+appears, which happens in one step: the file is written under a temporary
+name and then renamed. Readers follow the newest commit that names a table.
+Hence
 
 * several tables publish together: a reader sees all of one run or none of it;
 * a run that stops partway leaves no commit, so readers keep the last good
@@ -23,7 +24,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodgelens.operators.dedup import latest_per_key
 
@@ -46,23 +46,11 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), p
 
-    def _complete_children(self, path: str, prefix: str) -> list[str]:
-        fs, p = self._fs_path(path)
-        if not fs.exists(p):
-            return []
-        names = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(prefix) and fs.exists(
-                    self.spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                names.append(name[len(prefix):])
-        return sorted(names)
-
     # -- writing
     def write(self, table: str, df: DataFrame, max_files: int | None = None) -> str:
         """Write a new version of ``table`` (not yet published); return its stamp."""
         stamp = new_stamp()
-        out = df.coalesce(max_files) if max_files else df
+        out = df if not max_files else limit_files(df, max_files)
         (out.write.mode("errorifexists").option("compression", "snappy")
             .parquet(f"{self.root}/{table}/v={stamp}"))
         return stamp
@@ -70,9 +58,19 @@ class TableStore:
     def commit(self, versions: dict[str, str]) -> str:
         """Publish the given table versions together; return the commit stamp."""
         stamp = new_stamp()
-        rows = [(t, v) for t, v in sorted(versions.items())]
-        (self.spark.createDataFrame(rows, "table string, version string")
-            .coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/c={stamp}"))
+        jvm = self.spark._jvm
+        fs, folder = self._fs_path(f"{self.root}/_commits")
+        fs.mkdirs(folder)
+        tmp = jvm.org.apache.hadoop.fs.Path(folder, f".c={stamp}.tsv.tmp")
+        final = jvm.org.apache.hadoop.fs.Path(folder, f"c={stamp}.tsv")
+        text = "".join(f"{t}\t{v}\n" for t, v in sorted(versions.items()))
+        out = fs.create(tmp, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        if not fs.rename(tmp, final):
+            raise OSError(f"could not publish commit {final}")
         return stamp
 
     def publish(self, tables: dict[str, DataFrame], max_files: int | None = None) -> dict[str, str]:
@@ -82,21 +80,38 @@ class TableStore:
         return versions
 
     # -- reading
+    def _commit_files(self) -> list[str]:
+        fs, folder = self._fs_path(f"{self.root}/_commits")
+        if not fs.exists(folder):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(folder)]
+        return sorted((n for n in names if n.startswith("c=") and n.endswith(".tsv")), reverse=True)
+
+    def _read_commit(self, name: str) -> dict[str, str]:
+        jvm = self.spark._jvm
+        fs, folder = self._fs_path(f"{self.root}/_commits")
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(folder, name))
+        try:
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        pairs = (line.split("\t") for line in text.splitlines() if "\t" in line)
+        return {t: v for t, v in pairs}
+
     def current_versions(self) -> dict[str, str]:
         """Table -> version of the newest commit naming each table."""
-        commits = self._complete_children(f"{self.root}/_commits", "c=")
-        if not commits:
-            return {}
-        paths = [f"{self.root}/_commits/c={c}" for c in commits]
-        rows = (self.spark.read.schema("table string, version string").json(paths)
-                .withColumn("commit", F.regexp_extract(F.input_file_name(), r"c=([^/]+)", 1))
-                .groupBy("table").agg(F.max_by("version", "commit").alias("version"))
-                .collect())
-        return {r["table"]: r["version"] for r in rows}
+        found: dict[str, str] = {}
+        for name in reversed(self._commit_files()):
+            found.update(self._read_commit(name))
+        return found
 
     def path(self, table: str) -> str | None:
-        version = self.current_versions().get(table)
-        return None if version is None else f"{self.root}/{table}/v={version}"
+        """Folder of the published version of ``table``: newest commits are read first."""
+        for name in self._commit_files():
+            version = self._read_commit(name).get(table)
+            if version is not None:
+                return f"{self.root}/{table}/v={version}"
+        return None
 
     def exists(self, table: str) -> bool:
         return self.path(table) is not None
@@ -130,3 +145,15 @@ class TableStore:
         self.commit({table: version})
         return version
 
+
+
+def limit_files(df: DataFrame, max_files: int) -> DataFrame:
+    """At most ``max_files`` output files without starving the upstream stages.
+
+    ``coalesce`` would also run everything before it in ``max_files`` tasks;
+    when the input is much wider, a repartition keeps the upstream work
+    parallel and only the final write narrow.
+    """
+    if df.rdd.getNumPartitions() <= max_files * 4:
+        return df.coalesce(max_files)
+    return df.repartition(max_files)
