@@ -451,3 +451,64 @@ def database_round_trip(spark: SparkSession, data_dir: str, partitions: int = 8)
     for part in rows[1:]:
         out = out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- streams
+def _stream_paths(spark: SparkSession, data_dir: str, name: str):
+    from lodgelens.streaming import StreamPaths
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    root = f"{shared_dir(spark)}/lodgelens/streams/{key}/{name}"
+    return StreamPaths(TableStore(spark, f"{root}/tables"), f"{root}/checkpoints")
+
+
+def streaming_review_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-listing positive review rate kept current from the review stream."""
+    from lodgelens import streaming as st
+    paths = _stream_paths(spark, data_dir, "review_rate")
+    st.stream_review_rate(st.table_stream(spark, data_dir, "guest_reviews"),
+                          lexicon(spark, data_dir), paths)
+    return st.jobs.review_rate_table(paths.store)
+
+
+def streaming_booked_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-listing booked days kept current from the calendar stream."""
+    from lodgelens import streaming as st
+    paths = _stream_paths(spark, data_dir, "booked_days")
+    st.stream_booked_days(st.table_stream(spark, data_dir, "calendar_days"), paths)
+    return paths.store.read("booked_days")
+
+
+def streaming_calendar_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-snapshot calendar kept current from the calendar stream."""
+    from lodgelens import streaming as st
+    paths = _stream_paths(spark, data_dir, "calendar_latest")
+    st.stream_calendar_latest(st.table_stream(spark, data_dir, "calendar_days"), paths)
+    return paths.store.read("calendar_current")
+
+
+def streaming_daily_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct reviews per day kept current from the review stream."""
+    from lodgelens import streaming as st
+    paths = _stream_paths(spark, data_dir, "daily_reviews")
+    st.stream_daily_reviews(st.table_stream(spark, data_dir, "guest_reviews"), paths)
+    return paths.store.read("daily_reviews")
+
+
+def streaming_response_review_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response-score / review-rate correlation kept current from the review stream."""
+    from lodgelens import streaming as st
+    paths = _stream_paths(spark, data_dir, "response_review_correlation")
+    st.stream_response_review_correlation(st.table_stream(spark, data_dir, "guest_reviews"),
+                                          cleaned_listings(spark, data_dir),
+                                          lexicon(spark, data_dir), paths)
+    return paths.store.read("response_review_correlation")
+
+
+def streaming_budget_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-street budget ranking kept current from the review and calendar streams."""
+    from lodgelens import streaming as st
+    paths = _stream_paths(spark, data_dir, "budget_results")
+    st.stream_budget_results(st.table_stream(spark, data_dir, "guest_reviews"),
+                             st.table_stream(spark, data_dir, "calendar_days"),
+                             cleaned_listings(spark, data_dir), lexicon(spark, data_dir), paths)
+    return paths.store.read("budget_results")

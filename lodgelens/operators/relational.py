@@ -59,6 +59,8 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     Hashing a unique key spreads rows evenly without the sort a round-robin
     repartition needs.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df

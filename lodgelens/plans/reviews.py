@@ -170,3 +170,5 @@ FROM guest_reviews GROUP BY 1"""
 REVIEWER_ACTIVITY_SQL = """SELECT reviewer_id, count(DISTINCT review_id) AS reviews,
        count(DISTINCT listing_id) AS listings, min(date) AS first_date, max(date) AS last_date
 FROM guest_reviews GROUP BY reviewer_id"""
+
+DAILY_REVIEWS_SQL = "SELECT date, count(DISTINCT review_id) AS reviews FROM guest_reviews GROUP BY date"
