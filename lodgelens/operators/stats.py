@@ -41,7 +41,8 @@ def pearson_column(x: Column | str, y: Column | str) -> Column:
     """
     x, y = _col(x).cast("double"), _col(y).cast("double")
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # least/greatest skip NULLs, so an undefined correlation must bypass the clamp.
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def pearson(df: DataFrame, x: str, y: str, out: str = "correlation") -> DataFrame:

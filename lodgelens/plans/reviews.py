@@ -35,6 +35,11 @@ def labelled_reviews(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     return scored.withColumn("label", sentiment_label("polarity")).drop("polarity")
 
 
+def _text_columns(reviews: DataFrame) -> DataFrame:
+    """The review id (when present), listing id and comment: all that scoring needs."""
+    return reviews.select(*[c for c in ("review_id", "listing_id", "comments") if c in reviews.columns])
+
+
 def review_rate(reviews: DataFrame, lexicon: DataFrame | None = None,
                 rate: str = "positive") -> DataFrame:
     """``(listing_id, review_rate)`` for every listing id with review rows.
@@ -51,7 +56,7 @@ def review_rate(reviews: DataFrame, lexicon: DataFrame | None = None,
     elif rate == "positive":
         if lexicon is None:
             raise ValueError("rate='positive' needs a word list")
-        source = labelled_reviews(reviews.select("review_id", "listing_id", "comments"), lexicon)
+        source = labelled_reviews(_text_columns(reviews), lexicon)
         hits = F.count_if(F.col("label") == F.lit(POSITIVE))
     else:
         raise ValueError(f"unknown rate mode {rate!r}")
@@ -61,7 +66,7 @@ def review_rate(reviews: DataFrame, lexicon: DataFrame | None = None,
 
 def listing_sentiment_mix(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per listing id: rows labelled positive, neutral, negative, and unlabelled (NULL comment)."""
-    labelled = labelled_reviews(reviews.select("review_id", "listing_id", "comments"), lexicon)
+    labelled = labelled_reviews(_text_columns(reviews), lexicon)
     return labelled.groupBy("listing_id").agg(
         F.count_if(F.col("label") == "positive").alias("positive"),
         F.count_if(F.col("label") == "neutral").alias("neutral"),
