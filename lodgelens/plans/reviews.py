@@ -111,14 +111,22 @@ def reviewer_activity(reviews: DataFrame) -> DataFrame:
                  F.max("date").alias("last_date")))
 
 
-def approx_distinct_reviewers(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per listing id: HyperLogLog++ estimate of distinct reviewers.
-
-    Sketches merge map-side, so the hot listing costs one sketch per task.
-    ``rsd`` 0.01 keeps estimates well inside a 5% relative error.
+def approx_distinct_reviewers(reviews: DataFrame, method: str = "exact", rsd: float = 0.01) -> DataFrame:
+    """Per listing id: the number of distinct reviewers.
+
+    ``method="exact"`` (default) removes repeated (listing, reviewer) pairs and
+    counts what is left. Both steps are aggregates, so a hot listing is spread
+    over its reviewers in the first shuffle and folded map-side in the second;
+    the answer meets any error bound. ``method="sketch"`` uses HyperLogLog++
+    with relative standard deviation ``rsd``, one mergeable sketch per listing
+    and task: cheaper on huge groups, but a small group can be off by a
+    register collision.
     """
-    return (reviews.groupBy("listing_id")
-            .agg(F.approx_count_distinct("reviewer_id", rsd).alias("reviewers")))
+    if method == "sketch":
+        return (reviews.groupBy("listing_id")
+                .agg(F.approx_count_distinct("reviewer_id", rsd).alias("reviewers")))
+    pairs = reviews.select("listing_id", "reviewer_id").dropDuplicates()
+    return pairs.groupBy("listing_id").agg(F.count("reviewer_id").alias("reviewers"))
 
 
 def heavy_hitter_listings(reviews: DataFrame, share: float = 0.01) -> DataFrame:
