@@ -41,25 +41,53 @@ def tokens(text: Column | str) -> Column:
     return F.filter(F.split(F.lower(t), SEPARATOR_PATTERN), lambda x: x != F.lit(""))
 
 
-def _polarity(toks: Column, info: Column, text: Column) -> Column:
-    """Polarity from the token array and the aligned array of word-list entries."""
-    def contribution(x: Column, i: Column) -> Column:
-        before = F.get(info, i - 1)
-        boosted = before["kind"] == F.lit("intensifier")
-        m = F.when(boosted, before["weight"]).otherwise(F.lit(10))
-        j = F.when(boosted, i - 2).otherwise(i - 1)
-        negated = (F.get(info, j)["kind"] == F.lit("negator")) | F.get(toks, j).endswith("n't")
+def _relevant(entry: Column, token: Column, i: Column) -> Column:
+    """``struct(e, nt, i)`` for a token that is a word-list entry or ends in n't, else NULL."""
+    nt = F.coalesce(token.endswith("n't"), F.lit(False))
+    return F.when(entry.isNotNull() | nt, F.struct(entry.alias("e"), nt.alias("nt"), i.alias("i")))
+
+
+def _polarity(relevant: Column) -> Column:
+    """Polarity from the tokens that matter, each ``struct(e, nt, i)`` with its position ``i``.
+
+    Tokens outside the word list that do not end in n't can only matter by
+    their position, so they are left out and adjacency is checked on the
+    positions. One left-to-right fold visits each remaining token once; its
+    state holds the running sum and hit count and what look-behind needs
+    about the last two kept tokens. Each array appears once in the
+    expression, so wherever Catalyst moves it (a pushed-down filter, say) it
+    is never re-evaluated per token.
+    """
+    long0 = F.lit(0).cast("long")
+    none_int = F.lit(None).cast("int")
+    start = F.struct(long0.alias("total"), F.lit(0).alias("hits"),
+                     none_int.alias("i1"), F.lit(None).cast("string").alias("k1"),
+                     none_int.alias("w1"), F.lit(False).alias("n1"),
+                     none_int.alias("i2"), F.lit(False).alias("n2"))
+
+    def step(acc: Column, x: Column) -> Column:
+        i, kind, weight = x["i"], x["e"]["kind"], x["e"]["weight"]
+        polar = F.coalesce(kind == F.lit("polarity"), F.lit(False))
+        boosted = F.coalesce((acc["i1"] == i - 1) & (acc["k1"] == F.lit("intensifier")), F.lit(False))
+        m = F.when(boosted, acc["w1"]).otherwise(F.lit(10))
+        # The token checked for negation: two back past an intensifier, else the previous one.
+        negated = F.when(boosted, F.coalesce(acc["i2"] == i - 2, F.lit(False)) & acc["n2"]) \
+                   .otherwise(F.coalesce(acc["i1"] == i - 1, F.lit(False)) & acc["n1"])
         s = F.when(negated, F.lit(-5)).otherwise(F.lit(10))
-        return F.when(x["kind"] == F.lit("polarity"), x["weight"].cast("long") * m * s)
+        add = F.coalesce(weight.cast("long") * m * s, long0)
+        is_negation = F.coalesce(kind == F.lit("negator"), F.lit(False)) | x["nt"]
+        return F.struct(
+            (acc["total"] + F.when(polar, add).otherwise(long0)).alias("total"),
+            (acc["hits"] + F.when(polar, F.lit(1)).otherwise(F.lit(0))).alias("hits"),
+            i.alias("i1"), kind.alias("k1"), weight.alias("w1"), is_negation.alias("n1"),
+            acc["i1"].alias("i2"), acc["n1"].alias("n2"))
+
+    def finish(acc: Column) -> Column:
+        ratio = acc["total"] / (acc["hits"] * F.lit(10000))
+        return F.when(acc["hits"] == 0, F.lit(0.0)) \
+                .otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
 
-    zero = F.lit(0).cast("long")
-    total = F.aggregate(F.transform(info, contribution), zero,
-                        lambda acc, c: acc + F.coalesce(c, zero))
-    hits = F.size(F.filter(info, lambda x: x["kind"] == F.lit("polarity")))
-    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), total / (hits * F.lit(10000))))
-    return (F.when(text.isNull(), F.lit(None).cast("double"))
-             .when(hits == 0, F.lit(0.0))
-             .otherwise(clamped))
+    return F.aggregate(F.filter(relevant, lambda x: x.isNotNull()), start, step, finish)
 
 
 def _sql_string(value: str) -> str:
@@ -93,10 +121,8 @@ def sentiment_polarity(df: DataFrame, text: str, lexicon: DataFrame,
                   .limit(map_limit + 1).collect()
     if len(rows) <= map_limit:
         lex = lexicon_map([tuple(r) for r in rows])
-        info = F.transform(F.col("_tok"), lambda t: F.try_element_at(lex, t))
-        scored = df.withColumn("_tok", tokens(text)).withColumn("_info", info)
-        return (scored.withColumn(out, _polarity(F.col("_tok"), F.col("_info"), F.col(text)))
-                      .drop("_tok", "_info"))
+        relevant = F.transform(tokens(text), lambda t, i: _relevant(F.try_element_at(lex, t), t, i))
+        return df.withColumn(out, _polarity(relevant))
     return _polarity_by_join(df, text, lexicon, out)
 
 
@@ -117,11 +143,8 @@ def _polarity_by_join(df: DataFrame, text: str, lexicon: DataFrame, out: str) ->
                 .groupBy("_text")
                 .agg(F.map_from_entries(F.collect_list(F.struct("_pos", "_entry"))).alias("_hits")))
     joined = df.join(per_text, F.col(text) == F.col("_text"), "left")
-    toks = tokens(text)
-    info = F.transform(toks, lambda t, i: F.try_element_at(F.col("_hits"), i))
-    scored = joined.withColumn("_tok", toks).withColumn("_info", info)
-    return (scored.withColumn(out, _polarity(F.col("_tok"), F.col("_info"), F.col(text)))
-                  .drop("_tok", "_info", "_text", "_hits"))
+    relevant = F.transform(tokens(text), lambda t, i: _relevant(F.try_element_at(F.col("_hits"), i), t, i))
+    return joined.withColumn(out, _polarity(relevant)).drop("_text", "_hits")
 
 
 def sentiment_label(polarity: Column | str) -> Column:
