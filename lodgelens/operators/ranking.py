@@ -21,7 +21,7 @@ def ordering(score: str, tiebreak: str, descending: bool = True) -> list[Column]
 
 def rank_within(df: DataFrame, group: str, score: str, tiebreak: str,
                 out: str = "position", descending: bool = True,
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, materialize: bool = True) -> DataFrame:
     """Add a 1-based ``out`` numbering the rows of each ``group`` in score order.
 
     Equal to ``row_number()`` over ``partitionBy(group).orderBy(score, tiebreak)``
@@ -37,8 +37,17 @@ def rank_within(df: DataFrame, group: str, score: str, tiebreak: str,
        and is broadcast by construction.
 
     ``tiebreak`` should be unique so that the numbering is deterministic.
+
+    Steps 2 and 3 both read the input. With ``materialize`` (the default) it is
+    first checkpointed to the session's checkpoint folder, so the work that
+    produced it runs once, and a lost executor re-reads the checkpoint
+    instead of recomputing that work.
     """
     spark = df.sparkSession
+    if materialize and not df.isStreaming:
+        from lodgelens.session import shared_dir
+        shared_dir(spark)
+        df = df.checkpoint(eager=True)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = ordering(score, tiebreak, descending)
     ranged = (df.repartitionByRange(n, F.col(group).asc_nulls_first(), *order)

@@ -20,7 +20,10 @@ def booked_days(calendar: DataFrame) -> DataFrame:
     """
     free = parse_flag("available") if dict(calendar.dtypes).get("available") == "string" \
         else F.coalesce(F.col("available"), F.lit(False))
-    return (calendar.groupBy("listing_id")
+    # The explicit (promised) non-NULL key matches the filter that joins infer,
+    # so this aggregate is the same plan wherever it is used and its shuffle
+    # is computed once, also when the scaling bounds read it again.
+    return (calendar.where(F.col("listing_id").isNotNull()).groupBy("listing_id")
             .agg(F.count_if(~free).cast("bigint").alias("booked_days")))
 
 
