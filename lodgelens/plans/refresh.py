@@ -54,7 +54,7 @@ def stage(store: TableStore, tables: dict[str, DataFrame], database: JdbcTarget
     Returns the staged tables read back from Parquet, so later steps read the
     staged copy instead of recomputing it.
     """
-    versions = {name: store.write(name, df, max_files) for name, df in tables.items()}
+    versions = store.write_all(tables, max_files)
     store.commit(versions)
     staged = {name: store.read(name) for name in tables}
     if database is not None:
@@ -76,7 +76,7 @@ def compute_results(listing: DataFrame, calendar: DataFrame, reviews: DataFrame,
         "review_rate": rev.review_rate(reviews, lexicon, rate),
         "booked_days": cal.booked_days(calendar),
     }
-    versions = {name: work.write(name, df) for name, df in per_listing.items()}
+    versions = work.write_all(per_listing)
     work.commit(versions)
     rates, booked = work.read("review_rate"), work.read("booked_days")
 
@@ -115,7 +115,7 @@ def full_refresh(spark: SparkSession, raw_listings: DataFrame, raw_calendar: Dat
     staged = stage(staging, staged_inputs(raw_listings, raw_calendar, raw_reviews), staging_db)
     computed = compute_results(staged["listing"], staged["calendar"], staged["reviews"],
                                lexicon, staging, rate)
-    versions = {name: results.write(name, df) for name, df in computed.items()}
+    versions = results.write_all(computed)
     results.commit(versions)
     published = {name: results.read(name) for name in RESULT_TABLES}
     if results_db is not None:

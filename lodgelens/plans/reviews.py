@@ -96,16 +96,22 @@ def sentiment_by_month(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def monthly_review_volume(reviews: DataFrame) -> DataFrame:
-    """Per month: distinct reviews and distinct reviewed listings (late rows in their own month)."""
-    return (reviews.groupBy(month_of("date").alias("month"))
-            .agg(F.count_distinct("review_id").alias("reviews"),
+    """Per month: distinct reviews and distinct reviewed listings (late rows in their own month).
+
+    Repeated deliveries are identical rows, so collapsing them first leaves a
+    plain row count for reviews and one distinct aggregate for listings.
+    """
+    unique = reviews_dedup(reviews.select("review_id", "listing_id", "date"))
+    return (unique.groupBy(month_of("date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("reviews"),
                  F.count_distinct("listing_id").alias("listings")))
 
 
 def reviewer_activity(reviews: DataFrame) -> DataFrame:
     """Per guest: distinct reviews, distinct listings, first and last review date."""
-    return (reviews.groupBy("reviewer_id")
-            .agg(F.count_distinct("review_id").alias("reviews"),
+    unique = reviews_dedup(reviews.select("review_id", "reviewer_id", "listing_id", "date"))
+    return (unique.groupBy("reviewer_id")
+            .agg(F.count(F.lit(1)).alias("reviews"),
                  F.count_distinct("listing_id").alias("listings"),
                  F.min("date").alias("first_date"),
                  F.max("date").alias("last_date")))

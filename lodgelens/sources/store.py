@@ -73,9 +73,23 @@ class TableStore:
             raise OSError(f"could not publish commit {final}")
         return stamp
 
+    def write_all(self, tables: dict[str, DataFrame], max_files: int | None = None) -> dict[str, str]:
+        """Write new versions of several tables at once (not yet published).
+
+        The writes are independent Spark jobs submitted from a small thread pool,
+        so the scheduler runs them side by side instead of leaving cores idle
+        between them. Any failure is raised after all writes have ended.
+        """
+        if len(tables) <= 1:
+            return {name: self.write(name, df, max_files) for name, df in tables.items()}
+        from concurrent.futures import ThreadPoolExecutor
+        with ThreadPoolExecutor(max_workers=min(4, len(tables))) as pool:
+            futures = {name: pool.submit(self.write, name, df, max_files) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def publish(self, tables: dict[str, DataFrame], max_files: int | None = None) -> dict[str, str]:
         """Write every table, then publish them all in one commit."""
-        versions = {name: self.write(name, df, max_files) for name, df in tables.items()}
+        versions = self.write_all(tables, max_files)
         self.commit(versions)
         return versions
 
