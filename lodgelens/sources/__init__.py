@@ -5,9 +5,9 @@ from lodgelens.sources.tables import (
 )
 from lodgelens.sources.files import read_tsv, write_parquet
 from lodgelens.sources.jdbc import read_jdbc, write_jdbc
-from lodgelens.sources.store import TableStore
+from lodgelens.sources.store import TableStore, publish_results
 
 __all__ = [
     "CALENDAR_SCHEMA", "LEXICON_SCHEMA", "LISTINGS_SCHEMA", "REVIEWS_SCHEMA", "SCHEMAS",
-    "read_table", "read_tsv", "write_parquet", "read_jdbc", "write_jdbc", "TableStore",
+    "read_table", "read_tsv", "write_parquet", "read_jdbc", "write_jdbc", "TableStore", "publish_results",
 ]

@@ -171,3 +171,18 @@ def limit_files(df: DataFrame, max_files: int) -> DataFrame:
     if df.rdd.getNumPartitions() <= max_files * 4:
         return df.coalesce(max_files)
     return df.repartition(max_files)
+
+
+def publish_results(results: dict[str, DataFrame], sink, max_files: int | None = None) -> None:
+    """Replace the result tables in ``sink``: a :class:`TableStore` or a database target.
+
+    With a store, all tables are written first and published in one commit.
+    With a database target (anything with ``replace(df, table)``), the tables
+    are replaced one by one; callers that need all-or-nothing visibility
+    publish to a store first and copy the published tables.
+    """
+    if isinstance(sink, TableStore):
+        sink.publish(results, max_files)
+        return
+    for name, df in results.items():
+        sink.replace(df, name)

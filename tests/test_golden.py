@@ -12,10 +12,11 @@ import pytest
 from lodgelens.plans import calendar as cal
 from lodgelens.plans import cleaning, features, rankings, responsiveness as resp, reviews as rev
 
+# Listings, calendar rows and reviews below are made up for this test.
 LISTINGS = [
-    (1, "Loft, sunny", "Elm St, Boston", "Apartment", "x", "$150.00", "t", "within an hour", "100%"),
-    (2, "Suite", "Elm St, Boston", "House", "x", "$1,050.00", "f", "within a day", "80%"),
-    (3, "Room", "Elm St Boston", "Apartment", "x", "$50.00", None, "N/A", "N/A"),
+    (1, "Loft, sunny", "Elm St, Northhaven", "Apartment", "x", "$150.00", "t", "within an hour", "100%"),
+    (2, "Suite", "Elm St, Northhaven", "House", "x", "$1,050.00", "f", "within a day", "80%"),
+    (3, "Room", "Elm St Northhaven", "Apartment", "x", "$50.00", None, "N/A", "N/A"),
     (4, "Twin A", "Oak St", "Condo", "x", "$300.00", "f", "within a few hours", "90%"),
     (5, "Twin B", "Oak St", "Condo", "x", "$300.00", "f", "a few days or more", "50%"),
     (6, "No space", "Oak St", "House", None, "$5,000.00", "t", "within an hour", "100%"),
@@ -81,7 +82,7 @@ def test_rankings(golden, mode):
         assert budget[i]["position"] == b_pos
         assert luxury[i]["overall_score"] == pytest.approx(l_score)
         assert luxury[i]["position"] == l_pos
-    assert {r["street"] for r in budget.values()} == {"Elm St Boston", "Oak St"}
+    assert {r["street"] for r in budget.values()} == {"Elm St Northhaven", "Oak St"}
 
 
 @pytest.mark.parametrize("mode", ["positive", "non_null"])
@@ -105,5 +106,5 @@ def test_winners_and_cleaning(golden):
     feats = features.listing_features(features.price_scores(listings), rates,
                                       cal.booking_score(cal.booked_days(calendar)))
     winners = rankings.street_winners(feats, rankings.BUDGET_WEIGHTS)
-    assert {r["street"]: r["id"] for r in winners.collect()} == {"Elm St Boston": 1, "Oak St": 4}
+    assert {r["street"]: r["id"] for r in winners.collect()} == {"Elm St Northhaven": 1, "Oak St": 4}
     assert "position" not in winners.columns

@@ -15,6 +15,7 @@ LEXICON = [("great", "polarity", 80), ("good", "polarity", 60), ("clean", "polar
            ("very", "intensifier", 13), ("not", "negator", None), ("never", "negator", None),
            ("no", "negator", None)]
 
+# Review texts made up for this test, with the polarity the rule gives them.
 CASES = [
     ("Great host, very clean flat.", 0.66, "positive"),
     ("Good location.", 0.6, "positive"),
