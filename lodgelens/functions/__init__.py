@@ -6,8 +6,10 @@ from lodgelens.functions.parsing import (
     parse_percent, strip_commas,
 )
 from lodgelens.functions.arithmetic import complement, multiply, ratio, weighted_score
+from lodgelens.functions.address import canonical_street
 
 __all__ = [
     "RESPONSE_TIME_RANKS", "encode_ordinal", "lenient_int", "parse_flag", "parse_money",
     "parse_percent", "strip_commas", "complement", "multiply", "ratio", "weighted_score",
+    "canonical_street",
 ]

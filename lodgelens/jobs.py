@@ -258,6 +258,11 @@ def street_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         rankings.street_top(feats, rankings.LUXURY_WEIGHTS, 1))
 
 
+def street_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical street for each street spelling of the cleaned listings."""
+    return rankings.street_canonical(cleaned_listings(spark, data_dir))
+
+
 def approx_street_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate price quartiles per street."""
     return rankings.approx_street_price_quantiles(cleaned_listings(spark, data_dir))

@@ -62,6 +62,17 @@ def street_summary(listings: DataFrame, budget_top: DataFrame, luxury_top: DataF
     return out.select("street", "listings", "min_price", "max_price", "budget_winner", "luxury_winner")
 
 
+def street_canonical(listings: DataFrame) -> DataFrame:
+    """Per street spelling of cleaned listings: its canonical street and listing count.
+
+    Spelling variants of one street (abbreviation, case, padding, state, ZIP)
+    share a canonical street, which callers can group or rank by instead.
+    """
+    from lodgelens.functions.address import canonical_street
+    return (listings.groupBy("street").agg(F.count(F.lit(1)).alias("listings"))
+            .select("street", canonical_street("street").alias("canonical_street"), "listings"))
+
+
 def approx_street_price_quantiles(listings: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per street: priced listing count and approximate price quartiles.
 
