@@ -70,8 +70,7 @@ def listing_quarantine(raw: DataFrame) -> DataFrame:
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:
     """The raw rows of problem listings with their reasons, for a side table."""
-    bad = listing_quarantine(raw)
-    return raw.join(bad, "id", "left_semi").join(bad, "id")
+    return raw.join(listing_quarantine(raw), "id")
 
 
 def orphan_rows(listings: DataFrame, calendar: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -46,8 +46,10 @@ def turnover_response(listings: DataFrame, booked: DataFrame, responses: DataFra
     ordered by turnover, then response score, both descending with NULLs last,
     then id.
     """
-    priced = listings.select("id", "price").join(
-        reviews.select(F.col("listing_id").alias("id")), "id", "left_semi")
+    # Distinct reviewed ids first: the aggregate collapses a listing with a
+    # tenth of all reviews inside each task, so the semi-join never sees it whole.
+    reviewed = reviews.select(F.col("listing_id").alias("id")).distinct()
+    priced = listings.select("id", "price").join(reviewed, "id", "left_semi")
     joined = join_on(priced, booked, "id", "listing_id").join(responses, "id")
     out = joined.select("id", multiply("price", "booked_days").alias("total_turnover"),
                         "response_score")

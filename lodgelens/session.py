@@ -29,6 +29,10 @@ def build_session(master: str | None = None, app_name: str = "lodgelens",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Streaming state (for example every review id seen) can outgrow memory;
+        # RocksDB keeps it on local disk with changelog checkpoints.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         # Remove checkpoint files once nothing references them any more.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
