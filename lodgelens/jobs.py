@@ -370,8 +370,7 @@ def review_sentiment_external_scorer(spark: SparkSession, data_dir: str, scorer=
             if len(rows) > 100000:
                 raise ValueError("word list too large to ship to the Python scorer")
             scorer = python_lexicon_scorer({r["word"]: (r["kind"], r["weight"]) for r in rows})
-    reviews = spread(raw_reviews(spark, data_dir).select("review_id", "listing_id", "comments"),
-                     "review_id")
+    reviews = spread(raw_reviews(spark, data_dir).select("review_id", "listing_id", "comments"))
     labelled = apply_text_scorer(reviews, "comments", scorer, out="polarity") \
         .withColumn("label", sentiment_label("polarity"))
     return (labelled.groupBy("listing_id")

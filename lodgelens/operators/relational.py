@@ -51,17 +51,18 @@ def count_where(df: DataFrame, keys: list[str], cond: Column, out: str = "n") ->
     return df.groupBy(*keys).agg(F.count_if(cond).alias(out))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` over all cores when its scan yields fewer tasks.
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over all cores when its scan yields fewer tasks than that.
 
     Large inputs arrive in many file splits and are left alone; a small input
     held in one file split would otherwise run a CPU-heavy step in one task.
-    Hashing a unique key spreads rows evenly without the sort a round-robin
-    repartition needs.
+    Round-robin placement does not depend on the data, so repeated rows or
+    keys cannot pile up in one task (Spark sorts each input partition first,
+    which keeps the placement the same when a task is retried).
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, *keys)
+    return df.repartition(cores)

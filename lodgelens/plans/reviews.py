@@ -18,7 +18,7 @@ POSITIVE = "positive"
 
 def review_sentiment(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Every review row with its ``polarity`` and ``label``; repeats kept."""
-    rows = spread(reviews.select("review_id", "listing_id", "comments"), "review_id")
+    rows = spread(reviews.select("review_id", "listing_id", "comments"))
     scored = sentiment_polarity(rows, "comments", lexicon)
     return scored.select("review_id", "listing_id", "polarity",
                          sentiment_label("polarity").alias("label"))
@@ -28,10 +28,9 @@ def labelled_reviews(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """All review columns plus ``label``.
 
     Scoring is CPU-bound, so an input held in fewer file splits than cores is
-    first spread over all cores (hashing the review id, or the first column).
+    first spread over all cores.
     """
-    key = "review_id" if "review_id" in reviews.columns else reviews.columns[0]
-    scored = sentiment_polarity(spread(reviews, key), "comments", lexicon)
+    scored = sentiment_polarity(spread(reviews), "comments", lexicon)
     return scored.withColumn("label", sentiment_label("polarity")).drop("polarity")
 
 
