@@ -18,8 +18,16 @@ def select_columns(df: DataFrame, *names: str, **renames: str) -> DataFrame:
 
 
 def require_columns(df: DataFrame, *names: str) -> DataFrame:
-    """Drop rows where any named column is NULL (empty strings stay)."""
-    return df.na.drop(how="any", subset=list(names))
+    """Drop rows where any named column is NULL (empty strings stay).
+
+    Written as ``IS NOT NULL`` predicates, which reach the Parquet scan as
+    pushed filters.
+    """
+    cond = None
+    for n in names:
+        c = F.col(n).isNotNull()
+        cond = c if cond is None else cond & c
+    return df if cond is None else df.where(cond)
 
 
 def join_using(left: DataFrame, right: DataFrame, key: str | list[str],

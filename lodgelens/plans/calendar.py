@@ -45,11 +45,9 @@ def calendar_latest(calendar: DataFrame) -> DataFrame:
     repeats collapse. The merge is an aggregate, so a listing or night with many
     snapshots is folded map-side.
     """
-    latest = latest_per_key(calendar.select("listing_id", "date", "scraped_at", "available", "price"),
-                            ["listing_id", "date"], "scraped_at")
-    return latest.select("listing_id", "date",
-                         parse_flag("available").alias("available"),
-                         parse_money("price").alias("price"), "scraped_at")
+    parsed = calendar.select("listing_id", "date", parse_flag("available").alias("available"),
+                             parse_money("price").alias("price"), "scraped_at")
+    return latest_per_key(parsed, ["listing_id", "date"], "scraped_at")
 
 
 def calendar_price_stats(latest: DataFrame) -> DataFrame:
