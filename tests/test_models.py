@@ -28,3 +28,25 @@ def test_held_out_error_not_worse_than_the_mean(spark):
     err = scored.agg(F.avg((F.col("predicted_rating") - F.col("review_scores_rating")) ** 2)).first()[0]
     base = test.agg(F.avg((F.lit(mean) - F.col("review_scores_rating")) ** 2)).first()[0]
     assert err <= base
+
+
+def test_rating_regression_matches_numpy(spark):
+    import numpy as np
+    folder = str(data_root() / "sf0.01")
+    got = {r["term"]: (r["coefficient"], r["rows"]) for r in jobs.rating_regression(spark, folder).collect()}
+    pairs = jobs.response_review(spark, folder).join(
+        jobs.cleaned_listings(spark, folder).select("id", "review_scores_rating"), "id")
+    rows = [(r["response_score"], r["review_rate"], r["review_scores_rating"]) for r in pairs.collect()
+            if None not in (r["response_score"], r["review_rate"], r["review_scores_rating"])]
+    design = np.array([[1.0, a, b] for a, b, _ in rows])
+    want = np.linalg.lstsq(design, np.array([float(y) for _, _, y in rows]), rcond=None)[0]
+    assert {v[1] for v in got.values()} == {len(rows)}
+    assert np.allclose([got["intercept"][0], got["response_score"][0], got["review_rate"][0]], want,
+                       rtol=1e-8)
+
+
+def test_external_scorer_round_trip(spark):
+    from tests.conftest import same_bag, spark_rows
+    folder = str(data_root() / "odd")
+    assert same_bag(spark_rows(jobs.review_sentiment_external_scorer(spark, folder)),
+                    spark_rows(jobs.review_rate(spark, folder)))
