@@ -15,9 +15,16 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgelens import streaming as st
+from lodgelens.functions.address import canonical_street
+from lodgelens.operators.relational import spread
+from lodgelens.operators.sentiment import apply_text_scorer, python_lexicon_scorer, sentiment_label
 from lodgelens.plans import calendar as cal
-from lodgelens.plans import cleaning, features, rankings, responsiveness as resp, reviews as rev
+from lodgelens.plans import cleaning, features, modeling, rankings, refresh
+from lodgelens.plans import responsiveness as resp
+from lodgelens.plans import reviews as rev
 from lodgelens.session import shared_dir
+from lodgelens.sources.jdbc import read_jdbc
 from lodgelens.sources.store import TableStore
 from lodgelens.sources.tables import read_table
 
@@ -234,6 +241,12 @@ def luxury_results_reference_rate(spark: SparkSession, data_dir: str) -> DataFra
     return rankings.luxury_ranking(_features(spark, data_dir, "non_null"))
 
 
+def budget_results_canonical_street(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget ranking with spelling variants of a street merged into its canonical street."""
+    feats = _features(spark, data_dir, "positive").withColumn("street", canonical_street("street"))
+    return rankings.budget_ranking(feats)
+
+
 def street_budget_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best budget listing of each street."""
     return rankings.street_winners(_features(spark, data_dir, "positive"), rankings.BUDGET_WEIGHTS)
@@ -346,7 +359,6 @@ def rating_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- models
 def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model of guest rating scored on every listing; flags under-performing listings and hosts."""
-    from lodgelens.plans import modeling
     listings = cleaned_listings(spark, data_dir)
     return modeling.rating_prediction(modeling.model_frame(listings, listing_scorecard(spark, data_dir)))
 
@@ -359,8 +371,6 @@ def review_sentiment_external_scorer(spark: SparkSession, data_dir: str, scorer=
     is installed, else the word-list rule written in plain Python (fed from
     the word list table), which gives the same labels as the native scorer.
     """
-    from lodgelens.operators.relational import spread
-    from lodgelens.operators.sentiment import apply_text_scorer, python_lexicon_scorer, sentiment_label
     if scorer is None:
         try:
             from textblob import TextBlob
@@ -383,20 +393,18 @@ def review_sentiment_external_scorer(spark: SparkSession, data_dir: str, scorer=
 def _jdbc_target(spark: SparkSession, purpose: str):
     """A JDBC target from ``spark.lodgelens.<purpose>.jdbc.url`` (and ``.driver``, ``.user``,
     ``.password``), or None when the session names no database."""
-    from lodgelens.plans.refresh import JdbcTarget
     prefix = f"spark.lodgelens.{purpose}.jdbc."
     url = spark.conf.get(prefix + "url", None)
     if not url:
         return None
     options = {k: spark.conf.get(prefix + k, None) for k in ("driver", "user", "password")}
-    return JdbcTarget(url, {k: v for k, v in options.items() if v})
+    return refresh.JdbcTarget(url, {k: v for k, v in options.items() if v})
 
 
 def _stage_one(spark: SparkSession, data_dir: str, name: str, df: DataFrame,
                store: TableStore | None) -> DataFrame:
-    from lodgelens.plans.refresh import stage
     store = store or store_for(spark, data_dir, "staging")
-    return stage(store, {name: df}, _jdbc_target(spark, "staging"))[name]
+    return refresh.stage(store, {name: df}, _jdbc_target(spark, "staging"))[name]
 
 
 def stage_listings(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -418,7 +426,6 @@ def stage_reviews(spark: SparkSession, data_dir: str, store: TableStore | None =
 def full_refresh(spark: SparkSession, data_dir: str, staging: TableStore | None = None,
                  results: TableStore | None = None) -> DataFrame:
     """Stage the inputs, compute and publish the four results together; row count per table."""
-    from lodgelens.plans import refresh
     return refresh.full_refresh(
         spark, raw_listings(spark, data_dir), raw_calendar(spark, data_dir),
         raw_reviews(spark, data_dir), lexicon(spark, data_dir),
@@ -434,7 +441,6 @@ def database_round_trip(spark: SparkSession, data_dir: str, partitions: int = 8)
     on a numeric key (listing id or review id) into ``partitions`` ranges.
     Returns ``(table, written, read)`` row counts.
     """
-    from lodgelens.sources.jdbc import read_jdbc
     target = _jdbc_target(spark, "staging")
     if target is None:
         raise ValueError("set spark.lodgelens.staging.jdbc.url to the database to use")
@@ -459,15 +465,13 @@ def database_round_trip(spark: SparkSession, data_dir: str, partitions: int = 8)
 
 # ---------------------------------------------------------------- streams
 def _stream_paths(spark: SparkSession, data_dir: str, name: str):
-    from lodgelens.streaming import StreamPaths
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     root = f"{shared_dir(spark)}/lodgelens/streams/{key}/{name}"
-    return StreamPaths(TableStore(spark, f"{root}/tables"), f"{root}/checkpoints")
+    return st.StreamPaths(TableStore(spark, f"{root}/tables"), f"{root}/checkpoints")
 
 
 def streaming_review_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-listing positive review rate kept current from the review stream."""
-    from lodgelens import streaming as st
     paths = _stream_paths(spark, data_dir, "review_rate")
     st.stream_review_rate(st.table_stream(spark, data_dir, "guest_reviews"),
                           lexicon(spark, data_dir), paths)
@@ -476,7 +480,6 @@ def streaming_review_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_booked_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-listing booked days kept current from the calendar stream."""
-    from lodgelens import streaming as st
     paths = _stream_paths(spark, data_dir, "booked_days")
     st.stream_booked_days(st.table_stream(spark, data_dir, "calendar_days"), paths)
     return paths.store.read("booked_days")
@@ -484,7 +487,6 @@ def streaming_booked_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_calendar_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest-snapshot calendar kept current from the calendar stream."""
-    from lodgelens import streaming as st
     paths = _stream_paths(spark, data_dir, "calendar_latest")
     st.stream_calendar_latest(st.table_stream(spark, data_dir, "calendar_days"), paths)
     return paths.store.read("calendar_current")
@@ -492,7 +494,6 @@ def streaming_calendar_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_daily_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct reviews per day kept current from the review stream."""
-    from lodgelens import streaming as st
     paths = _stream_paths(spark, data_dir, "daily_reviews")
     st.stream_daily_reviews(st.table_stream(spark, data_dir, "guest_reviews"), paths)
     return paths.store.read("daily_reviews")
@@ -500,7 +501,6 @@ def streaming_daily_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_response_review_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response-score / review-rate correlation kept current from the review stream."""
-    from lodgelens import streaming as st
     paths = _stream_paths(spark, data_dir, "response_review_correlation")
     st.stream_response_review_correlation(st.table_stream(spark, data_dir, "guest_reviews"),
                                           cleaned_listings(spark, data_dir),
@@ -510,7 +510,6 @@ def streaming_response_review_correlation(spark: SparkSession, data_dir: str) ->
 
 def streaming_budget_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-street budget ranking kept current from the review and calendar streams."""
-    from lodgelens import streaming as st
     paths = _stream_paths(spark, data_dir, "budget_results")
     st.stream_budget_results(st.table_stream(spark, data_dir, "guest_reviews"),
                              st.table_stream(spark, data_dir, "calendar_days"),

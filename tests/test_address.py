@@ -35,3 +35,19 @@ def test_matches_python_rule_on_all_streets(spark):
     rows = jobs.street_canonical(spark, folder).collect()
     assert all(r["canonical_street"] == _python_rule(r["street"]) for r in rows)
     assert sum(r["listings"] for r in rows) == jobs.cleaned_listings(spark, folder).count()
+
+
+def test_canonical_budget_ranking_by_brute_force(spark):
+    folder = str(data_root() / "odd")
+    got = {r["id"]: (r["street"], r["position"]) for r in
+           jobs.budget_results_canonical_street(spark, folder).collect()}
+    rows = jobs.budget_results(spark, folder).collect()
+    by_street: dict = {}
+    for r in rows:
+        by_street.setdefault(_python_rule(r["street"]), []).append(r)
+    want = {}
+    for street, members in by_street.items():
+        scored = sorted(members, key=lambda r: (r["overall_score"] is None, -(r["overall_score"] or 0), r["id"]))
+        for pos, r in enumerate(scored, start=1):
+            want[r["id"]] = (street, pos)
+    assert got == want
