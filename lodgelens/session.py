@@ -33,6 +33,7 @@ def build_session(master: str | None = None, app_name: str = "lodgelens",
         # RocksDB keeps it on local disk with changelog checkpoints.
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Remove checkpoint files once nothing references them any more.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
