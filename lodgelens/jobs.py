@@ -88,8 +88,8 @@ def _published(store: TableStore | None, spark: SparkSession, data_dir: str,
                name: str, df: DataFrame) -> DataFrame:
     """Replace result table ``name`` with ``df`` and return the published table."""
     store = store or store_for(spark, data_dir, "results")
-    store.publish({name: df})
-    return store.read(name)
+    versions = store.publish({name: df})
+    return store.read(name, versions[name])
 
 
 # ---------------------------------------------------------------- reviews
@@ -116,8 +116,8 @@ def listing_sentiment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def reviews_dedup(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """One row per review id, upserted into the staged reviews by review id."""
     store = store or store_for(spark, data_dir, "staging")
-    store.upsert("reviews_unique", rev.reviews_dedup(raw_reviews(spark, data_dir)), ["review_id"])
-    return store.read("reviews_unique")
+    version = store.upsert("reviews_unique", rev.reviews_dedup(raw_reviews(spark, data_dir)), ["review_id"])
+    return store.read("reviews_unique", version)
 
 
 def sentiment_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,9 +164,9 @@ def booking_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_latest(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Latest-snapshot calendar, upserted into the staged calendar by (listing_id, date)."""
     store = store or store_for(spark, data_dir, "staging")
-    store.upsert("calendar_current", cal.calendar_latest(raw_calendar(spark, data_dir)),
-                 ["listing_id", "date"], order_by="scraped_at")
-    return store.read("calendar_current")
+    version = store.upsert("calendar_current", cal.calendar_latest(raw_calendar(spark, data_dir)),
+                           ["listing_id", "date"], order_by="scraped_at")
+    return store.read("calendar_current", version)
 
 
 def calendar_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:

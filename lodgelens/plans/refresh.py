@@ -56,7 +56,7 @@ def stage(store: TableStore, tables: dict[str, DataFrame], database: JdbcTarget
     """
     versions = store.write_all(tables, max_files)
     store.commit(versions)
-    staged = {name: store.read(name) for name in tables}
+    staged = {name: store.read(name, versions[name]) for name in tables}
     if database is not None:
         for name, df in staged.items():
             database.replace(df, name)
@@ -78,7 +78,8 @@ def compute_results(listing: DataFrame, calendar: DataFrame, reviews: DataFrame,
     }
     versions = work.write_all(per_listing)
     work.commit(versions)
-    rates, booked = work.read("review_rate"), work.read("booked_days")
+    rates = work.read("review_rate", versions["review_rate"])
+    booked = work.read("booked_days", versions["booked_days"])
 
     prices = features.price_scores(listing)
     feats = features.listing_features(prices, rates, cal.booking_score(booked))
@@ -117,7 +118,7 @@ def full_refresh(spark: SparkSession, raw_listings: DataFrame, raw_calendar: Dat
                                lexicon, staging, rate)
     versions = results.write_all(computed)
     results.commit(versions)
-    published = {name: results.read(name) for name in RESULT_TABLES}
+    published = {name: results.read(name, versions[name]) for name in RESULT_TABLES}
     if results_db is not None:
         for name, df in published.items():
             results_db.replace(df, name)

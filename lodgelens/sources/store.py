@@ -3,7 +3,7 @@
 Layout under ``root``::
 
     <table>/v=<stamp>/part-*.parquet   one folder per written version
-    _commits/c=<stamp>.tsv             "table<TAB>version" lines of one publish
+    _commits/day=<yyyymmdd>/c=<stamp>.tsv   "table<TAB>version" lines of one publish
 
 Writing a table never touches an existing folder: each write goes to a new
 version folder, and a publish becomes visible only when its commit file
@@ -59,7 +59,8 @@ class TableStore:
         """Publish the given table versions together; return the commit stamp."""
         stamp = new_stamp()
         jvm = self.spark._jvm
-        fs, folder = self._fs_path(f"{self.root}/_commits")
+        day = time.strftime("%Y%m%d", time.gmtime())
+        fs, folder = self._fs_path(f"{self.root}/_commits/day={day}")
         fs.mkdirs(folder)
         tmp = jvm.org.apache.hadoop.fs.Path(folder, f".c={stamp}.tsv.tmp")
         final = jvm.org.apache.hadoop.fs.Path(folder, f"c={stamp}.tsv")
@@ -94,17 +95,28 @@ class TableStore:
         return versions
 
     # -- reading
-    def _commit_files(self) -> list[str]:
-        fs, folder = self._fs_path(f"{self.root}/_commits")
+    def _children(self, path: str, prefix: str, suffix: str = "") -> list[str]:
+        fs, folder = self._fs_path(path)
         if not fs.exists(folder):
             return []
         names = [st.getPath().getName() for st in fs.listStatus(folder)]
-        return sorted((n for n in names if n.startswith("c=") and n.endswith(".tsv")), reverse=True)
+        return sorted((n for n in names if n.startswith(prefix) and n.endswith(suffix)), reverse=True)
+
+    def _commits_newest_first(self):
+        """Yield commit files (as paths below ``_commits``), newest first, one day at a time.
+
+        Commit files lying directly in ``_commits`` (stores written before
+        commits were grouped by day) come last: they are older than any day folder.
+        """
+        for day in self._children(f"{self.root}/_commits", "day="):
+            for name in self._children(f"{self.root}/_commits/{day}", "c=", ".tsv"):
+                yield f"{day}/{name}"
+        yield from self._children(f"{self.root}/_commits", "c=", ".tsv")
 
     def _read_commit(self, name: str) -> dict[str, str]:
         jvm = self.spark._jvm
-        fs, folder = self._fs_path(f"{self.root}/_commits")
-        stream = fs.open(jvm.org.apache.hadoop.fs.Path(folder, name))
+        fs, path = self._fs_path(f"{self.root}/_commits/{name}")
+        stream = fs.open(path)
         try:
             text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
@@ -113,25 +125,30 @@ class TableStore:
         return {t: v for t, v in pairs}
 
     def current_versions(self) -> dict[str, str]:
-        """Table -> version of the newest commit naming each table."""
+        """Table -> version of the newest commit naming each table (reads every commit)."""
         found: dict[str, str] = {}
-        for name in reversed(self._commit_files()):
-            found.update(self._read_commit(name))
+        for name in self._commits_newest_first():
+            for table, version in self._read_commit(name).items():
+                found.setdefault(table, version)
         return found
 
+    def version_path(self, table: str, version: str) -> str:
+        return f"{self.root}/{table}/v={version}"
+
     def path(self, table: str) -> str | None:
         """Folder of the published version of ``table``: newest commits are read first."""
-        for name in self._commit_files():
+        for name in self._commits_newest_first():
             version = self._read_commit(name).get(table)
             if version is not None:
-                return f"{self.root}/{table}/v={version}"
+                return self.version_path(table, version)
         return None
 
     def exists(self, table: str) -> bool:
         return self.path(table) is not None
 
-    def read(self, table: str) -> DataFrame:
-        path = self.path(table)
+    def read(self, table: str, version: str | None = None) -> DataFrame:
+        """The published version of ``table``, or the given ``version`` of it."""
+        path = self.version_path(table, version) if version else self.path(table)
         if path is None:
             raise FileNotFoundError(f"no published version of table {table!r} in {self.root}")
         return self.spark.read.parquet(path)
