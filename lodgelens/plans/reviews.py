@@ -190,3 +190,10 @@ REVIEWER_ACTIVITY_SQL = """SELECT reviewer_id, count(DISTINCT review_id) AS revi
 FROM guest_reviews GROUP BY reviewer_id"""
 
 DAILY_REVIEWS_SQL = "SELECT date, count(DISTINCT review_id) AS reviews FROM guest_reviews GROUP BY date"
+
+# The default distinct count is exact, so the estimate's reference is the exact count.
+APPROX_DISTINCT_REVIEWERS_SQL = """SELECT listing_id, count(DISTINCT reviewer_id) AS reviewers
+FROM guest_reviews GROUP BY listing_id"""
+
+HEAVY_HITTER_LISTINGS_SQL = """SELECT listing_id, count(*) AS reviews FROM guest_reviews GROUP BY listing_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM guest_reviews)"""

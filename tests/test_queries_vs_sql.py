@@ -20,6 +20,8 @@ CASES = {
     "sentiment_by_month": (jobs.sentiment_by_month, reviews.SENTIMENT_BY_MONTH_SQL),
     "monthly_review_volume": (jobs.monthly_review_volume, reviews.MONTHLY_REVIEW_VOLUME_SQL),
     "reviewer_activity": (jobs.reviewer_activity, reviews.REVIEWER_ACTIVITY_SQL),
+    "approx_distinct_reviewers": (jobs.approx_distinct_reviewers, reviews.APPROX_DISTINCT_REVIEWERS_SQL),
+    "heavy_hitter_listings": (jobs.heavy_hitter_listings, reviews.HEAVY_HITTER_LISTINGS_SQL),
     "booked_days": (jobs.booked_days, calendar.BOOKED_DAYS_SQL),
     "booking_score": (jobs.booking_score, calendar.BOOKING_SCORE_SQL),
     "calendar_price_stats": (jobs.calendar_price_stats, calendar.CALENDAR_PRICE_STATS_SQL),
