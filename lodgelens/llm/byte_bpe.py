@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: How texts are cut into pre-tokens, each of which is encoded on its own.
-SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
+#: How texts are cut into pre-tokens, each of which is encoded on its own. Runs are
+#: possessive, which matches the same and saves the engine its way back.
+SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++"""
                  r"""|\s+(?!\S)|\s+""")
 
 #: Pre-tokens whose ids a task remembers before it starts afresh; bounds its memory.
-REMEMBERED = 800_000
+REMEMBERED = 200_000
 
 
 def vocabulary(path: str | None = None) -> list[bytes]:
@@ -38,8 +39,9 @@ def vocabulary(path: str | None = None) -> list[bytes]:
 
 
 def byte_characters() -> str:
-    """One character per byte value: a contiguous block of letters, none of them white space."""
-    return "".join(chr(0x4E00 + b) for b in range(256))
+    """One character per byte value: printable bytes stand for themselves, others lie above them."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0x100)} - {0xAD}
+    return "".join(chr(b if b in printable else 0x100 + b) for b in range(256))
 
 
 def _field(number: int, value: int | float | bytes) -> bytes:
@@ -73,32 +75,35 @@ def sentencepiece_model(pieces: list[bytes]) -> bytes:
     return bytes(out)
 
 
-class _Ids(dict):
-    """Packed ids of each pre-token, encoded when first asked for."""
-
-    def __init__(self, model: bytes):
-        import sentencepiece
-        super().__init__()
-        self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.to_characters = {b: c for b, c in enumerate(byte_characters())}
-
-    def __missing__(self, token: str) -> bytes:
-        mapped = token.encode().decode("latin-1").translate(self.to_characters)
-        ids = np.array(self.processor.encode(mapped), "<u4").tobytes()
-        self[token] = ids
-        return ids
-
-
 def text_encoder(pieces: list[bytes]) -> Callable[[str], bytes]:
-    """A function from a text to its ids, packed as little-endian unsigned 32-bit integers."""
+    """A function from a text to its ids, packed as little-endian unsigned 32-bit integers.
+
+    Pre-tokens not met before are encoded together, set apart by a character that no
+    piece holds: nothing merges across it, and it comes back as the unknown id.
+    """
     import regex
+    import sentencepiece
     split = regex.compile(SPLIT_PATTERN).findall
-    ids = _Ids(sentencepiece_model(pieces))
+    processor = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(pieces))
+    characters = dict(enumerate(byte_characters())) | {0x2400: 0x2400}
+    apart, unknown = chr(0x2400), len(pieces)
+    known: dict[str, bytes] = {}
+
+    def learn(tokens: list[str]) -> None:
+        mapped = apart.join([t.encode().decode("latin-1") for t in tokens]).translate(characters)
+        ids = np.array(processor.encode(mapped), "<u4")
+        ends = np.flatnonzero(ids == unknown) * 4
+        packed = ids.tobytes()
+        known.update(zip(tokens, [packed[s:e] for s, e in zip([0, *(ends + 4).tolist()],
+                                                              [*ends.tolist(), len(packed)])]))
 
     def encode(text: str) -> bytes:
-        if len(ids) > REMEMBERED:
-            ids.clear()
-        return b"".join(map(ids.__getitem__, split(text)))
+        tokens = split(text)
+        if len(known) > REMEMBERED:
+            known.clear()
+        if new := set(tokens).difference(known):
+            learn(list(new))
+        return b"".join(map(known.__getitem__, tokens))
 
     return encode
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.llm import byte_bpe, simhash
+from lodgelens.llm import byte_bpe, quality, simhash
+from lodgelens.llm.storage import stored
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,3 +24,13 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts of every document, and whether it passes the base rules and the limits of its kind."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "lang", "source", "text")
+    measured = stored(quality.measure(docs).drop("text"), "quality")
+    judged = quality.judge(measured, quality.usual_limits(measured))
+    return judged.select("doc_id", *(f"measures.{c}" for c in (
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+        quality.base_failed().alias("base_failed"), "kept")
