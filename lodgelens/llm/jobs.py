@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.llm import byte_bpe, quality, simhash
+from lodgelens.llm import byte_bpe, lines, quality, simhash, urls
 from lodgelens.llm.storage import stored
 
+#: Whole sites and sections that are let through or left out whatever their URLs look like.
+ALLOWED_SECTIONS = ("org/", "com/fr/")
+BLOCKED_SECTIONS = ("example.org/es/", "example.org/en/1", "com/de/")
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -34,3 +38,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *(f"measures.{c}" for c in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
         quality.base_failed().alias("base_failed"), "kept")
+
+
+def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that over a tenth of its source's documents repeat."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    boilerplate = stored(lines.boilerplate_lines(docs), "boilerplate")
+    return lines.drop_lines(docs, boilerplate).select("doc_id", "source", "n_dropped_lines", "text")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL lets it into the corpus, and the rule that said so."""
+    model = urls.train_url_classifier(urls.labelled_urls(spark))
+    judged = urls.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"),
+                             ALLOWED_SECTIONS, BLOCKED_SECTIONS, model)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
