@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.llm import byte_bpe, lines, quality, simhash, urls
+from lodgelens.llm import byte_bpe, decontamination, lines, quality, simhash, urls
 from lodgelens.llm.storage import stored
 
 #: Whole sites and sections that are let through or left out whatever their URLs look like.
@@ -53,3 +53,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = urls.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"),
                              ALLOWED_SECTIONS, BLOCKED_SECTIONS, model)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that share a passage with a benchmark item, and where."""
+    return decontamination.benchmark_overlaps(_table(spark, data_dir, "documents"),
+                                              _table(spark, data_dir, "benchmark"))
