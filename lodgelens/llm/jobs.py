@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.llm import byte_bpe, decontamination, lines, quality, simhash, urls
+from lodgelens.llm import (byte_bpe, chunks, decontamination, language_model, languages, lines, quality, simhash, urls,
+                           word_counts)
 from lodgelens.llm.storage import stored
 
 #: Whole sites and sections that are let through or left out whatever their URLs look like.
@@ -59,3 +60,42 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that share a passage with a benchmark item, and where."""
     return decontamination.benchmark_overlaps(_table(spark, data_dir, "documents"),
                                               _table(spark, data_dir, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document, by a byte model and by word counts.
+
+    Both learn from nine tenths of the documents, by a hash of the id; the others are
+    marked as held out.
+    """
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    training = docs.where(~held_out)
+    scored = stored(language_model.add_score(docs, language_model.train(training)).drop("text"), "scores")
+    base = word_counts.add_unigram_score(docs, training)
+    return scored.join(base, "doc_id").select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                                              "train_tokens", "base_score", "score")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of every document; a quarter of them, by a hash of the id, is held out."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    known = languages.train(docs.where(~held_out))
+    return languages.add_languages(docs.select("doc_id", "text"), known).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
+def _without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Sizes and a digest of what is left of every document."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return chunks.cut_spans(docs, spans).select(
+        "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.greatest(F.coalesce(F.size("spans"), F.lit(0)), F.lit(0)).cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that stand in an earlier one."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return _without_spans(docs, chunks.repeated_spans(docs))

@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.llm.storage import stored
+
 WHITE_SPACE = r"[ \t-\r]"
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -159,6 +161,6 @@ def judge(measured: DataFrame, limits: DataFrame, lang: str = "lang", source: st
 
 def keep_good_texts(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
     """The rows of ``docs`` that pass the rules, with their own columns."""
-    measured = measure(docs, text)
+    measured = stored(measure(docs, text), "quality")
     judged = judge(measured, usual_limits(measured, lang, source), lang, source)
-    return judged.where("kept").select(*(docs[c] for c in docs.columns))
+    return judged.where("kept").select(*docs.columns)

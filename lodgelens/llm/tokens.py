@@ -22,6 +22,18 @@ def _byte_classes() -> np.ndarray:
 BYTE_CLASSES = _byte_classes()
 
 
+def _word_classes() -> np.ndarray:
+    """Everything but white space, A-Z in lower case; a zero byte as 0xFF, which no text has."""
+    kept = np.arange(256, dtype=np.uint8)
+    kept[ord("A"):ord("Z") + 1] += 32
+    kept[0] = 0xFF
+    kept[[0x20, *range(0x09, 0x0E)]] = 0
+    return kept
+
+
+WORD_CLASSES = _word_classes()
+
+
 def _power(n: int) -> np.ndarray:
     """The first ``n`` powers of BASE modulo 2^64."""
     if not _powers or len(_powers[0]) < n:
@@ -47,15 +59,16 @@ def _hash_block(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def token_hashes(texts: pa.Array, classes: np.ndarray = BYTE_CLASSES) -> tuple[np.ndarray, np.ndarray]:
     """(text, hash) of every token of every text, in order.
 
-    Tokens are runs of letters, digits and non-ASCII characters, with A-Z in lower case.
+    Tokens are runs of bytes that ``classes`` keeps: letters, digits and non-ASCII
+    characters by default, with A-Z in lower case.
     Long texts are worked on in blocks cut between tokens; NULL texts have none.
     """
     encoded = [t.encode() if t else b"" for t in texts.to_pylist()]
     first = np.cumsum([0] + [len(t) + 1 for t in encoded])
-    data = BYTE_CLASSES[np.frombuffer(b"\n".join(encoded) + b"\n", np.uint8)]
+    data = classes[np.frombuffer(b"\n".join(encoded) + b"\n", np.uint8)]
     starts, hashes, at = [], [], 0
     while at < len(data):
         end = min(at + BLOCK, len(data))
