@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.llm import (byte_bpe, chunks, decontamination, language_model, languages, lines, quality, simhash, urls,
-                           word_counts)
+from lodgelens.llm import (byte_bpe, chunks, decontamination, language_model, languages, lines, quality, simhash, suffixes,
+                           urls, word_counts)
 from lodgelens.llm.storage import stored
 
 #: Whole sites and sections that are let through or left out whatever their URLs look like.
@@ -99,3 +99,9 @@ def documents_without_repeated_chunks(spark: SparkSession, data_dir: str) -> Dat
     """What is left of every document without passages that stand in an earlier one."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return _without_spans(docs, chunks.repeated_spans(docs))
+
+
+def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that also start earlier."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return _without_spans(docs, suffixes.repeated_spans(docs))
