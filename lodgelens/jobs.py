@@ -114,10 +114,12 @@ def listing_sentiment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reviews_dedup(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """One row per review id, upserted into the staged reviews by review id."""
+    """One row per review id of this input, which is also upserted into the staged reviews."""
     store = store or store_for(spark, data_dir, "staging")
-    version = store.upsert("reviews_unique", rev.reviews_dedup(raw_reviews(spark, data_dir)), ["review_id"])
-    return store.read("reviews_unique", version)
+    unique = store.read("reviews_delivered", store.write("reviews_delivered", rev.reviews_dedup(
+        raw_reviews(spark, data_dir))))
+    store.upsert("reviews_unique", unique, ["review_id"])
+    return unique
 
 
 def sentiment_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,11 +164,12 @@ def booking_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_latest(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Latest-snapshot calendar, upserted into the staged calendar by (listing_id, date)."""
+    """Latest snapshot of each night in this input, which is also upserted into the staged calendar."""
     store = store or store_for(spark, data_dir, "staging")
-    version = store.upsert("calendar_current", cal.calendar_latest(raw_calendar(spark, data_dir)),
-                           ["listing_id", "date"], order_by="scraped_at")
-    return store.read("calendar_current", version)
+    latest = store.read("calendar_delivered", store.write("calendar_delivered", cal.calendar_latest(
+        raw_calendar(spark, data_dir))))
+    store.upsert("calendar_current", latest, ["listing_id", "date"], order_by="scraped_at")
+    return latest
 
 
 def calendar_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:

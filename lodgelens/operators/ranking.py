@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lodgelens.session import shared_dir
+
 
 def ordering(score: str, tiebreak: str, descending: bool = True) -> list[Column]:
     """Score descending with NULLs last (or ascending), then the tiebreak ascending."""
@@ -38,20 +40,19 @@ def rank_within(df: DataFrame, group: str, score: str, tiebreak: str,
 
     ``tiebreak`` should be unique so that the numbering is deterministic.
 
-    Steps 2 and 3 both read the input. With ``materialize`` (the default) it is
-    first checkpointed to the session's checkpoint folder, so the work that
-    produced it runs once, and a lost executor re-reads the checkpoint
-    instead of recomputing that work.
+    The partitioned rows are checkpointed with their partition number, and steps 2
+    and 3 both read them from there: range bounds are sampled anew each time a plan
+    runs, so two partitionings of the same rows can differ. Sampling also runs the
+    input once more; with ``materialize`` (the default) that is checkpointed first.
     """
     spark = df.sparkSession
-    if materialize and not df.isStreaming:
-        from lodgelens.session import shared_dir
-        shared_dir(spark)
+    shared_dir(spark)
+    if materialize:
         df = df.checkpoint(eager=True)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = ordering(score, tiebreak, descending)
     ranged = (df.repartitionByRange(n, F.col(group).asc_nulls_first(), *order)
-                .withColumn("_pid", F.spark_partition_id()))
+                .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid", group).orderBy(*order)))
     counts = ranged.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,16 +29,20 @@ class StreamPaths:
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
-                 files_per_batch: int | None = 1) -> DataFrame:
+                 files_per_batch: int | None = None) -> DataFrame:
     """Read table ``name`` of ``data_dir`` as a stream of its files in order.
 
-    The table may be one Parquet file or a folder of them; new files are
-    picked up as they land.
+    The table may be one Parquet file or a folder of them, of which new files are
+    picked up as they land. Files of similar names beside it are not read.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet*")
+    folder, file = data_dir.rstrip("/"), f"{name}.parquet"
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{file}")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.parquet(f"{folder}/{file}")
+    return reader.option("pathGlobFilter", file).parquet(folder)
 
 
 def _run(df: DataFrame, mode: str, handler, checkpoint: str, available_now: bool = True):
@@ -162,9 +167,13 @@ def stream_budget_results(reviews: DataFrame, calendar: DataFrame, listings: Dat
     ranking is recomputed from the whole tables (so scaling bounds cover all
     rows seen) and republished once both tables exist.
     """
+    turn = threading.Lock()
+
     def refresh(store: TableStore) -> None:
-        if store.exists("review_counts") and store.exists("booked_days"):
-            store.publish({"budget_results": budget_results_from_tables(listings, store)})
+        # One at a time, so that the ranking published last has seen both tables' latest rows.
+        with turn:
+            if store.exists("review_counts") and store.exists("booked_days"):
+                store.publish({"budget_results": budget_results_from_tables(listings, store)})
 
     first = stream_review_rate(reviews, lexicon, paths, available_now, on_update=refresh)
     second = stream_booked_days(calendar, paths, available_now, on_update=refresh)

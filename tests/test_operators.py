@@ -104,3 +104,14 @@ def test_top_per_group_plans_a_partial_limit(spark):
     assert "WindowGroupLimit" in plan
     ranks = {r["id"]: r["position"] for r in rank_within_window(df, "street", "score", "id").collect()}
     assert {r["id"] for r in top.collect()} == {i for i, p in ranks.items() if p <= 3}
+
+
+@pytest.mark.parametrize("partitions", [2, 4, 7])
+def test_positions_have_no_gaps_whatever_the_partitioning(spark, partitions):
+    rows = spark.range(24_000).select(
+        "id", F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("s"), F.col("id") % 40)).alias("street"),
+        (F.xxhash64("id") % 50).cast("double").alias("score"), F.sha2(F.col("id").cast("string"), 256).alias("note"))
+    found = (rank_within(rows, "street", "score", "id", partitions=partitions).groupBy("street")
+             .agg(F.count("*").alias("n"), F.countDistinct("position").alias("d"), F.min("position").alias("low"),
+                  F.max("position").alias("high")).collect())
+    assert found and all(r["n"] == r["d"] == r["high"] and r["low"] == 1 for r in found)

@@ -65,3 +65,14 @@ def test_full_refresh_counts_and_rerun(spark, scratch):
     assert first == expected
     assert same_bag(spark_rows(results.read("budget_results")),
                     spark_rows(jobs.budget_results(spark, folder, store=TableStore(spark, scratch + "/b"))))
+
+
+def test_reviews_of_an_earlier_input_are_not_returned(spark, scratch, tmp_path):
+    import pyarrow.parquet as pq
+    store = TableStore(spark, scratch)
+    reviews = pq.read_table(f"{data_root()}/sf0.001/guest_reviews.parquet")
+    pq.write_table(reviews, tmp_path / "guest_reviews.parquet")
+    assert jobs.reviews_dedup(spark, str(tmp_path), store).count() > 0
+    pq.write_table(reviews.slice(0, 0), tmp_path / "guest_reviews.parquet")
+    spark.catalog.refreshByPath(str(tmp_path))
+    assert jobs.reviews_dedup(spark, str(tmp_path), store).count() == 0

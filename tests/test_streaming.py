@@ -95,3 +95,15 @@ def test_correlation_stream_equals_batch(spark, scratch, split_inputs):
     got = paths.store.read("response_review_correlation").first()["correlation"]
     want = jobs.response_review_correlation(spark, src).first()["correlation"]
     assert got == pytest.approx(want, abs=1e-12)
+
+
+def test_stream_ignores_files_of_similar_names(spark, scratch, tmp_path):
+    import pyarrow.parquet as pq
+    reviews = pq.read_table(f"{data_root()}/sf0.001/guest_reviews.parquet")
+    pq.write_table(reviews.slice(0, 7), tmp_path / "guest_reviews.parquet")
+    pq.write_table(reviews.slice(7, 20), tmp_path / "guest_reviews.parquet_old")
+    seen = []
+    (st.table_stream(spark, str(tmp_path), "guest_reviews").writeStream
+       .foreachBatch(lambda batch, _: seen.append(batch.count())).option("checkpointLocation", scratch)
+       .trigger(availableNow=True).start().awaitTermination())
+    assert sum(seen) == 7
