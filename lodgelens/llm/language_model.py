@@ -60,12 +60,20 @@ def _blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
             first, size = i + 1, 0
 
 
+def before(data: np.ndarray, depth: int) -> Iterator[np.ndarray]:
+    """The byte before each one, the one before that and so on; end marks before its text."""
+    last = np.zeros(0, np.uint8)
+    for k in range(1, depth + 1):
+        found = np.concatenate((np.full(min(k, len(data)), END, np.uint8), data[:-k]))
+        last = np.where(last == END, END, found).astype(np.uint8) if k > 1 else found
+        yield last
+
+
 def _grams(data: np.ndarray) -> np.ndarray:
     """Each byte with the ORDER bytes before it, the byte itself lowest, as one number."""
-    padded = np.concatenate((np.full(ORDER, END, np.uint8), data)).astype(np.int64)
-    out = padded[ORDER:].copy()
-    for k in range(1, ORDER + 1):
-        out |= padded[ORDER - k:len(padded) - k] << (8 * k)
+    out = data.astype(np.int64)
+    for k, earlier in enumerate(before(data, ORDER), 1):
+        out |= earlier.astype(np.int64) << (8 * k)
     return out
 
 
@@ -101,11 +109,10 @@ class Trie:
     def score(self, data: np.ndarray) -> np.ndarray:
         """The log10 probability of each normalised byte after those before it."""
         symbols = self.column[data]
-        padded = np.concatenate((np.full(ORDER, self.column[END], symbols.dtype), symbols))
         node = np.zeros(len(data), np.int32)
         open_ = np.ones(len(data), bool)
-        for k in range(1, ORDER + 1):
-            deeper = self.child[node, padded[ORDER - k:len(padded) - k]]
+        for earlier in before(data, ORDER):
+            deeper = self.child[node, self.column[earlier]]
             open_ &= deeper != 0
             node = np.where(open_, deeper, node)
         return self.log10[node, symbols]

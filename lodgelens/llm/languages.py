@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.llm.language_model import normalised
+from lodgelens.llm.language_model import before, normalised
 
 #: Hashed n-grams of GRAM bytes fall into BUCKETS.
 GRAM, BUCKETS = 4, 1 << 16
@@ -26,10 +26,9 @@ UNKNOWN = "und"
 
 def gram_buckets(data: np.ndarray) -> np.ndarray:
     """The bucket of each byte with the GRAM - 1 bytes before it."""
-    padded = np.concatenate((np.full(GRAM - 1, 0x0A, np.uint8), data)).astype(np.uint32)
-    out = padded[GRAM - 1:].copy()
-    for k in range(1, GRAM):
-        out |= padded[GRAM - 1 - k:len(padded) - k] << np.uint32(8 * k)
+    out = data.astype(np.uint32)
+    for k, earlier in enumerate(before(data, GRAM - 1), 1):
+        out |= earlier.astype(np.uint32) << np.uint32(8 * k)
     return (out * np.uint32(0x9E3779B1)) >> np.uint32(32 - 16)
 
 
