@@ -125,13 +125,16 @@ def _sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "suffix": pa.array([suffixes[r] if k else None for r, k in zip(rows.tolist(), kept.tolist())], pa.binary())})
 
 
-def sorted_suffixes(suffixes: DataFrame) -> DataFrame:
+def sorted_suffixes(suffixes: DataFrame, only_later: bool = False) -> DataFrame:
     """Add ``later`` to (doc, start, number, anchor, suffix): does an equal suffix stand earlier?
 
+    With ``only_later`` the other suffixes are not kept.
+
     Equal suffixes are ordered by document and start, which are part of the range key,
     so a string that a large share of documents holds is spread over several buckets.
     """
-    ranked = stored(suffixes.repartitionByRange("suffix", "doc", "start").mapInArrow(_sort_bucket, SORTED), "suffixes")
+    ranked = suffixes.repartitionByRange("suffix", "doc", "start").mapInArrow(_sort_bucket, SORTED)
+    ranked = stored(ranked.where("later OR edge") if only_later else ranked, "suffixes")
     edges = ranked.where("edge")
     first = edges.groupBy("suffix").agg(F.min(F.struct("doc", "start")).alias("first"))
     # Two rows a bucket at most, so their number is bounded by that of partitions.
@@ -201,7 +204,8 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                         "suffix": pa.array([s[i:i + length] for s, n in zip(b.column("suffix").to_pylist(), numbers.tolist())
                                             for i in range(n)], pa.binary())})
 
-    single = sorted_suffixes(first.select("doc", "start", "number", "anchor", "suffix").mapInArrow(windows, schema))
+    single = sorted_suffixes(first.select("doc", "start", "number", "anchor", "suffix").mapInArrow(windows, schema),
+                             only_later=True)
 
     @F.arrow_udf("array<struct<start: bigint, end: bigint>>")
     def merged(lists: pa.Array) -> pa.Array:
