@@ -51,8 +51,9 @@ def turnover_response(listings: DataFrame, booked: DataFrame, responses: DataFra
     reviewed = reviews.select(F.col("listing_id").alias("id")).distinct()
     priced = listings.select("id", "price").join(reviewed, "id", "left_semi")
     joined = join_on(priced, booked, "id", "listing_id").join(responses, "id")
-    return joined.select("id", multiply("price", "booked_days").alias("total_turnover"),
-                         "response_score")
+    out = joined.select("id", multiply("price", "booked_days").alias("total_turnover"),
+                        "response_score")
+    return sort_desc(out, "total_turnover", "response_score", tiebreak="id")
 
 
 def top_turnover(turnover: DataFrame, n: int = 20) -> DataFrame:
