@@ -2,7 +2,7 @@
 
 ``data_dir`` is a folder holding the raw tables as ``listings.parquet``,
 ``calendar_days.parquet``, ``guest_reviews.parquet`` and
-``sentiment_words.parquet``. Jobs that publish or stage tables write them to a
+``sentiment_words.parquet``, or as ``.tsv`` files of these names. Jobs that publish or stage tables write them to a
 :class:`~lodgelens.sources.store.TableStore`; by default one below the shared
 folder of the session (``spark.checkpoint.dir``), keyed by the data folder so
 that different inputs never mix.
@@ -80,8 +80,8 @@ def _pairs(spark: SparkSession, data_dir: str, rate: str) -> DataFrame:
 
 
 def _turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    return resp.turnover_response(cleaned_listings(spark, data_dir), _booked(spark, data_dir),
-                                  _responses(spark, data_dir), raw_reviews(spark, data_dir))
+    return resp.listing_turnover(cleaned_listings(spark, data_dir), _booked(spark, data_dir),
+                                 _responses(spark, data_dir), raw_reviews(spark, data_dir))
 
 
 def _published(store: TableStore | None, spark: SparkSession, data_dir: str,
@@ -172,6 +172,11 @@ def calendar_latest(spark: SparkSession, data_dir: str, store: TableStore | None
     return latest
 
 
+def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Asking prices of each listing and night over its scrapes, and how they changed."""
+    return cal.listing_price_history(raw_calendar(spark, data_dir))
+
+
 def calendar_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Asking-price range and mean per listing from the latest snapshot."""
     return cal.calendar_price_stats(cal.calendar_latest(raw_calendar(spark, data_dir)))
@@ -362,8 +367,10 @@ def rating_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- models
 def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model of guest rating scored on every listing; flags under-performing listings and hosts."""
-    listings = cleaned_listings(spark, data_dir)
-    return modeling.rating_prediction(modeling.model_frame(listings, listing_scorecard(spark, data_dir)))
+    frame = modeling.model_frame(cleaned_listings(spark, data_dir), listing_scorecard(spark, data_dir))
+    # Stored once, so fitting and scoring don't compute the features (and sentiment) again.
+    store = store_for(spark, data_dir, "staging")
+    return modeling.rating_prediction(store.read("model_frame", store.write("model_frame", frame)))
 
 
 # ---------------------------------------------------------------- external scorers

@@ -50,6 +50,27 @@ def calendar_latest(calendar: DataFrame) -> DataFrame:
     return latest_per_key(parsed, ["listing_id", "date"], "scraped_at")
 
 
+def listing_price_history(calendar: DataFrame) -> DataFrame:
+    """Per listing and night: the asking price of each scrape in order, and how it changed.
+
+    ``scrapes`` and ``prices`` run side by side; a scrape without a readable price
+    has a NULL. ``changes`` counts the prices that differ from the last known one and
+    ``total_change`` sums the differences. Repeated rows count once: they collapse in
+    the set, inside each task first.
+    """
+    seen = F.collect_set(F.struct("scraped_at", parse_money("price").alias("price")))
+    nights = calendar.groupBy("listing_id", "date").agg(F.sort_array(seen).alias("seen"))
+    known = F.filter(F.col("seen.price"), lambda p: p.isNotNull())
+    pairs = F.greatest(F.size("known") - 1, F.lit(0))
+    steps = F.zip_with(F.slice("known", 1, pairs), F.slice("known", 2, pairs),
+                       lambda before, after: F.abs(after.cast("bigint") - before))
+    return (nights.withColumn("known", known).withColumn("steps", steps)
+            .select("listing_id", "date", F.col("seen.scraped_at").alias("scrapes"),
+                    F.col("seen.price").alias("prices"),
+                    F.size(F.filter("steps", lambda s: s > 0)).cast("bigint").alias("changes"),
+                    F.aggregate("steps", F.lit(0).cast("bigint"), lambda a, s: a + s).alias("total_change")))
+
+
 def calendar_price_stats(latest: DataFrame) -> DataFrame:
     """Per listing: nights with a price in the latest snapshot, and their min, max and mean."""
     priced = latest.where(F.col("price").isNotNull())
@@ -92,3 +113,12 @@ MONTHLY_OCCUPANCY_SQL = with_ctes(CALENDAR_LATEST_CTE, body="""SELECT CAST(date_
        count(*) AS nights, count(*) FILTER (WHERE NOT available) AS booked,
        count(*) FILTER (WHERE NOT available) / count(*) AS occupancy
 FROM latest GROUP BY 1""")
+
+LISTING_PRICE_HISTORY_SQL = """SELECT listing_id, date, list(scraped_at ORDER BY scraped_at) AS scrapes,
+       list(price ORDER BY scraped_at) AS prices,
+       count(*) FILTER (WHERE price <> before) AS changes,
+       CAST(coalesce(sum(abs(price - before)), 0) AS BIGINT) AS total_change
+FROM (SELECT *, lag(price IGNORE NULLS) OVER (PARTITION BY listing_id, date ORDER BY scraped_at) AS before
+      FROM (SELECT DISTINCT listing_id, date, scraped_at,
+                   TRY_CAST(regexp_replace(price, '[^0-9]', '', 'g') AS INTEGER) AS price FROM calendar_days))
+GROUP BY listing_id, date"""

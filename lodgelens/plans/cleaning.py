@@ -46,8 +46,8 @@ def clean_calendar(raw: DataFrame) -> DataFrame:
     return raw.withColumns({"available": parse_flag("available"), "price": parse_money("price")})
 
 
-def listing_quarantine(raw: DataFrame) -> DataFrame:
-    """Raw listings with at least one problem: ``(id, reasons, dropped)``.
+def quarantined_rows(raw: DataFrame) -> DataFrame:
+    """Raw listings with at least one problem, with ``reasons`` and ``dropped`` added.
 
     Reasons, in this order: ``missing_space``, ``missing_property_type``,
     ``bad_price`` (NULL, no digits or too large), ``bad_response_rate`` (NULL or
@@ -63,14 +63,14 @@ def listing_quarantine(raw: DataFrame) -> DataFrame:
     ]
     reasons = F.filter(F.array(*[F.when(c, F.lit(name)) for name, c in checks]),
                        lambda r: r.isNotNull())
-    flagged = raw.select("id", reasons.alias("reasons"),
-                         (F.col("space").isNull() | F.col("property_type").isNull()).alias("dropped"))
+    flagged = raw.withColumns({
+        "reasons": reasons, "dropped": F.col("space").isNull() | F.col("property_type").isNull()})
     return flagged.where(F.size("reasons") > 0)
 
 
-def quarantined_rows(raw: DataFrame) -> DataFrame:
-    """The raw rows of problem listings with their reasons, for a side table."""
-    return raw.join(listing_quarantine(raw), "id")
+def listing_quarantine(raw: DataFrame) -> DataFrame:
+    """``(id, reasons, dropped)`` of each raw listing with a problem; see :func:`quarantined_rows`."""
+    return quarantined_rows(raw).select("id", "reasons", "dropped")
 
 
 def orphan_rows(listings: DataFrame, calendar: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -37,23 +37,29 @@ def correlation(df: DataFrame, x: str, y: str) -> DataFrame:
     return pearson(df, x, y, "correlation")
 
 
-def turnover_response(listings: DataFrame, booked: DataFrame, responses: DataFrame,
-                      reviews: DataFrame) -> DataFrame:
+def listing_turnover(listings: DataFrame, booked: DataFrame, responses: DataFrame,
+                     reviews: DataFrame) -> DataFrame:
     """``(id, total_turnover, response_score)`` for cleaned listings with reviews and calendar rows.
 
     Turnover is the listing price (cents) times the raw booked-day count. The
-    review requirement is a semi-join, which only checks existence. Rows are
-    ordered by turnover, then response score, both descending with NULLs last,
-    then id.
+    review requirement is a semi-join, which only checks existence. Rows have
+    no order.
     """
     # Distinct reviewed ids first: the aggregate collapses a listing with a
     # tenth of all reviews inside each task, so the semi-join never sees it whole.
     reviewed = reviews.select(F.col("listing_id").alias("id")).distinct()
     priced = listings.select("id", "price").join(reviewed, "id", "left_semi")
     joined = join_on(priced, booked, "id", "listing_id").join(responses, "id")
-    out = joined.select("id", multiply("price", "booked_days").alias("total_turnover"),
-                        "response_score")
-    return sort_desc(out, "total_turnover", "response_score", tiebreak="id")
+    return joined.select("id", multiply("price", "booked_days").alias("total_turnover"),
+                         "response_score")
+
+
+def turnover_response(listings: DataFrame, booked: DataFrame, responses: DataFrame,
+                      reviews: DataFrame) -> DataFrame:
+    """:func:`listing_turnover` ordered by turnover, then response score, both descending
+    with NULLs last, then id."""
+    return sort_desc(listing_turnover(listings, booked, responses, reviews),
+                     "total_turnover", "response_score", tiebreak="id")
 
 
 def top_turnover(turnover: DataFrame, n: int = 20) -> DataFrame:

@@ -87,7 +87,8 @@ def sentiment_by_month(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per month of review date: distinct non-NULL reviews, positive and negative shares."""
     unique = reviews_dedup(reviews.select("review_id", "date", "comments")) \
         .where(F.col("comments").isNotNull())
-    labelled = labelled_reviews(unique, lexicon)
+    # Removing repeats has spread the reviews over all tasks already.
+    labelled = sentiment_polarity(unique, "comments", lexicon).withColumn("label", sentiment_label("polarity"))
     return (labelled.groupBy(month_of("date").alias("month"))
             .agg(F.count(F.lit(1)).alias("reviews"),
                  F.avg((F.col("label") == "positive").cast("double")).alias("positive_share"),

@@ -1,6 +1,7 @@
 """Explicit schemas of the raw inputs and a reader for a data folder.
 
-A data folder holds one Parquet dataset per table, named ``<table>.parquet``.
+A data folder holds one dataset per table, named ``<table>.parquet`` or, as
+tab-separated text with a header row, ``<table>.tsv``.
 Reading with an explicit schema skips inference and pins the column types.
 """
 
@@ -11,6 +12,8 @@ from pyspark.sql.types import (
     DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
+from lodgelens.sources.files import read_tsv
+
 LISTINGS_SCHEMA = StructType([
     StructField("id", LongType()),
     StructField("name", StringType()),
@@ -66,8 +69,17 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` with its explicit schema when known."""
+    """Read table ``name`` from ``data_dir`` with its explicit schema when known.
+
+    Tab-separated text is read where there is no Parquet dataset. Its quoted fields
+    may hold newlines, so each file is read in one task: export large tables as
+    folders of several files.
+    """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     schema = SCHEMAS.get(name)
+    text = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.tsv")
+    files = text.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(text) and not files.exists(spark._jvm.org.apache.hadoop.fs.Path(path)):
+        return read_tsv(spark, text.toString(), schema, multiline=True)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)

@@ -5,17 +5,17 @@ from __future__ import annotations
 import re
 
 from lodgelens import jobs
-from lodgelens.functions.address import STREET_TYPE_WORDS, canonical_street
+from lodgelens.functions.address import STATE_CODES, STREET_TYPE_WORDS, canonical_street
 from tests.conftest import data_root
 
 
 def _python_rule(text):
     if text is None:
         return None
-    words = [w for w in re.sub("[^a-z0-9]+", " ", text.lower()).split(" ") if w]
+    words = [w for w in re.sub(r"[\W_]+", " ", text.lower()).split(" ") if w]
     if words and re.fullmatch("[0-9]{5}", words[-1]):
         words = words[:-1]
-    if len(words) >= 4 and re.fullmatch("[a-z]{2}", words[-1]):
+    if len(words) >= 4 and words[-1] in STATE_CODES and words[-1] not in STREET_TYPE_WORDS:
         words = words[:-1]
     return " ".join(STREET_TYPE_WORDS.get(w, w) for w in words)
 
@@ -30,6 +30,17 @@ def test_variants_share_a_key(spark):
     assert got[5:] == [None, "", "street", "oak avenue"]
 
 
+def test_scripts_accents_and_street_types_are_kept(spark):
+    # Street spellings made up for this test, each with its key written by hand.
+    expected = {
+        "中山路": "中山路", "Улица Ленина": "улица ленина", "Élm St": "élm street", "Ålm St": "ålm street",
+        "Old Mill Hill Rd": "old mill hill road", "Old Mill Hill Road": "old mill hill road",
+        "Old Mill Hill Ct": "old mill hill court", "Alder St": "alder street",
+        "alder street, northhaven": "alder street northhaven"}
+    df = spark.createDataFrame([(s,) for s in expected], "s string")
+    assert {r[0]: r[1] for r in df.select("s", canonical_street("s")).collect()} == expected
+
+
 def test_matches_python_rule_on_all_streets(spark):
     folder = str(data_root() / "odd")
     rows = jobs.street_canonical(spark, folder).collect()

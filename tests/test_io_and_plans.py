@@ -9,9 +9,12 @@ from lodgelens.operators import (
     assemble_vector, count_non_null, count_rows, count_where, drop_columns, join_on, join_using,
     select_columns, vector_element,
 )
+from lodgelens.plans.calendar import listing_price_history
+from lodgelens.plans.cleaning import quarantined_rows
 from lodgelens.sources import publish_results, read_tsv
 from lodgelens.sources.store import TableStore
-from tests.conftest import data_root, spark_rows
+from lodgelens.sources.tables import read_table
+from tests.conftest import data_root, same_bag, spark_rows
 
 
 def test_tsv_quoted_newline(spark, tmp_path):
@@ -65,3 +68,32 @@ def test_main_plans_stay_in_the_jvm(spark, scratch):
 def test_winners_use_a_partial_group_limit(spark):
     folder = str(data_root() / "sf0.01")
     assert "WindowGroupLimit" in _plan(jobs.street_budget_top3(spark, folder))
+
+
+def test_no_sort_under_a_correlation_and_no_join_in_the_quarantine(spark):
+    folder = str(data_root() / "sf0.01")
+    logical = jobs.turnover_response_correlation(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Sort" not in logical
+    assert "Join" not in _plan(quarantined_rows(jobs.raw_listings(spark, folder)))
+
+
+def test_tab_separated_tables_give_the_same_results(spark, scratch):
+    folder = str(data_root() / "odd")
+    for name in ("listings", "calendar_days", "guest_reviews", "sentiment_words"):
+        (read_table(spark, folder, name).coalesce(2).write.option("header", True).option("sep", "\t")
+            .option("escape", '"').option("quoteAll", True).option("nullValue", None)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(f"{scratch}/{name}.tsv"))
+    for job in (jobs.full_refresh, jobs.budget_results, jobs.listing_price_history, jobs.turnover_response):
+        assert same_bag(spark_rows(job(spark, scratch)), spark_rows(job(spark, folder)))
+
+
+def test_price_history_by_hand(spark):
+    # Scrapes of one night and of another, made up for this test; the first row comes twice.
+    rows = [(1, "2023-05-01", "$90.00", "2023-01-01 00:00:00"), (1, "2023-05-01", "$90.00", "2023-01-01 00:00:00"),
+            (1, "2023-05-01", "$70.00", "2023-03-01 00:00:00"), (1, "2023-05-01", None, "2023-02-01 00:00:00"),
+            (1, "2023-05-01", "$75.00", "2023-04-01 00:00:00"), (2, "2023-05-01", None, "2023-01-01 00:00:00")]
+    calendar = spark.createDataFrame(rows, "listing_id long, date string, price string, scraped_at string")
+    got = {r["listing_id"]: (r["prices"], r["changes"], r["total_change"])
+           for r in listing_price_history(calendar).collect()}
+    assert got == {1: ([9000, None, 7000, 7500], 2, 2500), 2: ([None], 0, 0)}

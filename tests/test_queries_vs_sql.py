@@ -25,6 +25,7 @@ CASES = {
     "booked_days": (jobs.booked_days, calendar.BOOKED_DAYS_SQL),
     "booking_score": (jobs.booking_score, calendar.BOOKING_SCORE_SQL),
     "calendar_price_stats": (jobs.calendar_price_stats, calendar.CALENDAR_PRICE_STATS_SQL),
+    "listing_price_history": (jobs.listing_price_history, calendar.LISTING_PRICE_HISTORY_SQL),
     "monthly_occupancy": (jobs.monthly_occupancy, calendar.MONTHLY_OCCUPANCY_SQL),
     "orphan_rows": (jobs.orphan_rows, cleaning.ORPHAN_ROWS_SQL),
     "listing_quarantine": (jobs.listing_quarantine, cleaning.LISTING_QUARANTINE_SQL),
