@@ -6,7 +6,8 @@ one anchor are read as one suffix. Suffixes whose anchor stands only once in the
 can't repeat and are left out. The others are range-partitioned by their leading bytes
 with sampled splitters, sorted in their buckets by multikey quicksort and compared with
 their neighbours, across bucket boundaries too. Where differing suffixes share an
-anchor, their single windows are compared the same way.
+anchor, their single windows are compared the same way, but for windows whose hash
+stands only once.
 """
 
 from __future__ import annotations
@@ -27,10 +28,10 @@ BLOCK, PLACE_BITS = 1 << 21, 24
 FILTER_BITS = 1 << 27
 
 
-def _piece_hashes(data: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the PIECE bytes from each position; zeros follow the data."""
-    out, width, factor = np.concatenate((data, np.zeros(PIECE, np.uint8))).astype(np.uint64) + np.uint64(1), 1, 0x9E3779B97F4A7C15
-    while width < PIECE:
+def _piece_hashes(data: np.ndarray, size: int = PIECE) -> np.ndarray:
+    """A 64-bit hash of the ``size`` bytes (a power of two) from each position; zeros follow the data."""
+    out, width, factor = np.concatenate((data, np.zeros(size, np.uint8))).astype(np.uint64) + np.uint64(1), 1, 0x9E3779B97F4A7C15
+    while width < size:
         out = out[:-width] * np.uint64(factor) + out[width:]
         width, factor = 2 * width, factor * factor % (1 << 64)
     out = (out ^ (out >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -78,6 +79,20 @@ def _may_hold(bitmap: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return known
 
 
+def _single_windows(b: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, bytes, np.ndarray, np.ndarray]:
+    """Each window of a batch of suffixes: its row, its place in the row, and in the joined bytes; its hash."""
+    suffixes, numbers = b.column("suffix").to_pylist(), b.column("number").to_numpy()
+    whole, ends = b"".join(suffixes), np.cumsum(np.fromiter(map(len, suffixes), np.int64, len(suffixes)))
+    rows = np.repeat(np.arange(len(numbers)), numbers)
+    inside = np.arange(len(rows)) - np.repeat(np.cumsum(numbers) - numbers, numbers)
+    places = (ends - numbers - length + 1)[rows] + inside
+    size = 1 << (length.bit_length() - 1)
+    pieces = _piece_hashes(np.frombuffer(whole, np.uint8), size)
+    # Two pieces that overlap cover the window.
+    hashes = pieces[places] * np.uint64(0x9E3779B97F4A7C15) + pieces[places + length - size]
+    return rows, inside, whole, places, hashes.view(np.int64)
+
+
 def multikey_order(columns: list[np.ndarray]) -> np.ndarray:
     """The order of rows by their columns: each column only sorts rows that are equal so far."""
     order = np.arange(len(columns[0]))
@@ -189,23 +204,34 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     first = ranked.where(~F.col("later"))
     shared = spark.sparkContext.broadcast(_anchor_filter(first.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")))
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The suffixes whose anchor differing suffixes share, a bounded number at a time."""
         for whole in batches:
-            for at in range(0, whole.num_rows, 1024):
-                b = whole.slice(at, 1024)
+            for at in range(0, whole.num_rows, 4096):
+                b = whole.slice(at, 4096)
                 b = b.filter(pa.array(_may_hold(shared.value, b.column("anchor").to_numpy())))
                 if b.num_rows:
-                    numbers = b.column("number").to_numpy()
-                    inside = np.arange(numbers.sum()) - np.repeat(np.cumsum(numbers) - numbers, numbers)
-                    yield pa.RecordBatch.from_pydict({
-                        "doc": np.repeat(b.column("doc").to_numpy(), numbers),
-                        "start": np.repeat(b.column("start").to_numpy(), numbers) + inside,
-                        "number": np.ones(len(inside), np.int64), "anchor": np.repeat(b.column("anchor").to_numpy(), numbers),
-                        "suffix": pa.array([s[i:i + length] for s, n in zip(b.column("suffix").to_pylist(), numbers.tolist())
-                                            for i in range(n)], pa.binary())})
-
-    single = sorted_suffixes(first.select("doc", "start", "number", "anchor", "suffix").mapInArrow(windows, schema),
-                             only_later=True)
+                    yield b
+
+    def window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in sharing(batches):
+            yield pa.RecordBatch.from_pydict({"anchor": _single_windows(b, length)[-1]})
+
+    first = first.select("doc", "start", "number", "anchor", "suffix")
+    twice = first.mapInArrow(window_hashes, "anchor bigint").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    repeating = spark.sparkContext.broadcast(_anchor_filter(twice))
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in sharing(batches):
+            rows, inside, whole, places, hashes = _single_windows(b, length)
+            some = _may_hold(repeating.value, hashes)
+            rows = rows[some]
+            yield pa.RecordBatch.from_pydict({
+                "doc": b.column("doc").to_numpy()[rows], "start": b.column("start").to_numpy()[rows] + inside[some],
+                "number": np.ones(len(rows), np.int64), "anchor": b.column("anchor").to_numpy()[rows],
+                "suffix": pa.array([whole[p:p + length] for p in places[some].tolist()], pa.binary())})
+
+    single = sorted_suffixes(first.mapInArrow(windows, schema), only_later=True)
 
     @F.arrow_udf("array<struct<start: bigint, end: bigint>>")
     def merged(lists: pa.Array) -> pa.Array:
