@@ -20,8 +20,9 @@ from lodgelens.functions.address import canonical_street
 from lodgelens.operators.relational import spread
 from lodgelens.operators.sentiment import apply_text_scorer, python_lexicon_scorer, sentiment_label
 from lodgelens.plans import calendar as cal
-from lodgelens.plans import cleaning, features, modeling, rankings, refresh
+from lodgelens.plans import cleaning, features, market, modeling, rankings, refresh
 from lodgelens.plans import responsiveness as resp
+from lodgelens.plans import review_text
 from lodgelens.plans import reviews as rev
 from lodgelens.session import shared_dir
 from lodgelens.sources.jdbc import read_jdbc
@@ -364,6 +365,46 @@ def rating_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return resp.rating_regression(cleaned_listings(spark, data_dir), _pairs(spark, data_dir, "positive"))
 
 
+# ---------------------------------------------------------------- market
+def availability_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken series of taken and of free nights per listing in the latest calendar."""
+    return market.availability_runs(cal.calendar_latest(raw_calendar(spark, data_dir)))
+
+
+def host_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nights taken per host and month, and their worth at the last price asked."""
+    return market.host_monthly_revenue(cleaned_listings(spark, data_dir), raw_calendar(spark, data_dir))
+
+
+def comparable_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's price against the median of comparable listings in its neighbourhood."""
+    return market.comparable_price_gap(cleaned_listings(spark, data_dir))
+
+
+def satisfaction_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of price, size, host status, response and bookings with guests' satisfaction."""
+    return market.satisfaction_factors(cleaned_listings(spark, data_dir), _rates(spark, data_dir, "positive"),
+                                       _booked(spark, data_dir))
+
+
+# ---------------------------------------------------------------- review texts
+def review_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews and share of the review text per listing and language."""
+    return review_text.review_language_mix(raw_reviews(spark, data_dir), read_table(spark, data_dir, "language_words"))
+
+
+def rating_by_review_word(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating of the listings whose reviews hold a word, against the others."""
+    return review_text.rating_by_review_word(cleaned_listings(spark, data_dir), raw_reviews(spark, data_dir))
+
+
+def host_response_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean review rate beside mean response score per host and month."""
+    return review_text.host_response_trend(
+        cleaned_listings(spark, data_dir), read_table(spark, data_dir, "listing_scrapes"),
+        raw_reviews(spark, data_dir), lexicon(spark, data_dir))
+
+
 # ---------------------------------------------------------------- models
 def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model of guest rating scored on every listing; flags under-performing listings and hosts."""

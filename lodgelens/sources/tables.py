@@ -60,11 +60,25 @@ LEXICON_SCHEMA = StructType([
     StructField("weight", IntegerType()),
 ])
 
+SCRAPES_SCHEMA = StructType([
+    StructField("listing_id", LongType()),
+    StructField("scraped_at", TimestampType()),
+    StructField("host_response_time", StringType()),
+    StructField("host_response_rate", StringType()),
+])
+
+LANGUAGE_WORDS_SCHEMA = StructType([
+    StructField("word", StringType()),
+    StructField("language", StringType()),
+])
+
 SCHEMAS = {
     "listings": LISTINGS_SCHEMA,
     "calendar_days": CALENDAR_SCHEMA,
     "guest_reviews": REVIEWS_SCHEMA,
     "sentiment_words": LEXICON_SCHEMA,
+    "listing_scrapes": SCRAPES_SCHEMA,
+    "language_words": LANGUAGE_WORDS_SCHEMA,
 }
 
 

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-TABLES = ("listings", "calendar_days", "guest_reviews", "sentiment_words")
+TABLES = ("listings", "calendar_days", "guest_reviews", "sentiment_words", "listing_scrapes", "language_words")
 
 
 def data_root() -> Path:

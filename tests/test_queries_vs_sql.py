@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from lodgelens import jobs
-from lodgelens.plans import calendar, cleaning, features, rankings, responsiveness, reviews
+from lodgelens.plans import calendar, cleaning, features, market, rankings, responsiveness, review_text, reviews
 from tests.conftest import data_root, duck, same_bag, spark_rows, sql_result
 
 CASES = {
@@ -64,6 +64,13 @@ CASES = {
     "superhost_comparison": (jobs.superhost_comparison, responsiveness.SUPERHOST_COMPARISON_SQL),
     "response_time_satisfaction": (jobs.response_time_satisfaction,
                                    responsiveness.RESPONSE_TIME_SATISFACTION_SQL),
+    "availability_runs": (jobs.availability_runs, market.AVAILABILITY_RUNS_SQL),
+    "host_monthly_revenue": (jobs.host_monthly_revenue, market.HOST_MONTHLY_REVENUE_SQL),
+    "comparable_price_gap": (jobs.comparable_price_gap, market.COMPARABLE_PRICE_GAP_SQL),
+    "satisfaction_factors": (jobs.satisfaction_factors, market.SATISFACTION_FACTORS_SQL),
+    "review_language_mix": (jobs.review_language_mix, review_text.REVIEW_LANGUAGE_MIX_SQL),
+    "rating_by_review_word": (jobs.rating_by_review_word, review_text.RATING_BY_REVIEW_WORD_SQL),
+    "host_response_trend": (jobs.host_response_trend, review_text.HOST_RESPONSE_TREND_SQL),
     "stage_listings": (jobs.stage_listings, cleaning.STAGE_LISTINGS_SQL),
     "stage_calendar": (jobs.stage_calendar, cleaning.STAGE_CALENDAR_SQL),
     "stage_reviews": (jobs.stage_reviews, cleaning.STAGE_REVIEWS_SQL),
