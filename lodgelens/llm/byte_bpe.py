@@ -24,7 +24,9 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N
                  r"""|\s+(?!\S)|\s+""")
 
 #: Pre-tokens whose ids a task remembers before it starts afresh; bounds its memory.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
+#: New pre-tokens encoded at a time, as sentencepiece slows down on long input.
+TOGETHER = 256
 
 
 def vocabulary(path: str | None = None) -> list[bytes]:
@@ -99,11 +101,17 @@ def text_encoder(pieces: list[bytes]) -> Callable[[str], bytes]:
 
     def encode(text: str) -> bytes:
         tokens = split(text)
+        ids = list(map(known.get, tokens))
+        missing = [i for i, found in enumerate(ids) if found is None]
+        new = list({tokens[i] for i in missing})
         if len(known) > REMEMBERED:
             known.clear()
-        if new := set(tokens).difference(known):
-            learn(list(new))
-        return b"".join(map(known.__getitem__, tokens))
+        for first in range(0, len(new), TOGETHER):
+            learn(new[first:first + TOGETHER])
+        for i in missing:
+            # Ids found above outlast a fresh start, missing ones have just been learned.
+            ids[i] = known[tokens[i]]
+        return b"".join(ids)
 
     return encode
 
