@@ -42,7 +42,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that over a tenth of its source's documents repeat."""
+    """Every document without the lines that over a hundredth of its source's documents repeat."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "source", "text")
     boilerplate = stored(lines.boilerplate_lines(docs), "boilerplate")
     return lines.drop_lines(docs, boilerplate).select("doc_id", "source", "n_dropped_lines", "text")

@@ -6,20 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def boilerplate_lines(pages: DataFrame, text: str = "text", host: str = "source", ratio: float = 0.1,
+def boilerplate_lines(pages: DataFrame, text: str = "text", host: str = "source", ratio: float = 0.01,
                       least_pages: int = 5) -> DataFrame:
     """One row per host that has boilerplate: ``host`` and ``lines``, the lines' 64-bit hashes.
 
     A line's share is the number of the host's pages that contain it over all its pages.
     It is boilerplate if the share exceeds ``ratio`` and it is on ``least_pages`` pages or
-    more, so small hosts keep their text. Blank lines never are. A host has at most as
+    more, so small hosts keep their text. Equal pages count once, so a page is not
+    boilerplate because it was copied. Blank lines never are. A host has at most as
     many such lines as its average page has lines, divided by ``ratio``. A NULL host is a
     host like any other.
     """
-    totals = pages.groupBy(F.col(host).alias("_host")).agg(F.count("*").alias("_pages"))
-    found = (pages.select(F.col(host).alias("host"), F.explode(F.array_distinct(F.split(text, "\n"))).alias("line"))
+    page = F.xxhash64(text).alias("page")
+    totals = (pages.select(F.col(host).alias("_host"), page).distinct()
+                   .groupBy("_host").agg(F.count("*").alias("_pages")))
+    found = (pages.select(F.col(host).alias("host"), page, F.explode(F.split(text, "\n")).alias("line"))
                   .where(F.col("line").rlike(r"[^ \t-\r]"))
-                  .groupBy("host", F.xxhash64("line").alias("line")).agg(F.count("*").alias("pages"))
+                  .select("host", "page", F.xxhash64("line").alias("line")).distinct()
+                  .groupBy("host", "line").agg(F.count("*").alias("pages"))
                   .where(F.col("pages") >= least_pages))
     return (found.join(totals, F.col("host").eqNullSafe(F.col("_host")))
                  .where(F.col("pages") > ratio * F.col("_pages"))

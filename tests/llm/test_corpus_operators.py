@@ -106,6 +106,15 @@ def test_boilerplate_goes_and_other_lines_stay(spark, none):
     assert lines.drop_lines(none, lines.boilerplate_lines(none)).count() == 0
 
 
+def test_lines_on_a_few_percent_of_a_large_host_are_boilerplate(spark):
+    """Made-up pages: a line on 3 % of them goes, one on four pages and a page with many copies stay."""
+    pages = frame(spark, [f"story {i}" + "\nfooter" * (i % 33 == 0) + "\nrare" * (i < 4) for i in range(400)]
+                  + ["copied page\nits end"] * 40).withColumn("source", F.lit("large"))
+    cleaned = by_id(lines.drop_lines(pages, lines.boilerplate_lines(pages)))
+    assert cleaned[0]["text"] == "story 0\nrare" and cleaned[33]["text"] == "story 33"
+    assert cleaned[400]["text"] == "copied page\nits end"
+
+
 def test_url_rules_and_classifier(spark):
     cases = [("HTTP://Www.Site.ORG/a?b", "org/", "allow"), ("http://x.example.org/es/1", "example.org/es/", "block"),
              ("http://best-casino-bets.example.com/en/2", None, "block"), ("http://riverton.example.com/en/2", None, "allow"),
