@@ -68,8 +68,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     n_words counts runs of non-white-space; word_chars their characters; n_symbols the
     characters ``#*$%&|<>``; n_letters and n_capitals letters; n_lines the lines that hold
     a word and n_dup_lines those equal to an earlier one; n_repeat_words the words in
-    3-word windows that the text holds twice or more. A NULL text counts as empty. A
-    column of this name is replaced.
+    3-word windows that the text holds twice or more; hash is that of the text. A NULL
+    text counts as empty. A column of this name is replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
 
@@ -94,7 +94,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         *(F.col(f"measures.{c}").alias(c) for c in
           ("n_words", "word_chars", "n_symbols", "n_letters", "n_capitals", "n_repeat_words")),
         F.col("measures.lines.n").alias("n_lines"),
-        (F.col("measures.lines.n") - F.col("measures.lines.distinct")).alias("n_dup_lines")))
+        (F.col("measures.lines.n") - F.col("measures.lines.distinct")).alias("n_dup_lines"),
+        F.xxhash64(whole).alias("hash")))
 
 
 def _ratios() -> dict[str, Column]:
@@ -120,27 +121,48 @@ def usual_limits(measured: DataFrame, lang: str = "lang", source: str = "source"
 
     A limit is the median plus ``distance`` times the distance from the median to the
     upper quartile, rounded to hundredths so that the sketches' small errors don't
-    matter. Texts that fail the base rules don't count. Groups of fewer than
-    ``least_texts`` texts take the limits of their language, whose sketch is merged from
-    those of its sources. NULL languages and sources are groups like any other.
+    matter. That quartile distance counts up to twice the usual one, so that a source with
+    much junk doesn't take the junk for usual: the usual one is the median over the
+    sources of the language, or over all groups if the language has one source only.
+    Texts that fail the base rules don't count, and copies in a group count once. Groups
+    of fewer than ``least_texts`` texts take the limits of their language, whose sketch is
+    merged from those of its sources. NULL languages and sources are groups like any other.
     """
-    seen = measured.where(~base_failed()).select(F.col(lang).alias("lang"), F.col(source).alias("source"),
-                                                 *(r.alias(n) for n, r in _ratios().items()))
+    seen = measured.where(~base_failed()).select(F.col(lang).alias("lang"), F.col(source).alias("source"), "measures.hash",
+                                                 *(r.alias(n) for n, r in _ratios().items())).distinct()
     sketches = seen.groupBy("lang", "source").agg(
         F.count("*").alias("texts"), *(F.kll_sketch_agg_double(n, accuracy).alias(n) for n in RATIOS))
 
-    def limits() -> Column:
-        return F.struct(*(
-            F.round(F.kll_sketch_get_quantile_double(n, F.lit(0.5)) + distance * F.greatest(
-                F.kll_sketch_get_quantile_double(n, F.lit(0.75)) - F.kll_sketch_get_quantile_double(n, F.lit(0.5)),
-                F.lit(least)), 2).alias(n) for n, least in RATIOS.items()))
-
-    by_language = (sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(n, accuracy).alias(n) for n in RATIOS))
-                           .select(F.col("lang").alias("whole"), limits().alias("of_language")))
-    return (sketches.select("lang", "source", "texts", limits().alias("of_source"))
-                    .join(by_language, F.col("lang").eqNullSafe(F.col("whole")))
-                    .select("lang", "source", F.when(F.col("texts") < least_texts, F.col("of_language"))
-                            .otherwise(F.col("of_source")).alias("limits")))
+    def quartiles() -> Column:
+        """Of each ratio: the median, and the distance from there to the upper quartile."""
+        middle = {n: F.kll_sketch_get_quantile_double(n, F.lit(0.5)) for n in RATIOS}
+        return F.struct(*(F.struct(m.alias("median"), (F.kll_sketch_get_quantile_double(n, F.lit(0.75)) - m).alias("spread"))
+                          .alias(n) for n, m in middle.items()))
+
+    def usual(groups: Column) -> Column:
+        """The median spread of each ratio over the groups of enough texts, or over all if none has."""
+        def middle(name: str) -> Column:
+            spread = F.col(f"of_source.{name}.spread")
+            return F.coalesce(F.percentile_approx(F.when(groups, spread), 0.5), F.percentile_approx(spread, 0.5))
+        return F.struct(*(middle(n).alias(n) for n in RATIOS))
+
+    def limits(group: str) -> Column:
+        def limit(name: str, least: float) -> Column:
+            own, bound = F.col(f"{group}.{name}"), 2 * F.coalesce(F.col(f"in_language.{name}"), F.col(f"in_all.{name}"))
+            return F.round(own["median"] + distance * F.greatest(F.least(own["spread"], bound), F.lit(least)), 2)
+        return F.struct(*(limit(n, least).alias(n) for n, least in RATIOS.items()))
+
+    enough = F.col("texts") >= least_texts
+    by_source = sketches.withColumn("of_source", quartiles())
+    by_language = (by_source.groupBy("lang").agg(
+        F.count("*").alias("sources"), usual(enough).alias("in_language"),
+        *(F.kll_merge_agg_double(n, accuracy).alias(n) for n in RATIOS))
+        .select(F.col("lang").alias("whole"), quartiles().alias("of_language"),
+                F.when(F.col("sources") > 1, F.col("in_language")).alias("in_language")))
+    return (by_source.join(by_language, F.col("lang").eqNullSafe(F.col("whole")))
+                     .crossJoin(F.broadcast(by_source.agg(usual(enough).alias("in_all"))))
+                     .select("lang", "source", F.when(enough, limits("of_source")).otherwise(limits("of_language"))
+                             .alias("limits")))
 
 
 def judge(measured: DataFrame, limits: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:

@@ -98,6 +98,23 @@ def test_quality_counts_and_verdicts(docs, none):
     assert quality.keep_good_texts(none).count() == 0
 
 
+@pytest.mark.parametrize("copied, sources", [(True, 3), (False, 3), (True, 1)])
+def test_much_junk_in_one_source_does_not_become_usual(spark, copied, sources):
+    """Made-up prose; a third of one source is symbol-heavy junk, copied or each its own."""
+    rng = random.Random(8)
+
+    def text(junk: bool, seed: int) -> str:
+        own = random.Random(0 if copied and junk else seed)
+        words = ["".join(own.choices("abcdefghijklmnop", k=own.randint(3, 8))) for _ in range(70)]
+        return " ".join(w + "#$|"[:own.randint(2, 3)] if junk else w for w in words)
+
+    rows = [(i, text(i % (3 * sources) == 0, rng.random()), "en", f"s{i % sources}", i % (3 * sources) == 0)
+            for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, junk boolean")
+    kept = quality.keep_good_texts(docs).groupBy("junk").count().collect()
+    assert {r["junk"]: r["count"] for r in kept} == {False: 900 - 300 // sources}
+
+
 def test_boilerplate_goes_and_other_lines_stay(spark, none):
     pages = frame(spark, [f"menu\nstory {i}\n\nend {i}" for i in range(20)] + [None, "", "menu"])
     cleaned = by_id(lines.drop_lines(pages, lines.boilerplate_lines(pages)))
