@@ -1,9 +1,11 @@
 """Scores of texts under a byte-level language model: prediction by partial matching.
 
-A trie holds byte contexts, the latest byte first, with the bytes seen after each. A
-byte that a context has seen is coded there; else the context escapes to its shorter
-one, in which the bytes already ruled out are excluded. The trie is trained on part of
-the corpus and then fixed, so texts are scored independently of each other.
+A table holds byte contexts with the bytes seen after each. A byte that a context has
+seen is coded there; else the context escapes to its shorter one, in which the bytes
+already ruled out are excluded. The table is learned from part of the corpus and then
+fixed, so texts are scored independently of each other. It grows with the corpus; only
+the most frequent byte sequences, one for each hash slot, are sent to all tasks, and the
+others are looked up by a join.
 """
 
 from __future__ import annotations
@@ -13,13 +15,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.llm.storage import stored
 
 #: Bytes of context.
 ORDER = 5
+#: Sequences sent to all tasks, at most; a prime, as a sequence's slot is its remainder.
+SLOTS = 4_194_301
+#: Up to this depth contexts are few at any corpus size, and each is asked for very often.
+SHALLOW = 2
 #: Bytes of text worked on at a time.
 BLOCK = 1 << 22
 END, SPACE = 0x0A, 0x20
@@ -95,96 +101,116 @@ def count_contexts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 @dataclass
-class Trie:
-    """Nodes are contexts; node 0 is the empty one.
+class Model:
+    """``contexts`` has one row (depth, context, total, seen, escape) per context kept.
 
-    ``column`` maps bytes to columns, ``child`` gives the node whose context is one byte
-    longer (or the node itself), ``log10`` the log probability of each next byte.
+    seen maps each byte seen after the context to its count, and escape is the log10 of
+    what the chance of any other byte in the shorter context is multiplied by. ``grams``
+    and ``log10`` hold the most frequent sequence of each slot, or -1, and its score.
     """
 
-    column: np.ndarray
-    child: np.ndarray
+    contexts: DataFrame
+    grams: np.ndarray
     log10: np.ndarray
 
-    def score(self, data: np.ndarray) -> np.ndarray:
-        """The log10 probability of each normalised byte after those before it."""
-        symbols = self.column[data]
-        node = np.zeros(len(data), np.int32)
-        open_ = np.ones(len(data), bool)
-        for earlier in before(data, ORDER):
-            deeper = self.child[node, self.column[earlier]]
-            open_ &= deeper != 0
-            node = np.where(open_, deeper, node)
-        return self.log10[node, symbols]
-
-
-def build_trie(contexts: pa.Table) -> Trie:
-    """Build the trie from rows (depth, context, next, n), next and n being lists."""
-    rows = sorted(zip(*(contexts[c].to_pylist() for c in ("depth", "context", "next", "n"))), key=lambda r: r[:2])
-    seen = sorted({b for _, _, following, _ in rows for b in following} | {END, SPACE})
-    column = np.full(256, len(seen), np.uint8 if len(seen) < 256 else np.int16)
-    column[seen] = np.arange(len(seen))
-    width = len(seen) + 1
-    # Bytes never seen in training share the last column and what it is given.
-    unseen = max(1, 256 - len(seen))
-    uniform = np.full(width, 1 / 256)
-    uniform[-1] = unseen / 256
-    child = np.zeros((max(1, len(rows)), width), np.int32)
-    chance = np.zeros((max(1, len(rows)), width))
-    chance[0] = uniform
-    nodes = {}
-    for i, (depth, context, following, n) in enumerate(rows):
-        shorter = uniform
-        if depth:
-            parent = nodes[depth - 1, context & ((1 << 8 * (depth - 1)) - 1)]
-            child[parent, column[context >> 8 * (depth - 1)]] = i
-            shorter = chance[parent]
-        nodes[depth, context] = i
-        at, total = column[following], sum(n)
-        escape = len(n) / (2 * total)
-        left = shorter.copy()
-        left[at] = 0
-        rest = left.sum()
-        row = left * (escape / rest) if rest > 0 else left
-        row[at] = (2 * np.array(n) - 1) / (2 * total) if rest > 0 else np.array(n) / total
-        chance[i] = row
-    chance[:, -1] /= unseen
-    return Trie(column, child, np.log10(np.maximum(chance, 1e-300)).astype(np.float32))
-
-
-def train(docs: DataFrame, text: str = "text", least_share: float = 5e-6) -> Trie:
-    """Learn the trie from all texts of ``docs``.
-
-    A context is kept if it makes up ``least_share`` of all positions, so each depth has
-    at most ``1 / least_share`` contexts at any corpus size. Without texts every byte is
-    equally likely.
+
+def _low_bytes(value: Column, n: Column) -> Column:
+    return value.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), (8 * n).cast("int")) - 1)
+
+
+def _chance(n: Column, total: Column) -> Column:
+    return F.log10((2 * n - 1) / (2 * total))
+
+
+def _with_escapes(contexts: DataFrame) -> DataFrame:
+    """Add ``escape``: the chance of a new byte over what the shorter context leaves for such bytes."""
+    def parents(of: DataFrame) -> DataFrame:
+        return of.select((F.col("depth") + 1).alias("depth"), F.col("context").alias("shorter"),
+                         F.col("total").alias("_total"), F.col("seen").alias("_seen"))
+
+    taken = F.aggregate(F.map_keys("seen"), F.lit(0).cast("long"), lambda sum_, b: sum_ + 2 * F.col("_seen")[b] - 1)
+    left = F.when(F.col("depth") == 0, 1 - F.size("seen") / 256).otherwise((2 * F.col("_total") - taken) / (2 * F.col("_total")))
+    escape = F.log10(F.size("seen") / (2 * F.col("total")) / left)
+    children = contexts.withColumn("shorter", _low_bytes(F.col("context"), F.greatest(F.col("depth") - 1, F.lit(0))))
+    few = children.where(F.col("depth") <= SHALLOW + 1).join(
+        F.broadcast(parents(contexts.where(F.col("depth") <= SHALLOW))), ["depth", "shorter"], "left")
+    many = children.where(F.col("depth") > SHALLOW + 1).join(
+        parents(contexts.where(F.col("depth") > SHALLOW)), ["depth", "shorter"])
+    return few.unionByName(many).select("depth", "context", "total", "seen", escape.alias("escape"))
+
+
+def train(docs: DataFrame, text: str = "text", least_count: int = 5) -> Model:
+    """Learn the model from all texts of ``docs``.
+
+    A context is kept if it was seen ``least_count`` times, whatever the size of the
+    corpus. Without texts every byte is equally likely.
     """
     grams = stored(count_contexts(docs, text), "contexts")
-    total = grams.agg(F.sum("n")).first()[0] or 0
     depths = F.explode(F.sequence(F.lit(0), F.lit(ORDER))).alias("depth")
-    context = F.shiftright("gram", 8).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), 8 * F.col("depth")) - 1)
-    kept = (grams.select(depths, "gram", "n")
-                 .groupBy("depth", context.alias("context"), F.col("gram").bitwiseAND(255).alias("next")).agg(F.sum("n").alias("n"))
-                 .groupBy("depth", "context").agg(F.sum("n").alias("total"), F.collect_list(F.struct("next", "n")).alias("seen"))
-                 .where(F.col("total") >= least_share * total))
-    return build_trie(kept.select("depth", "context", F.col("seen.next").alias("next"), F.col("seen.n").alias("n")).toArrow())
-
-
-def add_score(docs: DataFrame, trie: Trie, text: str = "text") -> DataFrame:
+    counted = (grams.select(depths, "gram", "n")
+                    .groupBy("depth", _low_bytes(F.col("gram"), F.col("depth") + 1).alias("gram")).agg(F.sum("n").alias("n"))
+                    .groupBy("depth", F.shiftright("gram", 8).alias("context"))
+                    .agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct(
+                        F.col("gram").bitwiseAND(255), "n"))).alias("seen"))
+                    .where((F.col("total") >= least_count) | (F.col("depth") == 0)))
+    contexts = stored(_with_escapes(stored(counted, "contexts")), "contexts")
+    longest = (contexts.where(F.col("depth") == ORDER).select("context", "total", F.explode("seen").alias("next", "n"))
+                       .select((F.col("context") * 256 + F.col("next")).alias("gram"), "n", "total"))
+    top = (longest.groupBy((F.col("gram") % SLOTS).alias("slot")).agg(F.max(F.struct("n", "gram", "total")).alias("top"))
+                  .select("slot", "top.gram", _chance(F.col("top.n"), F.col("top.total")).alias("log10")).toArrow())
+    known, log10 = np.full(SLOTS, -1, np.int64), np.zeros(SLOTS)
+    known[top["slot"].to_numpy()] = top["gram"].to_numpy()
+    log10[top["slot"].to_numpy()] = top["log10"].to_numpy()
+    return Model(contexts, known, log10)
+
+
+def score_grams(grams: DataFrame, model: Model) -> DataFrame:
+    """(gram, score): the log10 probability of the lowest byte of each distinct ``gram`` after the others.
+
+    That is the chance in the longest context that has seen the byte, and the escapes of
+    all longer ones.
+    """
+    depths = F.explode(F.sequence(F.lit(0), F.lit(ORDER))).alias("depth")
+    asked = grams.select("gram", depths).withColumn("context", _low_bytes(F.shiftright("gram", 8), F.col("depth")))
+    shallow, n = F.col("depth") <= SHALLOW, F.col("seen")[F.col("gram").bitwiseAND(255)]
+    found = (asked.where(shallow).join(F.broadcast(model.contexts.where(shallow)), ["depth", "context"], "left")
+                  .unionByName(asked.where(~shallow).join(model.contexts.where(~shallow), ["depth", "context"]))
+                  .select("gram", "depth", _chance(n, F.col("total")).alias("chance"),
+                          F.when(n.isNull(), F.col("escape")).alias("escape")))
+    return found.groupBy("gram").agg((
+        F.coalesce(F.max_by("chance", F.when(F.col("chance").isNotNull(), F.col("depth"))), F.lit(-np.log10(256)))
+        + F.coalesce(F.sum("escape"), F.lit(0.0))).alias("score"))
+
+
+def add_score(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Add ``score`` (double): the log10 probability of each text, its end included.
 
-    NULL and blank texts are scored as an end mark alone. A column of this name is
-    replaced.
+    NULL and blank texts are scored as an end mark alone. Ids are unique integers. A
+    column of this name is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(trie)
-
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        out = np.zeros(len(texts))
-        for first, last, data in _blocks(texts):
-            sums = np.concatenate(([0.0], np.cumsum(shared.value.score(data), dtype=np.float64)))
-            out[first:last] = np.diff(sums[np.concatenate(([0], np.flatnonzero(data == END) + 1))])
-        return pa.array(out)
-
-    return docs.withColumn("score", score(F.col(text)))
+    shared = docs.sparkSession.sparkContext.broadcast((model.grams, model.log10))
 
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, log10 = shared.value
+        for b in batches:
+            for first, last, data in _blocks(b.column(1)):
+                ids, grams = b.column(0).to_numpy()[first:last], _grams(data)
+                slot = grams % SLOTS
+                found = known[slot] == grams
+                of = np.cumsum(data == END) - (data == END)
+                yield pa.RecordBatch.from_pydict({
+                    "doc": ids, "gram": pa.nulls(len(ids), pa.int64()),
+                    "score": np.bincount(of[found], log10[slot[found]], len(ids))})
+                rest = grams[~found]
+                for at in range(0, len(rest), 1 << 16):
+                    part = rest[at:at + (1 << 16)]
+                    yield pa.RecordBatch.from_pydict({"doc": ids[of[~found][at:at + (1 << 16)]], "gram": part,
+                                                      "score": pa.nulls(len(part), pa.float64())})
+
+    looked = stored(docs.select(F.col(doc_id).cast("long"), text).mapInArrow(look_up, "doc long, gram long, score double"),
+                    "scores")
+    missed = looked.where("gram IS NOT NULL").select("doc", "gram")
+    rest = missed.join(score_grams(missed.select("gram").distinct(), model), "gram").select("doc", "score")
+    scores = (looked.where("gram IS NULL").select("doc", "score").unionByName(rest)
+                    .groupBy(F.col("doc").alias("_doc")).agg(F.sum("score").alias("_score")))
+    return (docs.join(scores, F.col(doc_id) == F.col("_doc")).withColumn("score", F.col("_score")).drop("_doc", "_score"))

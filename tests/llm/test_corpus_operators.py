@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import functools
 import random
 import re
 
@@ -191,7 +192,7 @@ def test_cuts_are_the_lowest_hashes_around(docs):
     assert min(np.diff(sorted(ends))[:-1]) > chunks.REACH
 
 
-def test_word_scores_and_language_model(docs, none):
+def test_word_scores_and_language_model(spark, docs, none):
     training = docs.where("doc_id % 5 > 0")
     low = str.maketrans({i: i + 32 for i in range(65, 91)})
     split = lambda t: re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(low)) + [""]
@@ -201,11 +202,50 @@ def test_word_scores_and_language_model(docs, none):
         words = split(r["text"])
         assert found[i]["n_tokens"] == len(words) and found[i]["n_known"] == sum(seen[w] > 0 for w in words)
         assert found[i]["base_score"] == pytest.approx(sum(np.log10((seen[w] + 0.1) / whole) for w in words))
-    trie = language_model.train(training)
-    assert np.allclose((10.0 ** trie.log10 * np.append(np.ones(trie.log10.shape[1] - 1), 256 - trie.log10.shape[1] + 1)).sum(1), 1)
-    scores = by_id(language_model.add_score(docs, trie))
-    assert all(r["score"] < 0 for r in scores.values()) and scores[65]["score"] == scores[66]["score"]
+    model = language_model.train(training)
+    scores = by_id(language_model.add_score(docs, model))
+    assert all(r["score"] < 0 for r in scores.values()) and scores[65]["score"] == pytest.approx(scores[66]["score"])
     assert language_model.add_score(none, language_model.train(none)).count() == 0
+    chance = context_chances([r["text"] for r in training.collect()], 5)
+    for i, r in by_id(docs).items():
+        assert scores[i]["score"] == pytest.approx(sum(np.log10(chance(c)[b]) for c, b in positions(r["text"])))
+    for context in (b"", b"e", b"\n\n\n\n\n", b"gniht", b"again"):
+        every = spark.createDataFrame([(int.from_bytes(context[::-1], "little") * 256 + b,) for b in range(256)], "gram long")
+        assert sum(10 ** r["score"] for r in language_model.score_grams(every, model).collect()) == pytest.approx(1)
+
+
+def positions(text: str | None) -> list[tuple[bytes, int]]:
+    """Each byte of the normalised text after the five before it, end marks before the first."""
+    data = b"\n" * 5 + language_model.normalised([text]).tobytes()
+    return [(data[i - 5:i], data[i]) for i in range(5, len(data))]
+
+
+def context_chances(known: list[str | None], least: int):
+    """The chances of all bytes after a context, from plain counts."""
+    seen = collections.defaultdict(collections.Counter)
+    for c, b in (p for t in known for p in positions(t)):
+        for depth in range(6):
+            seen[c[5 - depth:]][b] += 1
+
+    @functools.cache
+    def chance(context: bytes) -> np.ndarray:
+        shorter = chance(context[1:]) if context else np.full(256, 1 / 256)
+        here = seen.get(context, {})
+        total = sum(here.values())
+        if total < least:
+            return shorter
+        left = np.array([0 if b in here else shorter[b] for b in range(256)])
+        own = np.array([(2 * here[b] - 1) / (2 * total) if b in here else 0 for b in range(256)])
+        return own + left * len(here) / (2 * total) / left.sum()
+
+    return chance
+
+
+def test_rare_contexts_count_however_large_the_corpus(spark):
+    """Made-up texts: a word seen 20 times among 5 million other bytes is still known."""
+    rows = [(i, "aaaa bbbb " * 25_000 if i < 20 else "qzxjkv") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert by_id(language_model.add_score(docs, language_model.train(docs)))[30]["score"] > -8
 
 
 def test_languages_on_held_out_texts_and_mixtures(spark, none):
