@@ -19,6 +19,8 @@ from lodgelens.llm.tokens import token_hashes
 
 #: Token positions that count (1) and that may differ (0).
 MASKS = ("1110111", "11010111", "1101100101", "1010110011")
+#: An item too short for every mask is known by all its tokens, with the mask of its length.
+WHOLE = tuple("1" * n for n in range(1, min(map(len, MASKS))))
 #: Bits of the filter that says which hashes can be the benchmark's, whatever its size.
 FILTER_BITS = 1 << 24
 
@@ -33,26 +35,34 @@ def seeds(tokens: np.ndarray, mask: str, number: int) -> np.ndarray:
     return found
 
 
+def _masks_for(n_tokens: int) -> list[int]:
+    """The numbers of the masks, among MASKS and then WHOLE, that an item of this length is known by."""
+    if n_tokens > len(WHOLE):
+        return list(range(len(MASKS)))
+    return [len(MASKS) + n_tokens - 1] if n_tokens else []
+
+
 def _slots(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     bits = np.uint64(FILTER_BITS - 1)
     return hashes & bits, (hashes >> np.uint64(40)) & bits
 
 
 def _benchmark_seeds(items: DataFrame, item_id: str, text: str) -> DataFrame:
-    """(item, tokens, seed, at): each masked hash of each item with the item's tokens."""
+    """(item, mask, seed, at): each masked hash of each item, its mask's number and its place."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             of, hashes = token_hashes(b.column(1))
             bounds = np.searchsorted(of, np.arange(b.num_rows + 1))
             for i, item in enumerate(b.column(0)):
                 tokens = hashes[bounds[i]:bounds[i + 1]]
-                hits = [(s, at) for k, m in enumerate(MASKS) for at, s in enumerate(seeds(tokens, m, k).view(np.int64).tolist())]
+                hits = [(s, at, k) for k in _masks_for(len(tokens))
+                        for at, s in enumerate(seeds(tokens, (MASKS + WHOLE)[k], k).view(np.int64).tolist())]
                 if hits:
                     yield pa.RecordBatch.from_pydict({
-                        "item": pa.array([item.as_py()] * len(hits), pa.int64()),
-                        "seed": pa.array([h for h, _ in hits], pa.int64()), "at": pa.array([a for _, a in hits], pa.int32())})
+                        "item": pa.array([item.as_py()] * len(hits), pa.int64()), "mask": pa.array([k for _, _, k in hits], pa.int32()),
+                        "seed": pa.array([h for h, _, _ in hits], pa.int64()), "at": pa.array([a for _, a, _ in hits], pa.int32())})
 
-    return items.select(F.col(item_id).cast("long"), text).mapInArrow(found, "item bigint, seed bigint, at int")
+    return items.select(F.col(item_id).cast("long"), text).mapInArrow(found, "item bigint, mask int, seed bigint, at int")
 
 
 def _item_tokens(items: DataFrame, item_id: str, text: str) -> DataFrame:
@@ -86,6 +96,7 @@ def _filter(known: DataFrame) -> np.ndarray:
 def _passages(docs: DataFrame, doc_id: str, text: str, known: DataFrame, margin: int) -> DataFrame:
     """The passages of documents around possible hits: (doc, start, tokens, hits)."""
     packed = docs.sparkSession.sparkContext.broadcast(np.packbits(_filter(known)))
+    used = sorted(r["mask"] for r in known.select("mask").distinct().collect())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = np.unpackbits(packed.value).view(bool)
@@ -94,8 +105,9 @@ def _passages(docs: DataFrame, doc_id: str, text: str, known: DataFrame, margin:
                 b = whole.slice(first, 512)
                 of, tokens = token_hashes(b.column(1))
                 bounds = np.searchsorted(of, np.arange(b.num_rows + 1))
-                places, hashes = [], []
-                for k, mask in enumerate(MASKS):
+                places, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+                for k in used:
+                    mask = (MASKS + WHOLE)[k]
                     s = seeds(tokens, mask, k)
                     one, two = _slots(s)
                     at = np.flatnonzero(bitmap[one])
@@ -159,14 +171,15 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id"
     Returns (doc_id, item_id, start, n_tokens, n_equal), one row per document and item:
     the longest stretch, from token ``start`` of the document, in which windows of
     ``window`` tokens (the whole item, if it is shorter) agree in ``similarity`` of their
-    places. Texts shorter than a mask share nothing, nor do NULL texts. Ids are integers;
-    rows with a NULL id can't be named and are left out.
+    places. Items of fewer than 7 tokens are found where all their tokens stand in a row.
+    NULL texts share nothing. Ids are integers; rows with a NULL id can't be named and are
+    left out.
     """
     known = stored(_benchmark_seeds(items.where(F.col(item_id).isNotNull()), item_id, text), "benchmark")
     passages = stored(_passages(docs.where(F.col(doc_id).isNotNull()), doc_id, text, known, window).withColumn(
         "passage", F.monotonically_increasing_id()), "passages")
     hits = passages.select("passage", F.explode("hits").alias("hit")).select("passage", "hit.seed", "hit.at")
-    shifts = (hits.join(known.withColumnRenamed("at", "item_at"), "seed")
+    shifts = (hits.join(known.select("item", "seed", F.col("at").alias("item_at")), "seed")
                   .select("passage", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
     compared = (shifts.join(passages.drop("hits"), "passage").join(_item_tokens(items, item_id, text), "item")
                       .withColumn("overlap", _overlap(window, similarity)("tokens", "item_tokens", "shift"))
@@ -180,6 +193,12 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id"
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id",
                       text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that share no passage with the benchmark; rows with a NULL id stay."""
-    found = benchmark_overlaps(docs, items, doc_id, item_id, text).select(doc_id).distinct()
-    return docs.join(stored(found, "contaminated"), doc_id, "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that share no passage with the benchmark.
+
+    Documents and items are told apart by a hash of their text, so that those with a NULL
+    id are searched too.
+    """
+    key = F.xxhash64(text)
+    found = benchmark_overlaps(docs.select(key.alias(doc_id), text), items.select(key.alias(item_id), text).distinct(),
+                               doc_id, item_id, text).select(F.col(doc_id).alias("_key")).distinct()
+    return docs.join(stored(found, "contaminated"), key == F.col("_key"), "left_anti").select(*docs.columns)

@@ -159,6 +159,20 @@ def test_benchmark_passages_are_found_despite_substitutions(spark, none):
     assert decontamination.benchmark_overlaps(none, items).count() == 0
 
 
+def test_short_items_and_documents_without_id_are_searched(spark):
+    """Made-up items of one to seven tokens, and documents that hold them or only parts of them."""
+    items = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "zirconium"), (3, "a b c d e f"), (4, "g h i j k l m"),
+                                   (None, "an item without id")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "he asked: who wrote Hamlet"), (2, "who wrote it, Hamlet"), (3, "of zirconium."),
+                                  (4, "x a b c d e f x"), (5, "a b c d e x f"), (6, "g h i j k l m"), (None, "so who wrote hamlet"),
+                                  (None, "nothing"), (7, "here is an item without id")], "doc_id long, text string")
+    found = decontamination.benchmark_overlaps(docs, items).collect()
+    assert {(r["doc_id"], r["item_id"], r["start"], r["n_tokens"]) for r in found} == {
+        (1, 1, 2, 3), (3, 2, 1, 1), (4, 3, 1, 6), (6, 4, 0, 7)}
+    left = decontamination.drop_contaminated(docs, items).collect()
+    assert {(r["doc_id"], r["text"]) for r in left} == {(2, "who wrote it, Hamlet"), (5, "a b c d e x f"), (None, "nothing")}
+
+
 def kept_bytes(df):
     return {r["doc_id"]: bytes(r["kept"]) for r in df.collect()}
 
