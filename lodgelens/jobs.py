@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lodgelens import streaming as st
 from lodgelens.functions.address import canonical_street
 from lodgelens.operators.relational import spread
-from lodgelens.operators.sentiment import apply_text_scorer, python_lexicon_scorer, sentiment_label
+from lodgelens.operators.sentiment import apply_text_scorer, sentiment_label
 from lodgelens.plans import calendar as cal
 from lodgelens.plans import cleaning, features, market, modeling, rankings, refresh
 from lodgelens.plans import responsiveness as resp
@@ -418,19 +418,11 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_sentiment_external_scorer(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
     """Review rates from labels of a caller-supplied Python scorer, run in Arrow batches.
 
-    ``scorer`` maps a text to a polarity. Without one, TextBlob is used when it
-    is installed, else the word-list rule written in plain Python (fed from
-    the word list table), which gives the same labels as the native scorer.
+    ``scorer`` maps a text to a polarity. Without one the native word-list scorer labels
+    the reviews, whatever the size of the word list.
     """
     if scorer is None:
-        try:
-            from textblob import TextBlob
-            scorer = lambda t: float(TextBlob(t).sentiment.polarity)
-        except ImportError:
-            rows = lexicon(spark, data_dir).where(F.col("word").isNotNull()).limit(100001).collect()
-            if len(rows) > 100000:
-                raise ValueError("word list too large to ship to the Python scorer")
-            scorer = python_lexicon_scorer({r["word"]: (r["kind"], r["weight"]) for r in rows})
+        return review_rate(spark, data_dir)
     reviews = spread(raw_reviews(spark, data_dir).select("review_id", "listing_id", "comments"))
     labelled = apply_text_scorer(reviews, "comments", scorer, out="polarity") \
         .withColumn("label", sentiment_label("polarity"))

@@ -46,7 +46,23 @@ def test_rating_regression_matches_numpy(spark):
 
 
 def test_external_scorer_round_trip(spark):
+    from lodgelens.operators import python_lexicon_scorer
     from tests.conftest import same_bag, spark_rows
     folder = str(data_root() / "odd")
-    assert same_bag(spark_rows(jobs.review_sentiment_external_scorer(spark, folder)),
-                    spark_rows(jobs.review_rate(spark, folder)))
+    words = jobs.lexicon(spark, folder).where("word IS NOT NULL").collect()
+    scorer = python_lexicon_scorer({r["word"]: (r["kind"], r["weight"]) for r in words})
+    expected = spark_rows(jobs.review_rate(spark, folder))
+    assert same_bag(spark_rows(jobs.review_sentiment_external_scorer(spark, folder, scorer)), expected)
+    assert same_bag(spark_rows(jobs.review_sentiment_external_scorer(spark, folder)), expected)
+
+
+def test_reviews_are_labelled_without_a_scorer_from_a_large_word_list(spark, monkeypatch):
+    """100,001 made-up words, which no review holds, beside the given ones."""
+    from tests.conftest import same_bag, spark_rows
+    folder = str(data_root() / "sf0.001")
+    expected = spark_rows(jobs.review_rate(spark, folder))
+    words = jobs.lexicon(spark, folder)
+    many = spark.range(100_001).select(F.concat(F.lit("madeup"), "id").alias("word"))
+    large = words.unionByName(many.join(words.where("kind = 'polarity'").drop("word").limit(1)))
+    monkeypatch.setattr(jobs, "lexicon", lambda *_: large)
+    assert same_bag(spark_rows(jobs.review_sentiment_external_scorer(spark, folder)), expected)
