@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.llm import (byte_bpe, chunks, decontamination, language_model, languages, lines, quality, simhash, suffixes,
-                           urls, word_counts)
+                           urls, whitening, word_counts)
 from lodgelens.llm.storage import stored
 
 #: Whole sites and sections that are let through or left out whatever their URLs look like.
@@ -105,3 +105,8 @@ def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> Da
     """What is left of every document without 100-byte strings that also start earlier."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return _without_spans(docs, suffixes.repeated_spans(docs))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened coordinates of every embedding."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
