@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.llm import (byte_bpe, chunks, decontamination, language_model, languages, lines, quality, simhash, suffixes,
-                           urls, whitening, word_counts)
+from lodgelens.llm import (byte_bpe, chunks, decontamination, language_model, languages, lines, main_text, quality, simhash,
+                           suffixes, urls, whitening, word_counts)
 from lodgelens.llm.storage import stored
 
 #: Whole sites and sections that are let through or left out whatever their URLs look like.
@@ -110,3 +110,10 @@ def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> Da
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four leading whitened coordinates of every embedding."""
     return whitening.whiten(_table(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    model = main_text.train(main_text.labelled_pages())
+    pages = main_text.add_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"), model)
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
