@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from lodgelens import streaming as st
 from lodgelens.functions.address import canonical_street
-from lodgelens.operators.relational import spread
+from lodgelens.operators.relational import spread, union
 from lodgelens.operators.sentiment import apply_text_scorer, sentiment_label
+from lodgelens.operators.stats import column_profile
 from lodgelens.plans import calendar as cal
 from lodgelens.plans import cleaning, features, market, modeling, rankings, refresh
 from lodgelens.plans import responsiveness as resp
@@ -119,7 +120,7 @@ def reviews_dedup(spark: SparkSession, data_dir: str, store: TableStore | None =
     store = store or store_for(spark, data_dir, "staging")
     unique = store.read("reviews_delivered", store.write("reviews_delivered", rev.reviews_dedup(
         raw_reviews(spark, data_dir))))
-    store.upsert("reviews_unique", unique, ["review_id"])
+    store.upsert_months("reviews_by_month", unique, ["review_id"], "date")
     return unique
 
 
@@ -169,7 +170,7 @@ def calendar_latest(spark: SparkSession, data_dir: str, store: TableStore | None
     store = store or store_for(spark, data_dir, "staging")
     latest = store.read("calendar_delivered", store.write("calendar_delivered", cal.calendar_latest(
         raw_calendar(spark, data_dir))))
-    store.upsert("calendar_current", latest, ["listing_id", "date"], order_by="scraped_at")
+    store.upsert_months("calendar_by_month", latest, ["listing_id", "date"], "date", order_by="scraped_at")
     return latest
 
 
@@ -466,6 +467,14 @@ def stage_reviews(spark: SparkSession, data_dir: str, store: TableStore | None =
     return _stage_one(spark, data_dir, "reviews", raw_reviews(spark, data_dir), store)
 
 
+def ingest(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Stage the three inputs and profile every raw column, to show damage on the way here."""
+    raw = {name: read_table(spark, data_dir, name) for name in ("listings", "calendar_days", "guest_reviews")}
+    store = store or store_for(spark, data_dir, "staging")
+    refresh.stage(store, refresh.staged_inputs(*raw.values()), _jdbc_target(spark, "staging"))
+    return union([column_profile(df, name) for name, df in raw.items()])
+
+
 def full_refresh(spark: SparkSession, data_dir: str, staging: TableStore | None = None,
                  results: TableStore | None = None) -> DataFrame:
     """Stage the inputs, compute and publish the four results together; row count per table."""
@@ -532,7 +541,7 @@ def streaming_calendar_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest-snapshot calendar kept current from the calendar stream."""
     paths = _stream_paths(spark, data_dir, "calendar_latest")
     st.stream_calendar_latest(st.table_stream(spark, data_dir, "calendar_days"), paths)
-    return paths.store.read("calendar_current")
+    return paths.store.read_months("calendar_by_month")
 
 
 def streaming_daily_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

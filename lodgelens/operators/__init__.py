@@ -5,7 +5,7 @@ from lodgelens.operators.relational import (
     require_columns, select_columns,
 )
 from lodgelens.operators.stats import (
-    bounds_of, column_bounds, least_squares_2, pearson, pearson_column, scatter_density,
+    bounds_of, column_bounds, column_profile, least_squares_2, pearson, pearson_column, scatter_density,
 )
 from lodgelens.operators.scaling import (
     assemble_vector, min_max_column, min_max_scale, vector_element,
@@ -20,7 +20,7 @@ from lodgelens.operators.dedup import latest_per_key, one_row_per_key
 
 __all__ = [
     "count_non_null", "count_rows", "count_where", "drop_columns", "join_on", "join_using",
-    "require_columns", "select_columns", "bounds_of", "column_bounds", "least_squares_2",
+    "require_columns", "select_columns", "bounds_of", "column_bounds", "column_profile", "least_squares_2",
     "pearson", "pearson_column", "scatter_density", "assemble_vector", "min_max_column",
     "min_max_scale", "vector_element", "best_per_group", "rank_within", "rank_within_window",
     "sort_desc", "top_per_group", "top_rows", "apply_text_scorer", "python_lexicon_scorer",

@@ -59,6 +59,14 @@ def count_where(df: DataFrame, keys: list[str], cond: Column, out: str = "n") ->
     return df.groupBy(*keys).agg(F.count_if(cond).alias(out))
 
 
+def union(parts: list[DataFrame]) -> DataFrame:
+    """All rows of several tables, with columns matched by name."""
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread ``df`` over all cores when its scan yields fewer tasks than that.
 

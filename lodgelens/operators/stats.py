@@ -22,6 +22,36 @@ def column_bounds(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.agg(*aggs)
 
 
+def column_profile(df: DataFrame, source: str) -> DataFrame:
+    """Rows, NULLs, distinct values and text length of every column, in one pass.
+
+    ``(source, field, data_rows, nulls, distinct_values, characters)``, with zeros for a
+    table without rows; ``characters`` totals the code points of a text column and is NULL
+    for others. Counts are exact: each task first folds equal values of a column, and long
+    texts are told apart by their SHA-256, so no value crosses the network twice or whole.
+    """
+    def value(field) -> Column:
+        text = F.col(f"`{field.name}`").cast("string")
+        raw = F.encode(text, "UTF-8")
+        return F.when(F.octet_length(text) < 32, raw).otherwise(F.unhex(F.sha2(raw, 256)))
+
+    texts = {f.name for f in df.schema if f.dataType.typeName() == "string"}
+    cells = F.array(*[F.struct(F.lit(i).alias("i"), value(f).alias("value"), (
+        F.length(f"`{f.name}`") if f.name in texts else F.lit(None).cast("int")).alias("length"))
+        for i, f in enumerate(df.schema)])
+    values = df.select(F.inline(cells)).groupBy("i", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("length").alias("length"))
+    counts = values.groupBy("i").agg(
+        F.sum("n").alias("data_rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+        F.count("value").alias("distinct_values"), F.sum("length").alias("length"))
+    fields = df.sparkSession.createDataFrame(
+        [(i, f.name, f.name in texts) for i, f in enumerate(df.schema)], "i int, field string, is_text boolean")
+    totals = [F.coalesce(c, F.lit(0)).alias(c) for c in ("data_rows", "nulls", "distinct_values")]
+    return fields.join(counts, "i", "left").select(
+        F.lit(source).alias("source"), "field", *totals,
+        F.when(F.col("is_text"), F.coalesce("length", F.lit(0))).alias("characters"))
+
+
 def bounds_of(df: DataFrame, c: Column | str) -> Column:
     """``struct(lo, hi)`` of a column as a scalar subquery.
 

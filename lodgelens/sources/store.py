@@ -3,6 +3,7 @@
 Layout under ``root``::
 
     <table>/v=<stamp>/part-*.parquet   one folder per written version
+    <table>/v=<stamp>/month=<yyyy-mm>/part-*.parquet   the months one upsert changed
     _commits/day=<yyyymmdd>/c=<stamp>.tsv   "table<TAB>version" lines of one publish
 
 Writing a table never touches an existing folder: each write goes to a new
@@ -14,6 +15,8 @@ Hence
 * several tables publish together: a reader sees all of one run or none of it;
 * a run that stops partway leaves no commit, so readers keep the last good
   tables and a rerun simply publishes again;
+* a table kept by month is the set of months that its newest commit lists, each with
+  the version that wrote it last, so an upsert leaves the files of other months alone;
 * replacing a table is never an append, and old versions stay readable until
   the owner of the folder removes them.
 """
@@ -22,8 +25,11 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgelens.operators.dedup import latest_per_key
 
@@ -36,8 +42,10 @@ def new_stamp() -> str:
 class TableStore:
     """Versioned tables below ``root``; see the module docstring."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, month_files: int = 4):
+        """``month_files`` is the number of files into which a month is written."""
         self.spark = spark
+        self.month_files = month_files
         self.root = root.rstrip("/")
 
     # -- file system access through the Hadoop API, so any cluster store works
@@ -176,6 +184,63 @@ class TableStore:
         self.commit({table: version})
         return version
 
+    # -- tables kept by month
+    def month_versions(self, table: str) -> dict[str, str]:
+        """Month -> version that wrote it last, for a table kept by month; empty if there is none."""
+        for name in self._commits_newest_first():
+            found = {t.removeprefix(f"{table}/"): v for t, v in self._read_commit(name).items() if t.startswith(f"{table}/")}
+            if found:
+                return found
+        return {}
+
+    def read_months(self, table: str, months: list[str] | None = None) -> DataFrame:
+        """The published rows of a table kept by month, of all months or only of ``months``."""
+        versions = self.month_versions(table)
+        if not versions:
+            raise FileNotFoundError(f"no published months of table {table!r} in {self.root}")
+        paths = [f"{self.version_path(table, v)}/month={m}" for m, v in versions.items() if months is None or m in months]
+        if not paths:
+            month, version = next(iter(versions.items()))
+            return self.read_months(table, [month]).limit(0)
+        return self.spark.read.parquet(*paths)
+
+    def upsert_months(self, table: str, updates: DataFrame, keys: list[str], date: str,
+                      order_by: str | None = None) -> list[str]:
+        """Merge ``updates`` into a table kept by month and return the months written.
+
+        Rows win as in :meth:`upsert`. ``date`` names the column that gives a row's month;
+        a key must not change its month. Updates that change nothing, because the same or
+        a newer row is stored, are left out first. Only months with other updates are read
+        whole and written anew, in one job and one commit with the months that stay.
+        Rows without a date make up a month of their own.
+        """
+        month = F.coalesce(F.date_format(date, "yyyy-MM"), F.lit("none"))
+        versions = self.month_versions(table)
+        if versions:
+            given = [r[0] for r in updates.select(month).distinct().collect()]
+            compared = [*keys, order_by] if order_by else updates.columns
+            stored = self.read_months(table, given).select(*[F.col(c).alias(f"_{c}") for c in compared])
+            same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in compared if c != order_by]
+            if order_by:
+                same.append(F.col(f"_{order_by}") >= F.col(order_by))
+            updates = updates.join(stored, reduce(and_, same), "left_anti")
+            # Stored once: the months it touches are needed before the merge is planned.
+            updates = self.read(f"{table}_changes", self.write(f"{table}_changes", updates))
+        months = [r[0] for r in updates.select(month).distinct().collect()]
+        if not months:
+            return []
+        merged = updates if order_by is None else latest_per_key(updates, keys, order_by)
+        if versions and set(months) & set(versions):
+            current = self.read_months(table, months)
+            merged = (latest_per_key(current.unionByName(updates), keys, order_by) if order_by
+                      else current.join(updates.select(*keys), keys, "left_anti").unionByName(updates))
+        stamp = new_stamp()
+        rows = merged.withColumn("month", month)
+        # A few tasks per month, so that neither a month nor its files are split over all tasks.
+        (rows.repartition("month", F.pmod(F.xxhash64(*keys), F.lit(self.month_files)))
+             .write.partitionBy("month").option("compression", "snappy").parquet(f"{self.root}/{table}/v={stamp}"))
+        self.commit({f"{table}/{m}": v for m, v in {**versions, **dict.fromkeys(months, stamp)}.items()})
+        return sorted(months)
 
 
 def limit_files(df: DataFrame, max_files: int) -> DataFrame:

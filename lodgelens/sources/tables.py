@@ -1,7 +1,8 @@
 """Explicit schemas of the raw inputs and a reader for a data folder.
 
 A data folder holds one dataset per table, named ``<table>.parquet`` or, as
-tab-separated text with a header row, ``<table>.tsv``.
+tab-separated text with a header row, ``<table>.tsv``; ``<table>.lines.tsv`` is
+text written by :func:`~lodgelens.sources.files.export_tsv`.
 Reading with an explicit schema skips inference and pins the column types.
 """
 
@@ -12,7 +13,7 @@ from pyspark.sql.types import (
     DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
-from lodgelens.sources.files import read_tsv
+from lodgelens.sources.files import read_export, read_tsv
 
 LISTINGS_SCHEMA = StructType([
     StructField("id", LongType()),
@@ -85,15 +86,20 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its explicit schema when known.
 
-    Tab-separated text is read where there is no Parquet dataset. Its quoted fields
-    may hold newlines, so each file is read in one task: export large tables as
-    folders of several files.
+    Tab-separated text is read where there is no Parquet dataset. Quoted fields of
+    ``<table>.tsv`` may hold newlines, so each of its files is read in one task;
+    exports have a line per row and split into many tasks.
     """
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    schema = SCHEMAS.get(name)
-    text = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.tsv")
-    files = text.getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.exists(text) and not files.exists(spark._jvm.org.apache.hadoop.fs.Path(path)):
-        return read_tsv(spark, text.toString(), schema, multiline=True)
+    folder, schema = data_dir.rstrip("/"), SCHEMAS.get(name)
+
+    def exists(path: str) -> bool:
+        file = spark._jvm.org.apache.hadoop.fs.Path(path)
+        return file.getFileSystem(spark._jsc.hadoopConfiguration()).exists(file)
+
+    if not exists(f"{folder}/{name}.parquet"):
+        if schema is not None and exists(f"{folder}/{name}.lines.tsv"):
+            return read_export(spark, f"{folder}/{name}.lines.tsv", schema)
+        if exists(f"{folder}/{name}.tsv"):
+            return read_tsv(spark, f"{folder}/{name}.tsv", schema, multiline=True)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    return reader.parquet(f"{folder}/{name}.parquet")

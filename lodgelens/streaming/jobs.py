@@ -111,9 +111,9 @@ def stream_calendar_latest(calendar: DataFrame, paths: StreamPaths, available_no
     """
     def merge(batch: DataFrame, epoch: int) -> None:
         latest = cal.calendar_latest(batch)
-        paths.store.upsert("calendar_current", latest, ["listing_id", "date"], order_by="scraped_at")
+        paths.store.upsert_months("calendar_by_month", latest, ["listing_id", "date"], "date", order_by="scraped_at")
 
-    return _run(calendar, "append", merge, paths.checkpoint("calendar_current"), available_now)
+    return _run(calendar, "append", merge, paths.checkpoint("calendar_by_month"), available_now)
 
 
 # ---------------------------------------------------------------- daily reviews

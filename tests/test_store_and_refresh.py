@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from lodgelens import jobs
 from lodgelens.plans.refresh import RESULT_TABLES
 from lodgelens.sources.store import TableStore
@@ -76,3 +78,43 @@ def test_reviews_of_an_earlier_input_are_not_returned(spark, scratch, tmp_path):
     pq.write_table(reviews.slice(0, 0), tmp_path / "guest_reviews.parquet")
     spark.catalog.refreshByPath(str(tmp_path))
     assert jobs.reviews_dedup(spark, str(tmp_path), store).count() == 0
+
+
+def test_upserts_by_month_leave_other_months_alone(spark, scratch):
+    store = TableStore(spark, scratch, month_files=1)
+    schema = "k int, day date, ts int, v string"
+
+    def rows(*values):
+        return spark.createDataFrame([(k, day and datetime.date.fromisoformat(day), ts, v) for k, day, ts, v in values], schema)
+
+    def upsert(*values):
+        return store.upsert_months("t", rows(*values), ["k", "day"], "day", order_by="ts")
+
+    first = [(1, "2023-01-05", 5, "a"), (2, "2023-01-31", 5, "b"), (1, "2023-02-01", 5, "c"), (3, None, 5, "d")]
+    assert upsert(*first) == ["2023-01", "2023-02", "none"]
+    before = store.month_versions("t")
+    assert upsert(*first) == [] and store.month_versions("t") == before
+    assert upsert((1, "2023-02-01", 9, "new"), (1, "2023-01-05", 4, "older"), (9, "2023-03-01", 1, None)) == ["2023-02", "2023-03"]
+    after = store.month_versions("t")
+    assert {m for m in after if after[m] == before.get(m)} == {"2023-01", "none"}
+    expected = [*first[:2], (1, "2023-02-01", 9, "new"), first[3], (9, "2023-03-01", 1, None)]
+    assert store.read_months("t").columns == ["k", "day", "ts", "v"]
+    assert same_bag(spark_rows(store.read_months("t")), spark_rows(rows(*expected)))
+    assert store.read_months("t", ["2022-01"]).count() == 0
+
+
+def test_upserts_by_month_without_an_order_replace_changed_rows(spark, scratch):
+    store = TableStore(spark, scratch)
+    for values, written in [([(1, None), (2, "x")], ["2023-01"]), ([(1, None)], []), ([(1, "y")], ["2023-01"])]:
+        updates = spark.createDataFrame([(k, datetime.date(2023, 1, k), v) for k, v in values], "k int, day date, v string")
+        assert store.upsert_months("t", updates, ["k"], "day") == written
+    assert sorted((r["k"], r["v"]) for r in store.read_months("t").collect()) == [(1, "y"), (2, "x")]
+
+
+def test_a_calendar_delivered_twice_is_stored_once(spark, scratch):
+    store, folder = TableStore(spark, scratch), str(data_root() / "odd")
+    latest = jobs.calendar_latest(spark, folder, store)
+    versions = store.month_versions("calendar_by_month")
+    jobs.calendar_latest(spark, folder, store)
+    assert store.month_versions("calendar_by_month") == versions
+    assert same_bag(spark_rows(store.read_months("calendar_by_month")), spark_rows(latest))

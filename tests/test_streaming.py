@@ -64,7 +64,7 @@ def test_calendar_latest_stream_with_late_snapshots(spark, scratch, split_inputs
     st.stream_calendar_latest(st.table_stream(spark, out, "calendar_days"), paths)
     from lodgelens.plans import calendar as cal
     batch = cal.calendar_latest(jobs.raw_calendar(spark, src))
-    assert same_bag(spark_rows(paths.store.read("calendar_current")), spark_rows(batch))
+    assert same_bag(spark_rows(paths.store.read_months("calendar_by_month")), spark_rows(batch))
 
 
 def test_daily_reviews_stream_counts_repeats_once(spark, scratch, split_inputs):
