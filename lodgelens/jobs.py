@@ -21,7 +21,7 @@ from lodgelens.operators.relational import spread, union
 from lodgelens.operators.sentiment import apply_text_scorer, sentiment_label
 from lodgelens.operators.stats import column_profile
 from lodgelens.plans import calendar as cal
-from lodgelens.plans import cleaning, features, market, modeling, rankings, refresh
+from lodgelens.plans import cleaning, features, incremental, market, modeling, rankings, refresh
 from lodgelens.plans import responsiveness as resp
 from lodgelens.plans import review_text
 from lodgelens.plans import reviews as rev
@@ -486,6 +486,12 @@ def full_refresh(spark: SparkSession, data_dir: str, staging: TableStore | None
         _jdbc_target(spark, "staging"), _jdbc_target(spark, "results"))
 
 
+def add_delivery(spark: SparkSession, data_dir: str, delivery: str, store: TableStore) -> None:
+    """Bring the results in ``store`` up to date from a folder that holds only newly arrived rows."""
+    incremental.add_delivery(store, delivery, raw_listings(spark, data_dir), raw_calendar(spark, data_dir),
+                             raw_reviews(spark, data_dir), lexicon(spark, data_dir))
+
+
 def database_round_trip(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
     """Write the staged tables to the configured database and read them back in parallel.
 

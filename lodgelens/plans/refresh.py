@@ -88,7 +88,7 @@ def compute_results(listing: DataFrame, calendar: DataFrame, reviews: DataFrame,
         "budget_results": rankings.budget_ranking(feats),
         "luxury_results": rankings.luxury_ranking(feats),
         "response_review": resp.response_review(responses, rates),
-        "vis_rr_turnover": resp.turnover_response(listing, booked, responses, reviews),
+        "vis_rr_turnover": resp.listing_turnover(listing, booked, responses, rates),
     }
 
 

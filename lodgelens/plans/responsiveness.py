@@ -41,7 +41,8 @@ def listing_turnover(listings: DataFrame, booked: DataFrame, responses: DataFram
                      reviews: DataFrame) -> DataFrame:
     """``(id, total_turnover, response_score)`` for cleaned listings with reviews and calendar rows.
 
-    Turnover is the listing price (cents) times the raw booked-day count. The
+    ``reviews`` is any table with a ``listing_id`` for each reviewed listing, such as its
+    review rates. Turnover is the listing price (cents) times the raw booked-day count. The
     review requirement is a semi-join, which only checks existence. Rows have
     no order.
     """

@@ -63,6 +63,17 @@ def review_rate(reviews: DataFrame, lexicon: DataFrame | None = None,
     return counts.select("listing_id", ratio("_hits", "_all").alias("review_rate"))
 
 
+def review_counts(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``(listing_id, positive, reviews)``: rows labelled positive and all rows. Counts of several inputs add up."""
+    return labelled_reviews(_text_columns(reviews), lexicon).groupBy("listing_id").agg(
+        F.count_if(F.col("label") == POSITIVE).alias("positive"), F.count(F.lit(1)).alias("reviews"))
+
+
+def rates_of(counts: DataFrame) -> DataFrame:
+    """``(listing_id, review_rate)`` from :func:`review_counts`."""
+    return counts.select("listing_id", ratio("positive", "reviews").alias("review_rate"))
+
+
 def listing_sentiment_mix(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per listing id: rows labelled positive, neutral, negative, and unlabelled (NULL comment)."""
     labelled = labelled_reviews(_text_columns(reviews), lexicon)

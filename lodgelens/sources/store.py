@@ -143,14 +143,19 @@ class TableStore:
     def version_path(self, table: str, version: str) -> str:
         return f"{self.root}/{table}/v={version}"
 
-    def path(self, table: str) -> str | None:
-        """Folder of the published version of ``table``: newest commits are read first."""
+    def version(self, table: str) -> str | None:
+        """The published version of ``table``: newest commits are read first."""
         for name in self._commits_newest_first():
             version = self._read_commit(name).get(table)
             if version is not None:
-                return self.version_path(table, version)
+                return version
         return None
 
+    def path(self, table: str) -> str | None:
+        """Folder of the published version of ``table``."""
+        version = self.version(table)
+        return version and self.version_path(table, version)
+
     def exists(self, table: str) -> bool:
         return self.path(table) is not None
 

@@ -12,7 +12,8 @@ from lodgelens.functions.parsing import parse_flag
 from lodgelens.operators.dedup import latest_per_key
 from lodgelens.plans import calendar as cal
 from lodgelens.plans import features, rankings, responsiveness as resp
-from lodgelens.plans.reviews import labelled_reviews
+from lodgelens.plans.incremental import updated_ranking
+from lodgelens.plans.reviews import rates_of, review_counts
 from lodgelens.sources.store import TableStore
 from lodgelens.sources.tables import SCHEMAS
 
@@ -57,17 +58,6 @@ def _run(df: DataFrame, mode: str, handler, checkpoint: str, available_now: bool
 
 
 # ---------------------------------------------------------------- review rate
-def _review_counts(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
-    labelled = labelled_reviews(reviews.select("review_id", "listing_id", "comments"), lexicon)
-    return labelled.groupBy("listing_id").agg(
-        F.count_if(F.col("label") == "positive").alias("positive"),
-        F.count(F.lit(1)).alias("reviews"))
-
-
-def _rates_from_counts(counts: DataFrame) -> DataFrame:
-    return counts.select("listing_id", (F.col("positive") / F.col("reviews")).alias("review_rate"))
-
-
 def stream_review_rate(reviews: DataFrame, lexicon: DataFrame, paths: StreamPaths,
                        available_now: bool = True, on_update=None):
     """Keep per-listing positive and total review counts; the rate is their ratio.
@@ -79,12 +69,12 @@ def stream_review_rate(reviews: DataFrame, lexicon: DataFrame, paths: StreamPath
         if on_update is not None:
             on_update(paths.store)
 
-    return _run(_review_counts(reviews, lexicon), "update", merge,
+    return _run(review_counts(reviews, lexicon), "update", merge,
                 paths.checkpoint("review_counts"), available_now)
 
 
 def review_rate_table(store: TableStore) -> DataFrame:
-    return _rates_from_counts(store.read("review_counts"))
+    return rates_of(store.read("review_counts"))
 
 
 # ---------------------------------------------------------------- booked days
@@ -152,20 +142,25 @@ def stream_response_review_correlation(reviews: DataFrame, listings: DataFrame,
 
 # ---------------------------------------------------------------- budget ranking
 def budget_results_from_tables(listings: DataFrame, store: TableStore) -> DataFrame:
-    """The budget ranking from the streamed per-listing tables and the static listings."""
+    """The budget ranking from the streamed per-listing tables and the static listings.
+
+    Streets on which no score has changed keep the positions published before.
+    """
     prices = features.price_scores(listings)
     bookings = cal.booking_score(store.read("booked_days"))
     feats = features.listing_features(prices, review_rate_table(store), bookings)
-    return rankings.budget_ranking(feats)
+    ranked = store.read("budget_results") if store.exists("budget_results") else None
+    return updated_ranking(feats.checkpoint(), rankings.BUDGET_WEIGHTS, ranked)
 
 
 def stream_budget_results(reviews: DataFrame, calendar: DataFrame, listings: DataFrame,
                           lexicon: DataFrame, paths: StreamPaths, available_now: bool = True):
     """Keep the per-street budget ranking current as reviews and calendar rows arrive.
 
-    Both streams merge into their per-listing tables; after each merge the
-    ranking is recomputed from the whole tables (so scaling bounds cover all
-    rows seen) and republished once both tables exist.
+    Both streams merge into their per-listing tables; after each merge all
+    scores are computed from these tables (so scaling bounds cover all rows
+    seen), streets with other scores than before are ranked again, and the
+    ranking is republished once both tables exist.
     """
     turn = threading.Lock()
 
