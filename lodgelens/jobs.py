@@ -21,10 +21,11 @@ from lodgelens.operators.relational import spread, union
 from lodgelens.operators.sentiment import apply_text_scorer, sentiment_label
 from lodgelens.operators.stats import column_profile
 from lodgelens.plans import calendar as cal
-from lodgelens.plans import cleaning, features, incremental, market, modeling, rankings, refresh
+from lodgelens.plans import cleaning, evidence, features, incremental, market, modeling, rankings, refresh
 from lodgelens.plans import responsiveness as resp
 from lodgelens.plans import review_text
 from lodgelens.plans import reviews as rev
+from lodgelens.plans import stays
 from lodgelens.session import shared_dir
 from lodgelens.sources.jdbc import read_jdbc
 from lodgelens.sources.store import TableStore
@@ -388,7 +389,35 @@ def satisfaction_factors(spark: SparkSession, data_dir: str) -> DataFrame:
                                        _booked(spark, data_dir))
 
 
+def reconstructed_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single bookings, recovered from successive calendar scrapes."""
+    return stays.reconstructed_bookings(raw_calendar(spark, data_dir))
+
+
+def cheapest_free_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest week that a guest can still book, per street and month."""
+    return stays.cheapest_free_week(cleaned_listings(spark, data_dir), cal.calendar_latest(raw_calendar(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- evidence
+def response_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank correlations of host response with reviews and turnover, with intervals."""
+    return evidence.response_evidence(cleaned_listings(spark, data_dir), _pairs(spark, data_dir, "positive"),
+                                      _turnover(spark, data_dir))
+
+
+def turnover_response_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level and steadiness of response over time, by tenth of hosts in turnover order."""
+    return evidence.turnover_response_consistency(cleaned_listings(spark, data_dir), _turnover(spark, data_dir),
+                                                  read_table(spark, data_dir, "listing_scrapes"))
+
+
 # ---------------------------------------------------------------- review texts
+def review_aspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What guests praise or criticise about each listing."""
+    return review_text.review_aspects(raw_reviews(spark, data_dir), lexicon(spark, data_dir))
+
+
 def review_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews and share of the review text per listing and language."""
     return review_text.review_language_mix(raw_reviews(spark, data_dir), read_table(spark, data_dir, "language_words"))

@@ -67,6 +67,16 @@ def rank_within(df: DataFrame, group: str, score: str, tiebreak: str,
     return joined.withColumn(out, position).select(*df.columns, out)
 
 
+def mean_rank(df: DataFrame, value: str, tiebreak: str, out: str) -> DataFrame:
+    """Add the rank of ``value`` among all rows, from 1 for the least; equal values share their mean rank.
+
+    All rows are numbered by :func:`rank_within`, so no task sorts them alone.
+    """
+    rows = rank_within(df.withColumn("_all", F.lit(0)), "_all", value, tiebreak, "_position", descending=False)
+    ranks = rows.groupBy(F.col(value).alias("_value")).agg(F.avg("_position").alias(out))
+    return rows.join(ranks, F.col(value).eqNullSafe(F.col("_value")), "left").select(*df.columns, out)
+
+
 def rank_within_window(df: DataFrame, group: str, score: str, tiebreak: str,
                        out: str = "position", descending: bool = True) -> DataFrame:
     """The plain window form of :func:`rank_within`, for small inputs and tests."""

@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lodgelens.functions.parsing import encode_ordinal, parse_percent
+from lodgelens.operators.relational import spread
+from lodgelens.operators.sentiment import sentiment_polarity, tokens
 from lodgelens.plans.reference_sql import CLEAN_LISTINGS_CTE, SENTIMENT_CTE, with_ctes
 from lodgelens.plans.reviews import labelled_reviews, month_of
 
 UNKNOWN_LANGUAGE = "unknown"
+#: What guests judge, and the words by which they name it.
+ASPECTS = {
+    "cleanliness": ["clean", "cleaned", "cleaning", "dirty", "dust", "smell", "spotless"],
+    "price": ["price", "value", "money", "cheap", "expensive"],
+    "amenities": ["wifi", "kitchen", "bathroom", "shower", "bed", "balcony", "parking"],
+}
 
 
 def letter_words(text: str) -> Column:
@@ -87,7 +95,37 @@ def host_response_trend(listings: DataFrame, scrapes: DataFrame, reviews: DataFr
                  .where(F.col("reviews").isNotNull()))
 
 
+def review_aspects(reviews: DataFrame, lexicon: DataFrame, aspects: dict[str, list[str]] = ASPECTS) -> DataFrame:
+    """Per listing and aspect: the sentences that mention it, and those that praise or criticise.
+
+    A sentence counts once for each aspect it mentions and has the polarity of its own
+    words. Only sentences that mention an aspect are scored.
+    """
+    sentences = spread(reviews.select("listing_id", "comments")).select(
+        "listing_id", F.explode(F.split("comments", r"[.!?\n\r]+")).alias("sentence"))
+    words = tokens("sentence")
+    named = F.array_compact(F.array(*[
+        F.when(F.arrays_overlap(words, F.array(*map(F.lit, listed))), F.lit(name)) for name, listed in aspects.items()]))
+    # One row per aspect before scoring, so that the others' texts are never split a second time.
+    mentions = sentences.select("listing_id", "sentence", F.explode(named).alias("aspect"))
+    return sentiment_polarity(mentions, "sentence", lexicon).groupBy("listing_id", "aspect").agg(
+        F.count(F.lit(1)).alias("mentions"), F.count_if(F.col("polarity") > 0).alias("positive"),
+        F.count_if(F.col("polarity") < 0).alias("negative"))
+
+
 # Reference SQL (DuckDB) for the queries above.
+REVIEW_ASPECTS_SQL = with_ctes(
+    """
+sentences AS (SELECT listing_id, unnest(regexp_split_to_array(comments, '[.!?\\n\\r]+')) AS comments FROM guest_reviews)""",
+    SENTIMENT_CTE.replace("guest_reviews", "sentences"),
+    "\nwords(aspect, word) AS (VALUES " + ", ".join(f"('{a}', '{w}')" for a, ws in ASPECTS.items() for w in ws) + ")",
+    """
+numbered AS (SELECT row_number() OVER () AS n, listing_id, polarity, comments FROM labelled)""", """
+named AS (SELECT DISTINCT n, listing_id, polarity, aspect
+  FROM (SELECT *, unnest(regexp_extract_all(lower(comments), '[a-z'']+')) AS word FROM numbered) JOIN words USING (word))""",
+    body="""SELECT listing_id, aspect, count(*) AS mentions, count(*) FILTER (WHERE polarity > 0) AS positive,
+       count(*) FILTER (WHERE polarity < 0) AS negative
+FROM named GROUP BY listing_id, aspect""")
 
 REVIEW_LANGUAGE_MIX_SQL = r"""WITH written AS (
   SELECT row_number() OVER () AS r, listing_id, comments FROM guest_reviews WHERE comments IS NOT NULL),

@@ -9,7 +9,9 @@ from __future__ import annotations
 import pytest
 
 from lodgelens import jobs
-from lodgelens.plans import calendar, cleaning, features, market, rankings, responsiveness, review_text, reviews
+from lodgelens.plans import (
+    calendar, cleaning, evidence, features, market, rankings, responsiveness, review_text, reviews, stays,
+)
 from tests.conftest import data_root, duck, same_bag, spark_rows, sql_result
 
 CASES = {
@@ -71,6 +73,11 @@ CASES = {
     "review_language_mix": (jobs.review_language_mix, review_text.REVIEW_LANGUAGE_MIX_SQL),
     "rating_by_review_word": (jobs.rating_by_review_word, review_text.RATING_BY_REVIEW_WORD_SQL),
     "host_response_trend": (jobs.host_response_trend, review_text.HOST_RESPONSE_TREND_SQL),
+    "review_aspects": (jobs.review_aspects, review_text.REVIEW_ASPECTS_SQL),
+    "reconstructed_bookings": (jobs.reconstructed_bookings, stays.RECONSTRUCTED_BOOKINGS_SQL),
+    "cheapest_free_week": (jobs.cheapest_free_week, stays.CHEAPEST_FREE_WEEK_SQL),
+    "response_evidence": (jobs.response_evidence, evidence.RESPONSE_EVIDENCE_SQL),
+    "turnover_response_consistency": (jobs.turnover_response_consistency, evidence.TURNOVER_RESPONSE_CONSISTENCY_SQL),
     "stage_listings": (jobs.stage_listings, cleaning.STAGE_LISTINGS_SQL),
     "stage_calendar": (jobs.stage_calendar, cleaning.STAGE_CALENDAR_SQL),
     "stage_reviews": (jobs.stage_reviews, cleaning.STAGE_REVIEWS_SQL),
