@@ -69,12 +69,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     marked as held out.
     """
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
     training = docs.where(~held_out)
-    scored = stored(language_model.add_score(docs, language_model.train(training)).drop("text"), "scores")
-    base = word_counts.add_unigram_score(docs, training)
-    return scored.join(base, "doc_id").select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
-                                              "train_tokens", "base_score", "score")
+    scored = stored(language_model.add_score(docs, language_model.train(training)).select(
+        "doc_id", F.xxhash64("text").alias("hash"), "score"), "scores")
+    base = word_counts.add_unigram_score(docs, training).withColumnRenamed("doc_id", "id")
+    return scored.join(base, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("text_hash"))).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

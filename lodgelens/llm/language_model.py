@@ -26,8 +26,10 @@ ORDER = 5
 SLOTS = 4_194_301
 #: Up to this depth contexts are few at any corpus size, and each is asked for very often.
 SHALLOW = 2
-#: Bytes of text worked on at a time.
-BLOCK = 1 << 22
+#: Bytes of text worked on at a time; longer texts are taken in pieces.
+BLOCK = 1 << 19
+#: Texts turned into Python strings at a time.
+SLICE = 256
 END, SPACE = 0x0A, 0x20
 
 
@@ -56,14 +58,25 @@ def normalised(texts: list[str | None]) -> np.ndarray:
     return data[(data != SPACE) | (before != END)]
 
 
-def _blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
-    """(first text, one past the last, normalised bytes) in blocks of about BLOCK bytes."""
-    values, first, size = texts.to_pylist(), 0, 0
-    for i, t in enumerate(values):
-        size += len(t or "")
-        if size >= BLOCK or i == len(values) - 1:
-            yield first, i + 1, normalised(values[first:i + 1])
-            first, size = i + 1, 0
+def _blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(text, gram) of all bytes in blocks: the number of the byte's text in ``texts``, and its sequence."""
+    waiting, size, first = [], 0, 0
+    for at in range(0, len(texts), SLICE):
+        for i, text in enumerate(texts.slice(at, SLICE).to_pylist(), at):
+            waiting.append(text)
+            size += len(text or "")
+            if size < BLOCK and i < len(texts) - 1:
+                continue
+            data = normalised(waiting)
+            of = first
+            for start in range(0, len(data), BLOCK):
+                # A piece is read with the bytes before it, on which its first sequences depend.
+                known = min(start, ORDER)
+                piece = data[start - known:start + BLOCK]
+                ends = piece[known:] == END
+                yield of + np.cumsum(ends) - ends, _grams(piece)[known:]
+                of += int(ends.sum())
+            waiting, size, first = [], 0, i + 1
 
 
 def before(data: np.ndarray, depth: int) -> Iterator[np.ndarray]:
@@ -88,8 +101,8 @@ def count_contexts(docs: DataFrame, text: str = "text") -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, counts = np.empty(0, np.int64), np.empty(0, np.int64)
         for b in batches:
-            for _, _, data in _blocks(b.column(0)):
-                new, n = np.unique(_grams(data), return_counts=True)
+            for _, found in _blocks(b.column(0)):
+                new, n = np.unique(found, return_counts=True)
                 merged = np.concatenate((grams, new))
                 order = np.argsort(merged, kind="stable")
                 firsts = np.flatnonzero(np.diff(merged[order], prepend=-1))
@@ -105,12 +118,13 @@ class Model:
     """``contexts`` has one row (depth, context, total, seen, escape) per context kept.
 
     seen maps each byte seen after the context to its count, and escape is the log10 of
-    what the chance of any other byte in the shorter context is multiplied by. ``grams``
-    and ``log10`` hold the most frequent sequence of each slot, or -1, and its score.
+    what the chance of any other byte in the shorter context is multiplied by. ``quotients``
+    and ``log10`` hold the most frequent sequence of each slot, or -1, and its score. A
+    slot is the remainder of its sequence by SLOTS, so the quotient tells which one it is.
     """
 
     contexts: DataFrame
-    grams: np.ndarray
+    quotients: np.ndarray
     log10: np.ndarray
 
 
@@ -158,8 +172,8 @@ def train(docs: DataFrame, text: str = "text", least_count: int = 5) -> Model:
                        .select((F.col("context") * 256 + F.col("next")).alias("gram"), "n", "total"))
     top = (longest.groupBy((F.col("gram") % SLOTS).alias("slot")).agg(F.max(F.struct("n", "gram", "total")).alias("top"))
                   .select("slot", "top.gram", _chance(F.col("top.n"), F.col("top.total")).alias("log10")).toArrow())
-    known, log10 = np.full(SLOTS, -1, np.int64), np.zeros(SLOTS)
-    known[top["slot"].to_numpy()] = top["gram"].to_numpy()
+    known, log10 = np.full(SLOTS, -1, np.int32), np.zeros(SLOTS, np.float32)
+    known[top["slot"].to_numpy()] = top["gram"].to_numpy() // SLOTS
     log10[top["slot"].to_numpy()] = top["log10"].to_numpy()
     return Model(contexts, known, log10)
 
@@ -185,32 +199,42 @@ def score_grams(grams: DataFrame, model: Model) -> DataFrame:
 def add_score(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Add ``score`` (double): the log10 probability of each text, its end included.
 
-    NULL and blank texts are scored as an end mark alone. Ids are unique integers. A
-    column of this name is replaced.
+    NULL and blank texts are scored as an end mark alone. Ids are integers; rows may share
+    an id or have none, as each is known by its id and a hash of its text. A column of
+    this name is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.grams, model.log10))
+    shared = docs.sparkSession.sparkContext.broadcast((model.quotients, model.log10))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, log10 = shared.value
         for b in batches:
-            for first, last, data in _blocks(b.column(1)):
-                ids, grams = b.column(0).to_numpy()[first:last], _grams(data)
-                slot = grams % SLOTS
-                found = known[slot] == grams
-                of = np.cumsum(data == END) - (data == END)
-                yield pa.RecordBatch.from_pydict({
-                    "doc": ids, "gram": pa.nulls(len(ids), pa.int64()),
-                    "score": np.bincount(of[found], log10[slot[found]], len(ids))})
-                rest = grams[~found]
-                for at in range(0, len(rest), 1 << 16):
-                    part = rest[at:at + (1 << 16)]
-                    yield pa.RecordBatch.from_pydict({"doc": ids[of[~found][at:at + (1 << 16)]], "gram": part,
-                                                      "score": pa.nulls(len(part), pa.float64())})
-
-    looked = stored(docs.select(F.col(doc_id).cast("long"), text).mapInArrow(look_up, "doc long, gram long, score double"),
-                    "scores")
-    missed = looked.where("gram IS NOT NULL").select("doc", "gram")
-    rest = missed.join(score_grams(missed.select("gram").distinct(), model), "gram").select("doc", "score")
-    scores = (looked.where("gram IS NULL").select("doc", "score").unionByName(rest)
-                    .groupBy(F.col("doc").alias("_doc")).agg(F.sum("score").alias("_score")))
-    return (docs.join(scores, F.col(doc_id) == F.col("_doc")).withColumn("score", F.col("_score")).drop("_doc", "_score"))
+            keys = b.select(["doc", "hash"])
+            yield pa.RecordBatch.from_arrays([*keys.columns, pa.nulls(len(keys), pa.int64()), pa.array(np.zeros(len(keys))),
+                                              pa.array(np.ones(len(keys), np.int64))], names)
+            for of, grams in _blocks(b["text"]):
+                quotient, slot = np.divmod(grams, SLOTS)
+                found = known[slot] == quotient
+                first, last = int(of[0]), int(of[-1]) + 1
+                sums = np.bincount(of[found] - first, log10[slot[found]], last - first)
+                yield from rows(keys.slice(first, last - first), pa.nulls(last - first, pa.int64()), pa.array(sums))
+                of, grams = pa.array(of[~found]), pa.array(grams[~found])
+                for at in range(0, len(of), 1 << 16):
+                    part = grams.slice(at, 1 << 16)
+                    yield from rows(keys.take(of.slice(at, 1 << 16)), part, pa.nulls(len(part), pa.float64()))
+
+    names = ["doc", "hash", "gram", "score", "copies"]
+
+    def rows(keys: pa.RecordBatch, grams: pa.Array, scores: pa.Array) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([*keys.columns, grams, scores, pa.array(np.zeros(len(keys), np.int64))], names)
+
+    looked = stored(docs.select(F.col(doc_id).cast("long").alias("doc"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
+                    .mapInArrow(look_up, "doc long, hash long, gram long, score double, copies long"), "scores")
+    missed = looked.where("gram IS NOT NULL").select("doc", "hash", "gram")
+    rest = missed.join(score_grams(missed.select("gram").distinct(), model), "gram").select(
+        "doc", "hash", "score", F.lit(0).cast("long").alias("copies"))
+    # Equal rows add up under one key, each with the same score.
+    scores = (looked.where("gram IS NULL").drop("gram").unionByName(rest)
+                    .groupBy(F.col("doc").alias("_doc"), F.col("hash").alias("_hash"))
+                    .agg((F.sum("score") / F.sum("copies")).alias("_score")))
+    return (docs.join(scores, F.col(doc_id).eqNullSafe(F.col("_doc")) & (F.xxhash64(text) == F.col("_hash")))
+                .withColumn("score", F.col("_score")).drop("_doc", "_hash", "_score"))

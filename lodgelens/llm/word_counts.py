@@ -36,12 +36,13 @@ def _count(docs: DataFrame, text: str) -> DataFrame:
 
 
 def add_unigram_score(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Return (doc_id, n_tokens, n_known, train_tokens, base_score) for every document.
+    """Return (doc_id, text_hash, n_tokens, n_known, train_tokens, base_score) for every document.
 
     Tokens are the words of a text, A-Z in lower case, and its end. A token seen c times
     among the N training tokens, V of them distinct, scores
     log10((c + 0.1) / (N + 0.1 (V + 1))); n_known counts tokens with c > 0. A NULL text
-    is an end alone. Ids are unique integers.
+    is an end alone. Ids are integers; rows may share an id or have none, as each is known
+    by its id and ``text_hash``. Equal rows give one.
     """
     counts = stored(_count(training, text), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -52,17 +53,17 @@ def add_unigram_score(docs: DataFrame, training: DataFrame, doc_id: str = "doc_i
     words[slots["slot"].to_numpy()] = slots["word"].to_numpy()
     seen[slots["slot"].to_numpy()] = slots["n"].to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast((words, seen))
-    schema = "doc bigint, word bigint, n bigint, known bigint, score double"
+    schema = "doc bigint, hash bigint, word bigint, n bigint, known bigint, score double"
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         top, times = shared.value
         for whole_batch in batches:
             for first in range(0, whole_batch.num_rows, SLICE):
                 b = whole_batch.slice(first, SLICE)
-                ids = b.column(0).to_numpy()
-                of, hashes = token_hashes(b.column(1), WORD_CLASSES)
-                of = np.concatenate((of, np.arange(len(ids))))
-                tokens = np.concatenate((hashes.view(np.int64), np.full(len(ids), END_TOKEN)))
+                n = b.num_rows
+                of, hashes = token_hashes(b["text"], WORD_CLASSES)
+                of = np.concatenate((of, np.arange(n)))
+                tokens = np.concatenate((hashes.view(np.int64), np.full(n, END_TOKEN)))
                 slot = tokens & (SLOTS - 1)
                 found = top[slot] == tokens
                 c = times[slot]
@@ -70,23 +71,25 @@ def add_unigram_score(docs: DataFrame, training: DataFrame, doc_id: str = "doc_i
                 sure = found | (c == 0)
                 c = np.where(found, c, 0)[sure]
                 at = of[sure]
-                n = len(ids)
                 yield pa.RecordBatch.from_pydict({
-                    "doc": ids, "word": pa.nulls(n, pa.int64()), "n": np.bincount(at, minlength=n),
+                    "doc": b["doc"], "hash": b["hash"], "word": pa.nulls(n, pa.int64()), "n": np.bincount(at, minlength=n),
                     "known": np.bincount(at[c > 0], minlength=n),
                     "score": np.bincount(at, np.log10((c + 0.1) / whole), n)})
-                rest = len(tokens) - len(c)
+                rest, rows = len(tokens) - len(c), pa.array(of[~sure])
                 yield pa.RecordBatch.from_pydict({
-                    "doc": ids[of[~sure]], "word": tokens[~sure], "n": np.ones(rest, np.int64),
+                    "doc": b["doc"].take(rows), "hash": b["hash"].take(rows), "word": tokens[~sure], "n": np.ones(rest, np.int64),
                     "known": pa.nulls(rest, pa.int64()), "score": pa.nulls(rest, pa.float64())})
 
-    looked = stored(docs.select(F.col(doc_id).cast("long"), text).mapInArrow(look_up, schema), "words")
+    looked = stored(docs.select(F.col(doc_id).cast("long").alias("doc"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
+                    .mapInArrow(look_up, schema), "words")
     known = F.coalesce(F.col("c"), F.lit(0))
-    rest = (looked.where("word IS NOT NULL").groupBy("doc", "word").agg(F.sum("n").alias("n"))
+    rest = (looked.where("word IS NOT NULL").groupBy("doc", "hash", "word").agg(F.sum("n").alias("n"))
                   .join(counts.select("word", F.col("n").alias("c")), "word", "left")
-                  .select("doc", "n", F.when(known > 0, F.col("n")).otherwise(0).alias("known"),
+                  .select("doc", "hash", F.lit(0).alias("copies"), "n", F.when(known > 0, F.col("n")).otherwise(0).alias("known"),
                           (F.col("n") * F.log10((known + 0.1) / whole)).alias("score")))
-    return (looked.where("word IS NULL").select("doc", "n", "known", "score").unionByName(rest)
-                  .groupBy(F.col("doc").alias(doc_id))
-                  .agg(F.sum("n").alias("n_tokens"), F.sum("known").alias("n_known"),
-                       F.lit(total).cast("long").alias("train_tokens"), F.sum("score").alias("base_score")))
+    once = looked.where("word IS NULL").select("doc", "hash", F.lit(1).alias("copies"), "n", "known", "score")
+    # Equal rows add up under one key, each with the same counts.
+    of_one = {c: F.sum(c) / F.sum("copies") for c in ("n", "known", "score")}
+    return once.unionByName(rest).groupBy(F.col("doc").alias(doc_id), F.col("hash").alias("text_hash")).agg(
+        of_one["n"].cast("long").alias("n_tokens"), of_one["known"].cast("long").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), of_one["score"].alias("base_score"))

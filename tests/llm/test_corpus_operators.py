@@ -228,6 +228,19 @@ def test_word_scores_and_language_model(spark, docs, none):
         assert sum(10 ** r["score"] for r in language_model.score_grams(every, model).collect()) == pytest.approx(1)
 
 
+def test_scores_of_rows_that_share_an_id_have_none_or_are_very_long(spark, monkeypatch):
+    plain = ["some words", "some words and others " * 30, "", None, "zebra"]
+    rows = [(i if i < 9 else None, t) for i, t in enumerate(plain * 2)] + [(3, "words"), (3, "words"), (3, "others"), (None, "words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    model = language_model.train(docs)
+    alone = {t: language_model.add_score(spark.createDataFrame([(1, t)], docs.schema), model).first()["score"] for _, t in set(rows)}
+    monkeypatch.setattr(language_model, "BLOCK", 7)  # pieces shorter than words
+    found = language_model.add_score(docs, model).collect()
+    assert len(found) == len(rows) and all(r["score"] == pytest.approx(alone[r["text"]]) for r in found)
+    base = word_counts.add_unigram_score(docs, docs).collect()
+    assert len(base) == len(set(rows)) and sorted(r["n_tokens"] for r in base if r["doc_id"] is None) == [2, 2]
+
+
 def positions(text: str | None) -> list[tuple[bytes, int]]:
     """Each byte of the normalised text after the five before it, end marks before the first."""
     data = b"\n" * 5 + language_model.normalised([text]).tobytes()
