@@ -14,8 +14,8 @@ tenths, 13 = x1.3) or ``negator``:
 
 Integer contributions keep the "exactly zero" test independent of the order of
 summation. Scoring a row needs no shuffle: with a word list of checked, small
-size the list becomes a literal map inside the expression; a larger one is
-joined to the distinct tokens instead.
+size the list becomes a literal map inside the expression. Of a larger list the
+map holds the words that the texts use most, and the others are joined.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ TOKEN_PATTERN = "[a-z']+"
 SEPARATOR_PATTERN = "[^a-z']+"
 # Word lists up to this many entries are inlined as a literal map.
 MAP_LOOKUP_LIMIT = 2000
+# Parts into which the rows with one text are dealt when a larger list is joined.
+SHARES = 16
 
 
 def tokens(text: Column | str) -> Column:
@@ -123,28 +125,32 @@ def sentiment_polarity(df: DataFrame, text: str, lexicon: DataFrame,
         lex = lexicon_map([tuple(r) for r in rows])
         relevant = F.transform(tokens(text), lambda t, i: _relevant(F.try_element_at(lex, t), t, i))
         return df.withColumn(out, _polarity(relevant))
-    return _polarity_by_join(df, text, lexicon, out)
+    return _polarity_by_join(df, text, lexicon, out, map_limit)
 
 
-def _polarity_by_join(df: DataFrame, text: str, lexicon: DataFrame, out: str) -> DataFrame:
+def _polarity_by_join(df: DataFrame, text: str, lexicon: DataFrame, out: str, map_limit: int) -> DataFrame:
     """Polarity for a word list too large to inline.
 
-    Distinct texts (repeats collapse map-side) are exploded into positioned
-    tokens and joined to the word list; Spark picks a broadcast or a shuffled
-    join from the list's size. Each text's hits come back as a small
-    position -> entry map, bounded by the length of that one text.
+    The ``map_limit`` listed words that distinct texts use most are inlined all the same.
+    Other listed words are found by a join with the positions of the tokens, and come back
+    to each text as a map from position to entry. Rows meet that map by their text and by
+    one of SHARES numbers, so rows with one popular text, or none, don't meet in one task.
     """
-    texts = df.select(F.col(text).alias("_text")).where(F.col("_text").isNotNull()).distinct()
-    exploded = texts.select("_text", F.posexplode(tokens("_text")).alias("_pos", "_word"))
-    words = lexicon.select(F.col("word").alias("_word"),
-                           F.struct(F.col("kind"), F.col("weight").cast("int").alias("weight"))
-                           .alias("_entry"))
-    per_text = (exploded.join(words, "_word")
-                .groupBy("_text")
-                .agg(F.map_from_entries(F.collect_list(F.struct("_pos", "_entry"))).alias("_hits")))
-    joined = df.join(per_text, F.col(text) == F.col("_text"), "left")
-    relevant = F.transform(tokens(text), lambda t, i: _relevant(F.try_element_at(F.col("_hits"), i), t, i))
-    return joined.withColumn(out, _polarity(relevant)).drop("_text", "_hits")
+    texts = df.select(F.col(text).alias("_text")).where("_text IS NOT NULL").distinct()
+    entries = (lexicon.where("word IS NOT NULL").dropDuplicates(["word"])
+               .select(F.col("word").alias("_word"), "kind", F.col("weight").cast("int").alias("weight")))
+    used = texts.select(F.explode(tokens("_text")).alias("_word")).groupBy("_word").agg(F.count(F.lit(1)).alias("_n"))
+    frequent = [tuple(r)[:3] for r in entries.join(used, "_word").orderBy(F.desc("_n"), "_word").limit(map_limit).collect()]
+    lex = lexicon_map(frequent)
+    others = entries.where(F.try_element_at(lex, F.col("_word")).isNull()).select("_word", F.struct("kind", "weight").alias("_entry"))
+    found = (texts.select("_text", F.posexplode(tokens("_text")).alias("_pos", "_word")).join(others, "_word")
+             .groupBy("_text").agg(F.map_from_entries(F.collect_list(F.struct("_pos", "_entry"))).alias("_hits"))
+             .withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))))
+    share = F.pmod(F.xxhash64(*df.columns), F.lit(SHARES)).cast("int")
+    joined = df.join(found, (F.col(text) == F.col("_text")) & (share == F.col("_share")), "left")
+    relevant = F.transform(tokens(text), lambda t, i: _relevant(
+        F.coalesce(F.try_element_at(lex, t), F.try_element_at(F.col("_hits"), i)), t, i))
+    return joined.withColumn(out, _polarity(relevant)).drop("_text", "_hits", "_share")
 
 
 def sentiment_label(polarity: Column | str) -> Column:

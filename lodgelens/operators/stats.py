@@ -75,6 +75,27 @@ def pearson_column(x: Column | str, y: Column | str) -> Column:
     return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
+#: Count and sums of two columns, their squares and their product.
+MOMENTS = ("n", "x", "y", "xx", "yy", "xy")
+
+
+def moment_sums(x: Column, y: Column) -> list[Column]:
+    """The MOMENTS of two columns without NULLs, as aggregates.
+
+    Those of separate rows add up, and those of rows that have changed can be taken out
+    again. Values should lie around 0, so that the sums stay small.
+    """
+    return [F.sum(c).alias(name) for name, c in zip(MOMENTS, (F.lit(1.0), x, y, x * x, y * y, x * y))]
+
+
+def correlation_of(m: dict[str, Column]) -> Column:
+    """Pearson correlation from MOMENTS; NULL with fewer than two rows or a constant column."""
+    spread = {c: m["n"] * m[c + c] - m[c] * m[c] for c in "xy"}
+    varied = [spread[c] > 1e-12 * m["n"] * m[c + c] for c in "xy"]
+    return F.when((m["n"] >= 2) & varied[0] & varied[1],
+                  (m["n"] * m["xy"] - m["x"] * m["y"]) / (F.sqrt(spread["x"]) * F.sqrt(spread["y"])))
+
+
 def pearson(df: DataFrame, x: str, y: str, out: str = "correlation") -> DataFrame:
     """One row: the correlation of ``x`` and ``y`` over the rows where both are non-NULL.
 

@@ -2,26 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.parsing import encode_ordinal, parse_percent, strip_commas
 from lodgelens.operators.ranking import mean_rank, rank_within
+from lodgelens.operators.stats import MOMENTS, correlation_of, moment_sums
 from lodgelens.plans.reference_sql import (
     BOOKED_CTE, CLEAN_LISTINGS_CTE, PAIRS_CTE, RESPONSE_CTE, REVIEW_RATE_CTE, SENTIMENT_CTE, TURNOVER_CTE, with_ctes,
 )
 
-MOMENTS = ("n", "x", "y", "xx", "yy", "xy")
-
-
-def _correlation(m: dict[str, Column]) -> Column:
-    """Pearson correlation from a count and sums; NULL with fewer than two rows or a constant value."""
-    spread = {c: m["n"] * m[c + c] - m[c] * m[c] for c in "xy"}
-    varied = [spread[c] > 1e-12 * m["n"] * m[c + c] for c in "xy"]
-    return F.when((m["n"] >= 2) & varied[0] & varied[1],
-                  (m["n"] * m["xy"] - m["x"] * m["y"]) / (F.sqrt(spread["x"]) * F.sqrt(spread["y"])))
-
-
 def rank_evidence(rows: DataFrame, x: str, y: str, question: str) -> DataFrame:
     """One row: the rank correlation of two columns and an interval that allows for clusters.
 
@@ -34,14 +24,12 @@ def rank_evidence(rows: DataFrame, x: str, y: str, question: str) -> DataFrame:
     # Ranks average (n + 1) / 2; measured from there, their products stay small.
     middle = (both.agg(F.count(F.lit(1))).scalar() + 1) / 2
     centred = ranked.select("host_id", (F.col("rank_x") - middle).alias("a"), (F.col("rank_y") - middle).alias("b"))
-    a, b = F.col("a"), F.col("b")
-    hosts = centred.groupBy("host_id").agg(*[F.sum(c).alias(name) for name, c in zip(
-        MOMENTS, (F.lit(1.0), a, b, a * a, b * b, a * b))]).checkpoint()
+    hosts = centred.groupBy("host_id").agg(*moment_sums(F.col("a"), F.col("b"))).checkpoint()
     totals = hosts.agg(F.struct(*[F.sum(c).alias(c) for c in MOMENTS])).scalar()
-    without = _correlation({c: totals[c] - F.col(c) for c in MOMENTS})
+    without = correlation_of({c: totals[c] - F.col(c) for c in MOMENTS})
     found = hosts.withColumn("without", without).agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("listings"), F.count(F.lit(1)).alias("hosts"),
-        _correlation({c: F.sum(c) for c in MOMENTS}).alias("correlation"),
+        correlation_of({c: F.sum(c) for c in MOMENTS}).alias("correlation"),
         F.when(F.count("without") == F.count(F.lit(1)), F.sqrt((F.count(F.lit(1)) - 1) * F.var_pop("without"))).alias("s"))
     return found.select(F.lit(question).alias("question"), "listings", "hosts", "correlation",
                         (F.col("correlation") - 1.96 * F.col("s")).alias("low"),

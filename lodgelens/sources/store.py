@@ -168,14 +168,16 @@ class TableStore:
 
     # -- keyed upserts
     def upsert(self, table: str, updates: DataFrame, keys: list[str],
-               order_by: str | None = None, max_files: int | None = None) -> str:
+               order_by: str | None = None, max_files: int | None = None,
+               along_with: dict[str, DataFrame] | None = None) -> str:
         """Merge ``updates`` into ``table`` by ``keys`` and publish the result.
 
         Without ``order_by`` an update replaces the stored row of its key. With
         it, the row with the greatest ``order_by`` wins among stored and new
         rows, so an older update never replaces a newer row. Updates must hold
         at most one row per key (or rows equal on ``order_by`` that are
-        identical). Applying the same updates twice changes nothing.
+        identical). Applying the same updates twice changes nothing. Tables in
+        ``along_with`` are published in the same commit.
         """
         if self.exists(table):
             current = self.read(table)
@@ -185,9 +187,9 @@ class TableStore:
                 merged = latest_per_key(current.unionByName(updates), keys, order_by)
         else:
             merged = updates if order_by is None else latest_per_key(updates, keys, order_by)
-        version = self.write(table, merged, max_files)
-        self.commit({table: version})
-        return version
+        versions = self.write_all({table: merged, **(along_with or {})}, max_files)
+        self.commit(versions)
+        return versions[table]
 
     # -- tables kept by month
     def month_versions(self, table: str) -> dict[str, str]:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.functions.parsing import parse_flag
-from lodgelens.operators.dedup import latest_per_key
+from lodgelens.operators.relational import union
+from lodgelens.operators.stats import MOMENTS, correlation_of, moment_sums
 from lodgelens.plans import calendar as cal
 from lodgelens.plans import features, rankings, responsiveness as resp
 from lodgelens.plans.incremental import updated_ranking
@@ -59,13 +60,18 @@ def _run(df: DataFrame, mode: str, handler, checkpoint: str, available_now: bool
 
 # ---------------------------------------------------------------- review rate
 def stream_review_rate(reviews: DataFrame, lexicon: DataFrame, paths: StreamPaths,
-                       available_now: bool = True, on_update=None):
+                       available_now: bool = True, on_update=None, along_with=None):
     """Keep per-listing positive and total review counts; the rate is their ratio.
 
-    ``on_update(store)`` runs after each merged micro-batch.
+    ``on_update(store)`` runs after each merged micro-batch. ``along_with(changed)`` gets the
+    changed listings' new counts and returns tables to publish in one commit with them.
     """
     def merge(batch: DataFrame, epoch: int) -> None:
-        paths.store.upsert("review_counts", batch, ["listing_id"])
+        if along_with is None:
+            paths.store.upsert("review_counts", batch, ["listing_id"])
+        else:
+            changed = paths.store.read("changed_counts", paths.store.write("changed_counts", batch))
+            paths.store.upsert("review_counts", changed, ["listing_id"], along_with=along_with(changed))
         if on_update is not None:
             on_update(paths.store)
 
@@ -126,18 +132,31 @@ def stream_daily_reviews(reviews: DataFrame, paths: StreamPaths, available_now:
 # ---------------------------------------------------------------- correlation
 def stream_response_review_correlation(reviews: DataFrame, listings: DataFrame, lexicon: DataFrame,
                                        paths: StreamPaths, available_now: bool = True):
-    """Recompute the response-score / review-rate correlation after each merged batch.
+    """Keep the response-score / review-rate correlation current as reviews arrive.
 
-    ``listings`` are the cleaned listings, read whole.
+    ``listings`` are the cleaned listings. Only sums over all reviewed listings are kept:
+    each micro-batch takes out what its listings added before and adds what they do now.
+    The sums are published with the counts they belong to, so a repeated batch changes nothing.
     """
-    responses = resp.response_score(listings)
-
-    def refresh(store: TableStore) -> None:
-        pairs = resp.response_review(responses, review_rate_table(store))
-        store.publish({"response_review_correlation":
-                       resp.correlation(pairs, "response_score", "review_rate")})
-
-    return stream_review_rate(reviews, lexicon, paths, available_now, on_update=refresh)
+    responses, store = resp.response_score(listings), paths.store
+
+    def sums(counts: DataFrame, sign: int) -> DataFrame:
+        pairs = resp.response_review(responses, rates_of(counts)).where("response_score IS NOT NULL AND review_rate IS NOT NULL")
+        # Both values are measured from the middle of their range, which keeps the sums exact.
+        found = pairs.agg(*moment_sums(F.col("response_score") / 200 - 1, F.col("review_rate") - 0.5))
+        return found.select(*[(sign * F.coalesce(c, F.lit(0.0))).alias(c) for c in MOMENTS])
+
+    def tables(changed: DataFrame) -> dict[str, DataFrame]:
+        parts = [sums(changed, 1)]
+        if store.exists("review_counts"):
+            parts += [sums(store.read("review_counts").join(changed.select("listing_id"), "listing_id", "left_semi"), -1),
+                      store.read("response_review_sums")]
+        total = union(parts).agg(*[F.sum(c).alias(c) for c in MOMENTS])
+        r = correlation_of({c: F.col(c) for c in MOMENTS})
+        return {"response_review_sums": total, "response_review_correlation": total.select(
+            F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("correlation"))}
+
+    return stream_review_rate(reviews, lexicon, paths, available_now, along_with=tables)
 
 
 # ---------------------------------------------------------------- budget ranking

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lodgelens.operators.sentiment import (
     apply_text_scorer, python_lexicon_scorer, sentiment_label, sentiment_polarity,
 )
-from tests.conftest import data_root
+from tests.conftest import data_root, same_bag, spark_rows
 
 LEXICON = [("great", "polarity", 80), ("good", "polarity", 60), ("clean", "polarity", 40),
            ("bad", "polarity", -60), ("dirty", "polarity", -60), ("terrible", "polarity", -100),
@@ -83,3 +83,17 @@ def test_large_word_list_path_matches_map_path(spark):
     both = by_map.join(by_join, ["review_id", "comments"])
     assert both.count() == reviews.dropDuplicates(["review_id"]).count() or both.count() >= reviews.count()
     assert both.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
+
+
+@pytest.mark.parametrize("limit", [0, 3, 6])
+def test_large_word_lists_score_alike_when_one_text_or_none_prevails(spark, limit):
+    """Comments made up for this test: a third are NULL and a third are the same."""
+    lexicon = spark.createDataFrame([("good", "polarity", 60), ("bad", "polarity", -60), ("very", "intensifier", 15), ("not", "negator", None),
+                                     ("fine", "polarity", 20), ("awful", "polarity", -90), ("unused", "polarity", 10)],
+                                    "word string, kind string, weight int")
+    texts = [None, "Not very good, not bad.", "Fine! Very awful, it isn't fine", "", "nothing", "very very good bad good", "not unlisted good"]
+    rows = [(i, texts[i % 3 if i < 200 else i % 7]) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, comment string").repartition(4)
+    joined = sentiment_polarity(df, "comment", lexicon, map_limit=limit)
+    assert joined.columns == ["id", "comment", "polarity"]
+    assert same_bag(spark_rows(joined), spark_rows(sentiment_polarity(df, "comment", lexicon)))

@@ -97,6 +97,31 @@ def test_correlation_stream_equals_batch(spark, scratch, split_inputs):
     assert got == pytest.approx(want, abs=1e-12)
 
 
+def test_correlation_takes_out_what_changed_listings_added_before(spark, scratch, split_inputs):
+    src, out = split_inputs
+    paths = _paths(spark, scratch)
+    st.stream_response_review_correlation(st.table_stream(spark, out, "guest_reviews", files_per_batch=1),
+                                          jobs.cleaned_listings(spark, src), jobs.lexicon(spark, src), paths)
+    sums = paths.store.read("response_review_sums").first()
+    pairs = jobs._pairs(spark, src, "positive").where("response_score IS NOT NULL")
+    assert sums["n"] == pairs.count()
+    want = jobs.response_review_correlation(spark, src).first()["correlation"]
+    assert paths.store.read("response_review_correlation").first()["correlation"] == pytest.approx(want, abs=1e-12)
+
+
+def test_both_budget_streams_run_together(spark, scratch, split_inputs):
+    src, out = split_inputs
+    paths = _paths(spark, scratch)
+    streams = st.stream_budget_results(
+        st.table_stream(spark, out, "guest_reviews", files_per_batch=2), st.table_stream(spark, out, "calendar_days", files_per_batch=2),
+        jobs.cleaned_listings(spark, src), jobs.lexicon(spark, src), paths, available_now=False)
+    for stream in streams:
+        stream.processAllAvailable()
+        stream.stop()
+    batch = jobs.budget_results(spark, src, store=TableStore(spark, scratch + "/batch"))
+    assert same_bag(spark_rows(paths.store.read("budget_results")), spark_rows(batch))
+
+
 def test_stream_ignores_files_of_similar_names(spark, scratch, tmp_path):
     import pyarrow.parquet as pq
     reviews = pq.read_table(f"{data_root()}/sf0.001/guest_reviews.parquet")
