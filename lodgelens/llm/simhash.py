@@ -176,9 +176,15 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str =
                          shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """Keep the row of the smallest id in each near-duplicate group, with all its columns.
 
-    Ids must be unique; rows with a NULL id are dropped unless their group has no other
-    id, as nothing can name them.
+    Rows without an id count as the last ones: one of them stays only if its group has no
+    row with an id. Rows that share an id stay or go together.
     """
+    if not docs.where(F.col(id_column).isNull()).isEmpty():
+        last = docs.agg(F.coalesce(F.max(id_column), F.lit(0))).first()[0]
+        named = F.coalesce(F.col(id_column).cast("long"), F.monotonically_increasing_id() + last + 1)
+        # Stored, so that every later pass sees the same new ids.
+        numbered = stored(docs.withColumn("_number", named), "numbered")
+        return drop_near_duplicates(numbered, "_number", text, shingle, max_bits).drop("_number")
     groups = near_duplicate_groups(docs, id_column, text, shingle, max_bits)
     first = groups.where(F.col("component_id").eqNullSafe(F.col(id_column))).select(id_column)
     return docs.join(first, docs[id_column].eqNullSafe(first[id_column]), "left_semi")
