@@ -8,6 +8,9 @@ an earlier document and documents that hold benchmark passages; what is left is
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +18,33 @@ from lodgelens.llm import byte_bpe, decontamination, lines, quality, simhash
 from lodgelens.llm.storage import stored
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+#: The columns that stages work on; others pass through.
+COLUMNS = {"doc_id", "text", "lang", "source", "n_chars"}
+
+
+def beside_other_columns(stage: Stage) -> Stage:
+    """``stage`` with further columns kept out of its way, whatever their names.
+
+    Only a column named like one that the stage adds to its result is replaced by it.
+    """
+    @functools.wraps(stage)
+    def apart(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        others = {c: f"other column {i}" for i, c in enumerate(docs.columns) if c not in COLUMNS}
+        result = stage(spark, docs.withColumnsRenamed(others), data_dir) if others else stage(spark, docs, data_dir)
+        replaced = [new for old, new in others.items() if old in result.columns]
+        return result.drop(*replaced).withColumnsRenamed({new: old for old, new in others.items() if new not in replaced})
+
+    return apart
+
+
+@beside_other_columns
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the base rules and the limits of their language and source."""
     return quality.keep_good_texts(docs)
 
 
+@beside_other_columns
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the lines that many documents of their source repeat."""
     boilerplate = stored(lines.boilerplate_lines(docs), "boilerplate")
@@ -29,16 +54,19 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
         F.col("n_chars"))).select(*docs.columns)
 
 
+@beside_other_columns
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document of the smallest id in each group of near copies."""
     return simhash.drop_near_duplicates(docs)
 
 
+@beside_other_columns
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that share no passage with a benchmark item."""
     return decontamination.drop_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
+@beside_other_columns
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with their token ids; ``restored`` says that decoding gives the text back."""
     coded = byte_bpe.decode_bpe(byte_bpe.encode_bpe(docs))
@@ -46,7 +74,7 @@ def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return coded.withColumn("restored", F.col("decoded") == text).drop("decoded")
 
 
-STAGES = [
+STAGES: list[tuple[str, Stage]] = [
     ("quality rules", keep_good_documents),
     ("line dedup", drop_boilerplate),
     ("near-duplicates", drop_near_copies),
