@@ -235,17 +235,14 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     @F.arrow_udf("array<struct<start: bigint, end: bigint>>")
     def merged(lists: pa.Array) -> pa.Array:
-        out = []
-        for found in lists.to_pylist():
-            spans: list[dict] = []
-            for s in found:
-                end = s["start"] + s["number"] + length - 1
-                if spans and s["start"] <= spans[-1]["end"]:
-                    spans[-1]["end"] = max(spans[-1]["end"], end)
-                else:
-                    spans.append({"start": s["start"], "end": end})
-            out.append(spans)
-        return pa.array(out, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
+        starts, numbers = (c.to_numpy(zero_copy_only=False) for c in lists.flatten().flatten())
+        row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+        base = row << 32  # keeps documents apart; a text has fewer bytes
+        reach = np.maximum.accumulate(base + starts + numbers + length - 1)
+        first = np.flatnonzero(np.append(True, (base + starts)[1:] > reach[:-1])[:len(row)])
+        last = np.append(first[1:], len(row))[:len(first)] - 1
+        spans = pa.StructArray.from_arrays([pa.array(starts[first]), pa.array(reach[last] - base[last])], ["start", "end"])
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(row[first], np.arange(len(lists) + 1)), pa.int32()), spans)
 
     later = ranked.where("later").select("doc", "start", "number").unionByName(
         single.where("later").select("doc", "start", "number"))
