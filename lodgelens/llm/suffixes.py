@@ -12,7 +12,8 @@ stands only once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import bisect
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ PIECE = 32
 BLOCK, PLACE_BITS = 1 << 21, 24
 #: Size of the filter of anchors that repeat, in bits, whatever the size of the corpus.
 FILTER_BITS = 1 << 27
+#: About how many suffixes are read to choose the splitters of the buckets.
+SAMPLE = 1 << 16
 
 
 def _piece_hashes(data: np.ndarray, size: int = PIECE) -> np.ndarray:
@@ -61,15 +64,19 @@ def _runs(batch: pa.RecordBatch, length: int) -> Iterator[tuple[int, int, np.nda
             yield doc.as_py(), offset, block, anchored_windows(block, length)
 
 
-def _anchor_filter(anchors: DataFrame) -> np.ndarray:
-    """A bitmap with two bits set for each anchor; its size is fixed, a full one lets all through."""
+def _anchor_filter(anchors: DataFrame) -> tuple[np.ndarray, int]:
+    """A bitmap with two bits set for each anchor, and the sum of ``n``.
+
+    The bitmap's size is fixed, a full one lets all through.
+    """
     slot = F.explode(F.array(F.col("anchor").bitwiseAND(FILTER_BITS - 1),
                              F.shiftrightunsigned("anchor", 37).bitwiseAND(FILTER_BITS - 1))).alias("slot")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot").bitwiseAND(31).cast("int"))
-    words = anchors.select(slot).groupBy(F.shiftright("slot", 5).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bit = F.call_function("shiftleft", F.lit(1), F.col("slot").bitwiseAND(31).cast("int"))
+    words = anchors.select(slot, "n").groupBy(F.shiftright("slot", 5).cast("int").alias("word")).agg(
+        F.bit_or(bit).alias("bits"), F.sum("n").alias("n")).toArrow()
     bitmap = np.zeros(FILTER_BITS // 32, np.uint32)
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
-    return bitmap
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint32)
+    return bitmap, int(words["n"].to_numpy().sum()) // 2
 
 
 def _may_hold(bitmap: np.ndarray, anchors: np.ndarray) -> np.ndarray:
@@ -109,9 +116,53 @@ def multikey_order(columns: list[np.ndarray]) -> np.ndarray:
     return order
 
 
+SUFFIX = "doc bigint, start bigint, number bigint, anchor bigint, suffix binary"
 SORTED = "doc bigint, start bigint, number bigint, anchor bigint, later boolean, edge boolean, suffix binary"
 
 
+def bucket_numbers(splitters: list[tuple[bytes, int, int]], suffixes: list[bytes], docs: np.ndarray,
+                   starts: np.ndarray) -> np.ndarray:
+    """How many of the sorted splitters (suffix, document, start) each suffix is not below."""
+    def leading(strings: list[bytes]) -> np.ndarray:
+        return np.frombuffer(b"".join([s[:8] for s in strings]), ">u8").astype(np.uint64)
+
+    known, words = leading([s for s, *_ in splitters]), leading(suffixes)
+    numbers, above = np.searchsorted(known, words, "left"), np.searchsorted(known, words, "right")
+    for i in np.flatnonzero(numbers < above).tolist():
+        numbers[i] = bisect.bisect_right(splitters, (suffixes[i], int(docs[i]), int(starts[i])), numbers[i], above[i])
+    return numbers.astype(np.int32)
+
+
+def in_buckets(source: DataFrame, cut: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], total: int,
+               bucket_rows: int) -> DataFrame:
+    """The suffixes that ``cut`` makes of ``source``, range-partitioned in buckets of about ``bucket_rows``.
+
+    The splitters come from a sample of the suffixes, of which there are about ``total``.
+    Equal suffixes are ordered by document and start, which are part of the range key, so
+    a string that a large share of documents holds is spread over several buckets.
+    """
+    share = min(1.0, SAMPLE / max(total, 1))
+    of_source = min(1.0, 16 * share)  # a sixteenth of the suffixes of more rows, so that long texts don't weigh much
+
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chance = np.random.default_rng(1)
+        for b in cut(batches):
+            yield b.select(["suffix", "doc", "start"]).filter(pa.array(chance.random(b.num_rows) < share / of_source))
+
+    some = source.sample(of_source, seed=1) if of_source < 1 else source
+    found = some.mapInArrow(sampled, "suffix binary, doc bigint, start bigint").toArrow()
+    keys = sorted(zip(*(c.to_pylist() for c in found.columns)))
+    buckets = max(1, round(len(keys) / share / bucket_rows))
+    splitters = source.sparkSession.sparkContext.broadcast([keys[i * len(keys) // buckets] for i in range(1, buckets)])
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in cut(batches):
+            yield b.append_column("bucket", pa.array(bucket_numbers(
+                splitters.value, b["suffix"].to_pylist(), b["doc"].to_numpy(), b["start"].to_numpy())))
+
+    return source.mapInArrow(numbered, f"{SUFFIX}, bucket int").repartitionById(buckets, "bucket").drop("bucket")
+
+
 def _sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sort one bucket and mark suffixes equal to the one before them.
 
@@ -140,15 +191,12 @@ def _sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "suffix": pa.array([suffixes[r] if k else None for r, k in zip(rows.tolist(), kept.tolist())], pa.binary())})
 
 
-def sorted_suffixes(suffixes: DataFrame, only_later: bool = False) -> DataFrame:
-    """Add ``later`` to (doc, start, number, anchor, suffix): does an equal suffix stand earlier?
+def sorted_suffixes(buckets: DataFrame, only_later: bool = False) -> DataFrame:
+    """Add ``later`` to range-partitioned suffixes: does an equal suffix stand earlier?
 
     With ``only_later`` the other suffixes are not kept.
-
-    Equal suffixes are ordered by document and start, which are part of the range key,
-    so a string that a large share of documents holds is spread over several buckets.
     """
-    ranked = suffixes.repartitionByRange("suffix", "doc", "start").mapInArrow(_sort_bucket, SORTED)
+    ranked = buckets.mapInArrow(_sort_bucket, SORTED)
     ranked = stored(ranked.where("later OR edge") if only_later else ranked, "suffixes")
     edges = ranked.where("edge")
     first = edges.groupBy("suffix").agg(F.min(F.struct("doc", "start")).alias("first"))
@@ -159,12 +207,15 @@ def sorted_suffixes(suffixes: DataFrame, only_later: bool = False) -> DataFrame:
                   .withColumn("later", F.col("later") | F.coalesce("behind", F.lit(False))).drop("edge", "behind"))
 
 
-def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
+def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100,
+                   bucket_rows: int = 1 << 18) -> DataFrame:
     """(doc_id, spans): the byte spans [start, end) covered by strings that also start earlier.
 
     Strings have ``length`` bytes; earlier means in a document of smaller id or before it
     in the same one, overlaps included. Spans are as long as possible. Ids are unique
     integers; rows with a NULL id are left out. Documents without spans have no row.
+    A task sorts about ``bucket_rows`` suffixes of at most 168 bytes (for 100-byte
+    strings); more text gives more buckets.
     """
     if length < 2 * PIECE:
         raise ValueError(f"length must be at least {2 * PIECE} bytes")
@@ -180,7 +231,8 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     repeated = (named.mapInArrow(anchors, "anchor bigint, n bigint").groupBy("anchor").agg(F.sum("n").alias("n"))
                      .where("n > 1"))
-    known = spark.sparkContext.broadcast(_anchor_filter(repeated))
+    bitmap, total = _anchor_filter(repeated)
+    known = spark.sparkContext.broadcast(bitmap)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -199,10 +251,10 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     yield pa.RecordBatch.from_pydict({k: np.concatenate(v) for k, v in rows.items()} | {
                         "suffix": pa.array(suffixes, pa.binary())})
 
-    schema = "doc bigint, start bigint, number bigint, anchor bigint, suffix binary"
-    ranked = sorted_suffixes(named.mapInArrow(candidates, schema))
+    ranked = sorted_suffixes(in_buckets(named, candidates, total, bucket_rows))
     first = ranked.where(~F.col("later"))
-    shared = spark.sparkContext.broadcast(_anchor_filter(first.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")))
+    shared = spark.sparkContext.broadcast(
+        _anchor_filter(first.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))[0])
 
     def sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The suffixes whose anchor differing suffixes share, a bounded number at a time."""
@@ -219,7 +271,8 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     first = first.select("doc", "start", "number", "anchor", "suffix")
     twice = first.mapInArrow(window_hashes, "anchor bigint").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    repeating = spark.sparkContext.broadcast(_anchor_filter(twice))
+    bitmap, total = _anchor_filter(twice)
+    repeating = spark.sparkContext.broadcast(bitmap)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in sharing(batches):
@@ -231,7 +284,7 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 "number": np.ones(len(rows), np.int64), "anchor": b.column("anchor").to_numpy()[rows],
                 "suffix": pa.array([whole[p:p + length] for p in places[some].tolist()], pa.binary())})
 
-    single = sorted_suffixes(first.mapInArrow(windows, schema), only_later=True)
+    single = sorted_suffixes(in_buckets(first, windows, total, bucket_rows), only_later=True)
 
     @F.arrow_udf("array<struct<start: bigint, end: bigint>>")
     def merged(lists: pa.Array) -> pa.Array:

@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -188,9 +189,27 @@ def test_repeated_strings_equal_brute_force(docs, none):
             seen.add(data[i:i + 100])
         expected[r["doc_id"]] = np.frombuffer(data, np.uint8)[~gone].tobytes()
     assert kept_bytes(chunks.cut_spans(docs, suffixes.repeated_spans(docs))) == expected
+    assert kept_bytes(chunks.cut_spans(docs, suffixes.repeated_spans(docs, bucket_rows=300))) == expected
     assert suffixes.repeated_spans(none).count() == 0
 
 
+def test_more_suffixes_give_more_buckets_not_larger_ones(spark):
+    def cut(batches):
+        for b in batches:
+            ids = b.column(0).to_numpy()
+            # A third of the suffixes are equal.
+            strings = [b"same" * 25 if i % 3 == 0 else b"%099d" % (i * 7919 % 100_003) + b"\0" for i in ids.tolist()]
+            yield pa.RecordBatch.from_pydict({"doc": ids, "start": ids, "number": ids, "anchor": ids,
+                                              "suffix": pa.array(strings, pa.binary())})
+
+    for n in (6_000, 24_000):
+        buckets = suffixes.in_buckets(spark.range(n), cut, n, 1_000)
+        rows = [(r["part"], bytes(r["suffix"]), r["doc"]) for r in buckets.withColumn("part", F.spark_partition_id()).collect()]
+        sizes = collections.Counter(part for part, *_ in rows)
+        assert len(sizes) == n // 1_000 and max(sizes.values()) < 1_500
+        assert [r[0] for r in sorted(rows, key=lambda r: r[1:])] == sorted(r[0] for r in rows)
+
+
 def test_chunks_catch_copies_and_shifted_passages(docs, none):
     rows = by_id(docs)
     left = kept_bytes(chunks.cut_spans(docs, chunks.repeated_spans(docs)))
