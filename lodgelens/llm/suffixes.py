@@ -197,7 +197,7 @@ def sorted_suffixes(buckets: DataFrame, only_later: bool = False) -> DataFrame:
     With ``only_later`` the other suffixes are not kept.
     """
     ranked = buckets.mapInArrow(_sort_bucket, SORTED)
-    ranked = stored(ranked.where("later OR edge") if only_later else ranked, "suffixes")
+    ranked = stored(ranked.where("later OR edge") if only_later else ranked, "suffixes", compression="zstd")
     edges = ranked.where("edge")
     first = edges.groupBy("suffix").agg(F.min(F.struct("doc", "start")).alias("first"))
     # Two rows a bucket at most, so their number is bounded by that of partitions.
@@ -281,7 +281,7 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             rows = rows[some]
             yield pa.RecordBatch.from_pydict({
                 "doc": b.column("doc").to_numpy()[rows], "start": b.column("start").to_numpy()[rows] + inside[some],
-                "number": np.ones(len(rows), np.int64), "anchor": b.column("anchor").to_numpy()[rows],
+                "number": np.ones(len(rows), np.int64), "anchor": np.zeros(len(rows), np.int64),  # of no more use
                 "suffix": pa.array([whole[p:p + length] for p in places[some].tolist()], pa.binary())})
 
     single = sorted_suffixes(in_buckets(first, windows, total, bucket_rows), only_later=True)
