@@ -21,6 +21,9 @@ from lodgelens.llm.tokens import token_hashes
 MASKS = ("1110111", "11010111", "1101100101", "1010110011")
 #: An item too short for every mask is known by all its tokens, with the mask of its length.
 WHOLE = tuple("1" * n for n in range(1, min(map(len, MASKS))))
+#: Items of up to this many tokens are also known by 4 tokens in a row: the masks alone miss
+#: some of their copies in which a fifth of the tokens differ.
+SHORT = 16
 #: Bits of the filter that says which hashes can be the benchmark's, whatever its size.
 FILTER_BITS = 1 << 24
 
@@ -38,7 +41,7 @@ def seeds(tokens: np.ndarray, mask: str, number: int) -> np.ndarray:
 def _masks_for(n_tokens: int) -> list[int]:
     """The numbers of the masks, among MASKS and then WHOLE, that an item of this length is known by."""
     if n_tokens > len(WHOLE):
-        return list(range(len(MASKS)))
+        return [*range(len(MASKS)), *([len(MASKS) + 3] if n_tokens <= SHORT else [])]
     return [len(MASKS) + n_tokens - 1] if n_tokens else []
 
 
@@ -155,7 +158,9 @@ def _overlap(window: int, similarity: float):
             in_window = same[wide:] - same[:-wide]
             good = np.flatnonzero(in_window >= similarity * wide)
             if len(good):
-                s, e = int(good[0]), int(good[-1]) + wide
+                runs = np.split(good, np.flatnonzero(np.diff(good) > 1) + 1)
+                longest = max(runs, key=len)
+                s, e = int(longest[0]), int(longest[-1]) + wide
                 out.append({"from": low + s, "tokens": e - s, "equal": int(same[e] - same[s])})
             else:
                 out.append(None)
@@ -164,6 +169,23 @@ def _overlap(window: int, similarity: float):
     return overlap
 
 
+def _compared(passages: DataFrame, known: DataFrame, tokens: DataFrame, window: int, similarity: float) -> DataFrame:
+    """Passages laid against the items of ``known`` whose seeds they hold, where they overlap."""
+    hits = passages.select("passage", F.explode("hits").alias("hit")).select("passage", "hit.seed", "hit.at")
+    shifts = (hits.join(known.select("item", "seed", F.col("at").alias("item_at")), "seed")
+                  .select("passage", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
+    return (shifts.join(passages.drop("hits"), "passage").join(tokens, "item")
+                  .withColumn("overlap", _overlap(window, similarity)("tokens", "item_tokens", "shift"))
+                  .where("overlap IS NOT NULL"))
+
+
+def _seeds_and_passages(docs: DataFrame, items: DataFrame, doc_id: str, item_id: str, text: str,
+                        window: int) -> tuple[DataFrame, DataFrame]:
+    known = stored(_benchmark_seeds(items.where(F.col(item_id).isNotNull()), item_id, text), "benchmark")
+    return known, stored(_passages(docs.where(F.col(doc_id).isNotNull()), doc_id, text, known, window).withColumn(
+        "passage", F.monotonically_increasing_id()), "passages")
+
+
 def benchmark_overlaps(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id",
                        text: str = "text", window: int = 20, similarity: float = 0.8) -> DataFrame:
     """Passages that documents share with benchmark items, up to substituted tokens.
@@ -175,15 +197,8 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id"
     NULL texts share nothing. Ids are integers; rows with a NULL id can't be named and are
     left out.
     """
-    known = stored(_benchmark_seeds(items.where(F.col(item_id).isNotNull()), item_id, text), "benchmark")
-    passages = stored(_passages(docs.where(F.col(doc_id).isNotNull()), doc_id, text, known, window).withColumn(
-        "passage", F.monotonically_increasing_id()), "passages")
-    hits = passages.select("passage", F.explode("hits").alias("hit")).select("passage", "hit.seed", "hit.at")
-    shifts = (hits.join(known.select("item", "seed", F.col("at").alias("item_at")), "seed")
-                  .select("passage", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
-    compared = (shifts.join(passages.drop("hits"), "passage").join(_item_tokens(items, item_id, text), "item")
-                      .withColumn("overlap", _overlap(window, similarity)("tokens", "item_tokens", "shift"))
-                      .where("overlap IS NOT NULL"))
+    known, passages = _seeds_and_passages(docs, items, doc_id, item_id, text, window)
+    compared = _compared(passages, known, _item_tokens(items, item_id, text), window, similarity)
     best = F.max(F.struct(F.col("overlap.tokens").alias("n_tokens"), F.col("overlap.equal").alias("n_equal"),
                           (F.col("start") + F.col("overlap.from")).alias("start")))
     return (compared.groupBy("doc", "item").agg(best.alias("best"))
@@ -191,6 +206,22 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id"
                             "best.n_equal"))
 
 
+def contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id",
+                 text: str = "text", window: int = 20, similarity: float = 0.8) -> DataFrame:
+    """The ids (doc_id) of documents that share a passage with any benchmark item.
+
+    The same documents as in ``benchmark_overlaps``, without a row for each item: every
+    seed first stands for one item only, and documents found that way are done. So a
+    passage that many documents and items share isn't compared for every pair of them.
+    """
+    known, passages = _seeds_and_passages(docs, items, doc_id, item_id, text, window)
+    tokens = _item_tokens(items, item_id, text)
+    one = known.groupBy("seed").agg(F.min(F.struct("item", "at")).alias("first")).select("seed", "first.*")
+    found = stored(_compared(passages, one, tokens, window, similarity).select("doc").distinct(), "contaminated")
+    others = _compared(passages.join(found, "doc", "left_anti"), known, tokens, window, similarity)
+    return found.union(others.select("doc").distinct()).withColumnRenamed("doc", doc_id)
+
+
 def drop_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id",
                       text: str = "text") -> DataFrame:
     """The rows of ``docs`` that share no passage with the benchmark.
@@ -199,6 +230,6 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
     id are searched too.
     """
     key = F.xxhash64(text)
-    found = benchmark_overlaps(docs.select(key.alias(doc_id), text), items.select(key.alias(item_id), text).distinct(),
-                               doc_id, item_id, text).select(F.col(doc_id).alias("_key")).distinct()
+    found = contaminated(docs.select(key.alias(doc_id), text), items.select(key.alias(item_id), text).distinct(),
+                         doc_id, item_id, text).select(F.col(doc_id).alias("_key"))
     return docs.join(stored(found, "contaminated"), key == F.col("_key"), "left_anti").select(*docs.columns)

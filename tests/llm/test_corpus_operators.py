@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import functools
+import itertools
 import random
 import re
 
@@ -174,6 +175,35 @@ def test_short_items_and_documents_without_id_are_searched(spark):
     assert {(r["doc_id"], r["text"]) for r in left} == {(2, "who wrote it, Hamlet"), (5, "a b c d e x f"), (None, "nothing")}
 
 
+def test_all_allowed_substitutions_in_short_items_are_found(spark):
+    # Items of made-up words, and every copy of them with as many other words as are allowed.
+    items = {n: [f"i{n}w{k}" for k in range(n)] for n in (7, 8, 10, 12, 15, 16, 20)}
+    copies = [(n, " ".join("x" if k in out else w for k, w in enumerate(words)))
+              for n, words in items.items() for out in itertools.combinations(range(n), n // 5)]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(copies)], "doc_id long, text string").repartition(4)
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_overlaps(docs, benchmark).collect()}
+    assert found == {(i, n) for i, (n, _) in enumerate(copies)}
+
+
+def test_stretches_hold_no_bad_window_and_a_shared_opening_drops_each_document(spark, monkeypatch):
+    words = [f"w{k}" for k in range(70)]
+    broken = " ".join([*words[:25], *["other"] * 10, *words[35:]])
+    found = decontamination.benchmark_overlaps(frame(spark, [broken]), spark.createDataFrame(
+        [(1, " ".join(words))], "item_id long, text string")).first()
+    assert (found["start"], found["n_tokens"], found["n_equal"]) == (31, 39, 35)
+
+    opening = " ".join(f"o{k}" for k in range(30))
+    docs = spark.createDataFrame([(i, f"{opening} d{i} " * 2) for i in range(40)] + [(40, "clean text"), (None, None)],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, f"{opening} b{i} c{i}") for i in range(50)], "item_id long, text string")
+    rows, compare = [], decontamination._compared
+    monkeypatch.setattr(decontamination, "_compared", lambda *a: rows.append(compare(*a)) or rows[-1])
+    kept = decontamination.drop_contaminated(docs, benchmark)
+    assert [r["doc_id"] for r in kept.orderBy("doc_id").collect()] == [None, 40]
+    assert rows[0].count() < 40 * 10 and rows[1].count() == 0
+
+
 def kept_bytes(df):
     return {r["doc_id"]: bytes(r["kept"]) for r in df.collect()}
 
