@@ -21,7 +21,7 @@ from lodgelens.operators.relational import spread, union
 from lodgelens.operators.sentiment import apply_text_scorer, sentiment_label
 from lodgelens.operators.stats import column_profile
 from lodgelens.plans import calendar as cal
-from lodgelens.plans import cleaning, evidence, features, incremental, market, modeling, rankings, refresh
+from lodgelens.plans import cleaning, demand, evidence, features, incremental, market, modeling, rankings, refresh
 from lodgelens.plans import responsiveness as resp
 from lodgelens.plans import review_text
 from lodgelens.plans import reviews as rev
@@ -444,6 +444,17 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.rating_prediction(store.read("model_frame", store.write("model_frame", frame)))
 
 
+def night_demand(spark: SparkSession, data_dir: str, start: str = "2024-01-01") -> DataFrame:
+    """How likely each night from ``start`` on is to be taken, learned from the nights before it."""
+    day = F.lit(start).cast("date")
+    latest = cal.calendar_latest(raw_calendar(spark, data_dir))
+    # Stored once, so that the passes of the fit don't merge the calendar again.
+    store = store_for(spark, data_dir, "staging")
+    history = store.read("demand_history", store.write(
+        "demand_history", demand.demand_history(latest.where(F.col("date") < day))))
+    return demand.night_demand(latest.where(F.col("date") >= day), history, raw_listings(spark, data_dir))
+
+
 # ---------------------------------------------------------------- external scorers
 def review_sentiment_external_scorer(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
     """Review rates from labels of a caller-supplied Python scorer, run in Arrow batches.
