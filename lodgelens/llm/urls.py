@@ -15,71 +15,44 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Made-up URLs of sites that a text corpus should leave out (gambling, pills, adult
-#: content, link farms, ad trackers) and, below, of ordinary sites.
-BLOCKED_URLS = """
-https://www.casino-royal.example.com/en/12
-https://best-casino.example.net/play
-http://online-casino-win.example.org/fr/3.html
-https://poker-bets.example.com/index
-https://free-bets-today.example.net/en/77/
-http://m.sport-bets.example.org/de/5
-https://slots-win-big.example.com/es/
-http://cheap-pills-online.example.com/en/4
-https://blog.buy-cheap-pills.example.net/order
-http://pharma-pills.example.org/fr/91
-https://cheap-viagra.example.com/en/8.html
-http://www.adult-video.example.net/en/6
-https://adult-x-cams.example.com/es/14
-http://xxx-adult.example.org/de/2
-https://m.sexy-adult-dating.example.com/fr/7
-http://spam-links.example.net/en/31
-https://link-farm-spam.example.org/en/9
-https://seo-farm.example.com/page/2
-http://blog.content-farm.example.net/de/18
-https://ads-server.example.com/en/55
-http://track-ads.example.net/click
-https://m.ad-tracker.example.org/fr/1
-https://ads-track-pixel.example.com/es/6
-http://popup-ads.example.net/en/3.html
-http://quick-loans-cheap.example.com/en/20
-https://free-money-win.example.org/en/2
+#: Words in names of sites that a text corpus should leave out: gambling, pills, adult content,
+#: money schemes, counterfeits, pirated files, ad servers, link sellers, scareware.
+UNWANTED_WORDS = """
+casino roulette jackpot slots poker bets betting odds sportsbook wager bingo blackjack lottery gambling apuestas wetten
+pharmacy pills viagra cialis steroids painkillers prescription slimming tablets
+sex sexy porn xxx nude adult escort milf webcam cams dating singles fetish erotik hookup
+payday loans cash credit money profit rich winner prize giveaway crypto forex bitcoin debt investment
+replica fake outlet discount cheap deals warez crack keygen torrent pirate serial
+ads adserver banner popup popunder tracker tracking pixel click affiliate traffic redirect beacon
+seo backlinks linkfarm spam followers essay clickbait parked doorway virus infected cleaner codec
 """
-ALLOWED_URLS = """
-https://www.cityherald.example.com/en/12
-https://blog.gardening.example.net/en/4
-http://library.example.org/fr/3.html
-https://riverton.example.com/index
-https://m.weathering.example.net/en/77/
-http://museum.example.org/de/5
-https://www.thinkers.example.com/es/
-http://recipes.example.com/en/4
-https://blog.mountains.example.net/about
-http://universitat.example.org/fr/91
-https://handwritten.example.com/en/8.html
-http://www.theatre.example.net/en/6
-https://opensource.example.com/es/14
-http://station.example.org/de/2
-https://m.northern.example.com/fr/7
-http://history.example.net/en/31
-https://research.example.org/en/9
-https://teaching.example.com/page/2
-http://blog.traveller.example.net/de/18
-https://science.example.com/en/55
-http://other.example.net/article
-https://m.nations.example.org/fr/1
-https://editions.example.com/es/6
-http://orchestra.example.net/en/3.html
-http://townhall.example.com/en/20
-https://letters.example.org/en/2
-https://health.example.net/en/670
-https://www.inthenews.example.com/en/148
+#: Words in names of ordinary sites: news, public bodies, schools, health, science, hobbies, travel.
+ORDINARY_WORDS = """
+gazette courier report herald journal times press magazine editorial review
+library museum archive council parliament ministry court police embassy townhall stadt mairie ayuntamiento gobierno
+university college school lecture teacher student kindergarten academy institute faculty
+hospital doctor nursing clinic dentist surgery patient wellbeing
+physics chemistry biology astronomy geology mathematics history philosophy language grammar dictionary encyclopedia
+recipe kitchen bakery bread soup garden orchard flower farm harvest cheese cuisine
+mountain river valley harbour coast island forest weather climate ocean lighthouse bridge
+railway ferry airport station bicycle travel hiking camping guesthouse village
+football swimming chess rowing athletics sailing running gymnastics
+orchestra choir theatre painting sculpture pottery poetry novel film photography architecture concert
+python software database linux engineering electronics robotics compiler
+family children animal bird wildlife shelter church charity volunteer community association foundation heritage
+furniture carpenter knitting clock bookshop insurance energy water housing consumer translation
 """
+#: Words in names of both kinds of sites.
+COMMON_WORDS = "online my the best world club shop info net live free city web home center group direct daily new one".split()
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The labelled URLs above as (url, blocked double)."""
-    rows = [(u, 1.0) for u in BLOCKED_URLS.split()] + [(u, 0.0) for u in ALLOWED_URLS.split()]
+    """A small table of made-up URLs as (url, blocked double), three for each word above."""
+    rows = []
+    for words, blocked in ((UNWANTED_WORDS, 1.0), (ORDINARY_WORDS, 0.0)):
+        for i, word in enumerate(words.split()):
+            common = COMMON_WORDS[i % len(COMMON_WORDS)]
+            rows += [(f"https://{host}.example/", blocked) for host in (word, f"{common}-{word}", f"{word}{common}")]
     return spark.createDataFrame(rows, "url string, blocked double")
 
 
@@ -119,22 +92,23 @@ def _grams(lengths: Iterable[int]) -> Column:
     return F.flatten(F.array(*(of(name, n) for name in ("host", "path") for n in lengths)))
 
 
-def train_url_classifier(labelled: DataFrame, features: int = 1 << 14) -> PipelineModel:
+def train_url_classifier(labelled: DataFrame, features: int = 1 << 18) -> PipelineModel:
     """Fit the classifier on a small table (url, blocked 0 or 1)."""
     grams = add_host_and_path(labelled).withColumn("_grams", _grams((3, 4, 5)))
     return Pipeline(stages=[
         HashingTF(numFeatures=features, binary=True, inputCol="_grams", outputCol="_features"),
-        LogisticRegression(featuresCol="_features", labelCol="blocked", regParam=0.01, standardization=False,
+        LogisticRegression(featuresCol="_features", labelCol="blocked", regParam=0.001, standardization=False,
                            predictionCol="_prediction", probabilityCol="_probability", rawPredictionCol="_raw"),
     ]).fit(grams)
 
 
 def judge_urls(pages: DataFrame, allow: Iterable[str], block: Iterable[str], model: PipelineModel,
-               url: str = "url") -> DataFrame:
+               url: str = "url", block_above: float = 0.8) -> DataFrame:
     """Add host, path, rule, verdict (``allow`` or ``block``) and block_score (0 to 1).
 
     The longest rule that fits decides; without one the classifier does, by whether its
-    score exceeds one half. Columns of these names are replaced. NULL and malformed URLs
+    score exceeds ``block_above``. That is more than one half because names made of unknown
+    words score near it, and most sites are ordinary. Columns of these names are replaced. NULL and malformed URLs
     have an empty host and path and are judged on those.
     """
     allow, block = set(allow), set(block)
@@ -142,5 +116,5 @@ def judge_urls(pages: DataFrame, allow: Iterable[str], block: Iterable[str], mod
     score = vector_to_array("_probability")[1]
     ruled = scored.withColumns({"rule": longest_rule(allow | block), "block_score": score})
     verdict = (F.when(F.col("rule").isin(*block), "block").when(F.col("rule").isNotNull(), "allow")
-                .when(F.col("block_score") > 0.5, "block").otherwise("allow"))
+                .when(F.col("block_score") > block_above, "block").otherwise("allow"))
     return ruled.withColumn("verdict", verdict).drop("_grams", "_features", "_raw", "_probability", "_prediction")

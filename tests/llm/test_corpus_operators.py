@@ -147,6 +147,24 @@ def test_url_rules_and_classifier(spark):
     assert (found[0]["host"], found[0]["path"]) == ("www.site.org", "/a") and found[5]["host"] == found[6]["path"] == ""
 
 
+# Made-up names of unwanted and ordinary sites, which share no word with the labelled ones.
+UNSEEN_BLOCKED = """gamblers-den pokies-megawin bookmakers pharma-tabs viagras pornhouse camgirls naked-babes loanshark bitcoins
+replicas crackz adserving popups linkfarms spammy casinos sexcams escorts lotto trackers hotties moneymaker profits""".split()
+UNSEEN_ALLOWED = """botanical-society tramway seabirds cathedral-bells beekeepers violin-makers handball-union vineyards tribune
+senate-records nurses bakers-guild geography zoology watercolours planetarium playground embroidery telescope canal-boats
+midwives algebra cyclists songbook""".split()
+
+
+def test_url_classifier_on_sites_with_unseen_names(spark):
+    cases = [(f"https://{name}.example/en/4", verdict) for verdict, names in (("block", UNSEEN_BLOCKED), ("allow", UNSEEN_ALLOWED))
+             for name in names]
+    known = {*urls.UNWANTED_WORDS.split(), *urls.ORDINARY_WORDS.split(), *urls.COMMON_WORDS}
+    assert not known & {word for url, _ in cases for word in re.findall("[a-z]+", url.split("/")[2])}
+    found = urls.judge_urls(spark.createDataFrame(cases, "url string, expected string"), [], [],
+                            urls.train_url_classifier(urls.labelled_urls(spark)))
+    assert found.where("verdict = expected").count() >= 0.7 * len(cases)
+
+
 def test_benchmark_passages_are_found_despite_substitutions(spark, none):
     plain = texts(5, 12)
     item = plain[0].split()[:40]
