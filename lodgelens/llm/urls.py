@@ -92,7 +92,7 @@ def _grams(lengths: Iterable[int]) -> Column:
     return F.flatten(F.array(*(of(name, n) for name in ("host", "path") for n in lengths)))
 
 
-def train_url_classifier(labelled: DataFrame, features: int = 1 << 18) -> PipelineModel:
+def train_url_classifier(labelled: DataFrame, features: int = 1 << 16) -> PipelineModel:
     """Fit the classifier on a small table (url, blocked 0 or 1)."""
     grams = add_host_and_path(labelled).withColumn("_grams", _grams((3, 4, 5)))
     return Pipeline(stages=[
