@@ -9,7 +9,9 @@ BPE does. The model is serialised directly from the vocabulary, nothing is train
 from __future__ import annotations
 
 import base64
+import functools
 import os
+import re
 import struct
 from collections.abc import Callable
 
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++"""
                  r"""|\s+(?!\S)|\s+""")
 
-#: Pre-tokens whose ids a task remembers before it starts afresh; bounds its memory.
+#: Pre-tokens whose ids a process remembers before it starts afresh; bounds its memory.
 REMEMBERED = 500_000
 #: New pre-tokens encoded at a time, as sentencepiece slows down on long input.
 TOGETHER = 256
@@ -77,15 +79,35 @@ def sentencepiece_model(pieces: list[bytes]) -> bytes:
     return bytes(out)
 
 
-def text_encoder(pieces: list[bytes]) -> Callable[[str], bytes]:
-    """A function from a text to its ids, packed as little-endian unsigned 32-bit integers.
+@functools.cache
+def text_splitter() -> Callable[[str], list[str]]:
+    """A function from a text to its pre-tokens by SPLIT_PATTERN.
 
-    Pre-tokens not met before are encoded together, set apart by a character that no
-    piece holds: nothing merges across it, and it comes back as the unknown id.
+    Python's own engine is over twice as fast, but has no Unicode properties. Up to U+FFFF
+    they are spelt out as ranges for it; texts with characters above go to the other engine.
     """
     import regex
+    # No range spans the surrogates, as neither of their neighbours is a letter, number or space.
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    letters, numbers, spaces = ("".join(f"\\u{ord(run[0]):04x}-\\u{ord(run[-1]):04x}" for run in regex.findall(kind, characters))
+                                for kind in (r"\p{L}+", r"\p{N}+", r"\s+"))
+    # Most pre-tokens are words, so these are tried first.
+    low = re.compile(rf" ?[{letters}]++| ?[{numbers}]++|'(?:[stmd]|re|ve|ll)| ?[^{spaces}{letters}{numbers}]++"
+                     rf"|[{spaces}]+(?![^{spaces}])|[{spaces}]+").findall
+    high, any_split = re.compile("[\U00010000-\U0010ffff]").search, regex.compile(SPLIT_PATTERN).findall
+    return lambda text: low(text) if text.isascii() or not high(text) else any_split(text)
+
+
+@functools.lru_cache(maxsize=1)
+def text_encoder(pieces: tuple[bytes, ...]) -> Callable[[str], bytes]:
+    """A function from a text to its ids, packed as little-endian unsigned 32-bit integers.
+
+    Later tasks of a process get the same function, with the pre-tokens it remembers.
+    Those not met before are encoded together, set apart by a character that no piece
+    holds: nothing merges across it, and it comes back as the unknown id.
+    """
     import sentencepiece
-    split = regex.compile(SPLIT_PATTERN).findall
+    split = text_splitter()
     processor = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(pieces))
     characters = dict(enumerate(byte_characters())) | {0x2400: 0x2400}
     apart, unknown = chr(0x2400), len(pieces)
@@ -101,17 +123,12 @@ def text_encoder(pieces: list[bytes]) -> Callable[[str], bytes]:
 
     def encode(text: str) -> bytes:
         tokens = split(text)
-        ids = list(map(known.get, tokens))
-        missing = [i for i, found in enumerate(ids) if found is None]
-        new = list({tokens[i] for i in missing})
         if len(known) > REMEMBERED:
             known.clear()
+        new = list(set(tokens).difference(known))
         for first in range(0, len(new), TOGETHER):
             learn(new[first:first + TOGETHER])
-        for i in missing:
-            # Ids found above outlast a fresh start, missing ones have just been learned.
-            ids[i] = known[tokens[i]]
-        return b"".join(ids)
+        return b"".join(map(known.__getitem__, tokens))
 
     return encode
 
@@ -122,14 +139,12 @@ def encode_bpe(docs: DataFrame, text: str = "text", path: str | None = None) ->
     NULL and empty texts have no tokens. Columns of these names are replaced; all
     others are kept.
     """
-    pieces = vocabulary(path)
-    ready: list[Callable[[str], bytes]] = []
+    pieces = tuple(vocabulary(path))
 
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
-        if not ready:
-            ready.append(text_encoder(pieces))
-        return pa.array((ready[0](t.as_py() or "") for t in texts), pa.binary())
+        encode = text_encoder(pieces)
+        return pa.array((encode(t.as_py() or "") for t in texts), pa.binary())
 
     return (docs.withColumn("token_ids", ids(F.col(text)))
                 .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long")))

@@ -61,6 +61,16 @@ def test_bpe_matches_tiktoken_and_restores_the_bytes(docs, none):
     assert byte_bpe.encode_bpe(none).count() == 0
 
 
+def test_bpe_splits_as_its_pattern_says_and_remembers_across_tasks():
+    import regex
+    split, rng = regex.compile(byte_bpe.SPLIT_PATTERN).findall, random.Random(3)
+    every = [chr(c) for c in range(0x11000) if not 0xD800 <= c < 0xE000]
+    mixed = ["".join(rng.choices("aZé9² \n\t\x1c\x85\u3000'’.slrevd日🙂"[:20 + i % 3], k=40)) for i in range(3000)]
+    for text in [*mixed, *(f"a{c} {c}{c}1{c}  {c}'s{c}\n{c}" for c in every)]:
+        assert byte_bpe.text_splitter()(text) == split(text), ascii(text)
+    assert byte_bpe.text_encoder(tuple(byte_bpe.vocabulary())) is byte_bpe.text_encoder(tuple(byte_bpe.vocabulary()))
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i + 1, i) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     found = {r["node"]: r["component"] for r in
