@@ -10,7 +10,7 @@ others are looked up by a join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -96,17 +96,37 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def _merged(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct sequences of several arrays in order, and the sum of each one's counts."""
+    found = np.concatenate(grams)
+    order = np.argsort(found, kind="stable")
+    found = found[order]
+    firsts = np.flatnonzero(np.diff(found, prepend=-1))
+    return found[firsts], np.add.reduceat(np.concatenate(counts)[order], firsts)
+
+
+def count_grams(blocks: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct sequences of all blocks in order, and how often each occurs.
+
+    Blocks wait until they hold as many sequences as are merged already, so that each
+    sequence is merged a few times only, however many blocks there are.
+    """
+    grams, counts, waiting = [np.empty(0, np.int64)], [np.empty(0, np.int64)], 0
+    for block in blocks:
+        new, n = np.unique(block, return_counts=True)
+        grams.append(new)
+        counts.append(n)
+        waiting += len(new)
+        if waiting > max(len(grams[0]), BLOCK):
+            merged, sums = _merged(grams, counts)
+            grams, counts, waiting = [merged], [sums], 0
+    return _merged(grams, counts) if waiting else (grams[0], counts[0])
+
+
 def count_contexts(docs: DataFrame, text: str = "text") -> DataFrame:
     """(gram, n): how often each byte follows each context of ORDER bytes in all of ``docs``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-        for b in batches:
-            for _, found in _blocks(b.column(0)):
-                new, n = np.unique(found, return_counts=True)
-                merged = np.concatenate((grams, new))
-                order = np.argsort(merged, kind="stable")
-                firsts = np.flatnonzero(np.diff(merged[order], prepend=-1))
-                grams, counts = merged[order][firsts], np.add.reduceat(np.concatenate((counts, n))[order], firsts)
+        grams, counts = count_grams(found for b in batches for _, found in _blocks(b.column(0)))
         for at in range(0, len(grams), 1 << 16):
             yield pa.RecordBatch.from_pydict({"gram": grams[at:at + (1 << 16)], "n": counts[at:at + (1 << 16)]})
 
@@ -212,7 +232,8 @@ def add_score(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str =
             yield pa.RecordBatch.from_arrays([*keys.columns, pa.nulls(len(keys), pa.int64()), pa.array(np.zeros(len(keys))),
                                               pa.array(np.ones(len(keys), np.int64))], names)
             for of, grams in _blocks(b["text"]):
-                quotient, slot = np.divmod(grams, SLOTS)
+                quotient = grams // SLOTS  # with the next line over twice as fast as divmod
+                slot = grams - quotient * SLOTS
                 found = known[slot] == quotient
                 first, last = int(of[0]), int(of[-1]) + 1
                 sums = np.bincount(of[found] - first, log10[slot[found]], last - first)

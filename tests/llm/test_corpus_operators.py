@@ -71,6 +71,18 @@ def test_bpe_splits_as_its_pattern_says_and_remembers_across_tasks():
     assert byte_bpe.text_encoder(tuple(byte_bpe.vocabulary())) is byte_bpe.text_encoder(tuple(byte_bpe.vocabulary()))
 
 
+def test_counting_merges_each_sequence_a_few_times_only(monkeypatch):
+    blocks = [np.random.default_rng(i).integers(0, 60_000, 2_000) for i in range(200)]
+    merge, sizes = language_model._merged, []
+    monkeypatch.setattr(language_model, "_merged", lambda grams, n: sizes.append(sum(map(len, grams))) or merge(grams, n))
+    monkeypatch.setattr(language_model, "BLOCK", 2_000)
+    grams, counts = language_model.count_grams(blocks)
+    expected = np.unique(np.concatenate(blocks), return_counts=True)
+    assert np.array_equal(grams, expected[0]) and np.array_equal(counts, expected[1])
+    assert sum(sizes) < 3 * sum(map(len, blocks))
+    assert [len(a) for a in language_model.count_grams([])] == [0, 0]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i + 1, i) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     found = {r["node"]: r["component"] for r in
