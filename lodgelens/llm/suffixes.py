@@ -6,13 +6,15 @@ one anchor are read as one suffix. Suffixes whose anchor stands only once in the
 can't repeat and are left out. The others are range-partitioned by their leading bytes
 with sampled splitters, sorted in their buckets by multikey quicksort and compared with
 their neighbours, across bucket boundaries too. Where differing suffixes share an
-anchor, their single windows are compared the same way, but for windows whose hash
-stands only once.
+anchor, they are cut to the windows whose hash repeats, and what is left is compared the
+same way: first whole, then, where it still differs, window by window. The hashes are
+counted in partitions by their leading bits, so no task needs to know all of them.
 """
 
 from __future__ import annotations
 
 import bisect
+import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,6 +31,8 @@ BLOCK, PLACE_BITS = 1 << 21, 24
 FILTER_BITS = 1 << 27
 #: About how many suffixes are read to choose the splitters of the buckets.
 SAMPLE = 1 << 16
+#: Suffixes whose windows are hashed together.
+PACK = 1 << 12
 
 
 def _piece_hashes(data: np.ndarray, size: int = PIECE) -> np.ndarray:
@@ -86,18 +90,19 @@ def _may_hold(bitmap: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return known
 
 
-def _single_windows(b: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, bytes, np.ndarray, np.ndarray]:
-    """Each window of a batch of suffixes: its row, its place in the row, and in the joined bytes; its hash."""
-    suffixes, numbers = b.column("suffix").to_pylist(), b.column("number").to_numpy()
-    whole, ends = b"".join(suffixes), np.cumsum(np.fromiter(map(len, suffixes), np.int64, len(suffixes)))
+def _single_windows(numbers: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each window of joined suffixes: its row, its place in the row, and in the joined bytes."""
+    sizes = numbers + length - 1
     rows = np.repeat(np.arange(len(numbers)), numbers)
     inside = np.arange(len(rows)) - np.repeat(np.cumsum(numbers) - numbers, numbers)
-    places = (ends - numbers - length + 1)[rows] + inside
+    return rows, inside, (np.cumsum(sizes) - sizes)[rows] + inside
+
+
+def _window_hashes(places: np.ndarray, whole: bytes, length: int) -> np.ndarray:
     size = 1 << (length.bit_length() - 1)
     pieces = _piece_hashes(np.frombuffer(whole, np.uint8), size)
     # Two pieces that overlap cover the window.
-    hashes = pieces[places] * np.uint64(0x9E3779B97F4A7C15) + pieces[places + length - size]
-    return rows, inside, whole, places, hashes.view(np.int64)
+    return pieces[places] * np.uint64(0x9E3779B97F4A7C15) + pieces[places + length - size]
 
 
 def multikey_order(columns: list[np.ndarray]) -> np.ndarray:
@@ -207,6 +212,90 @@ def sorted_suffixes(buckets: DataFrame, only_later: bool = False) -> DataFrame:
                   .withColumn("later", F.col("later") | F.coalesce("behind", F.lit(False))).drop("edge", "behind"))
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the suffixes of about PACK rows to one row."""
+    some: list[pa.RecordBatch] = []
+
+    def pack() -> pa.RecordBatch:
+        table = pa.Table.from_batches(some)
+        some.clear()
+        return pa.RecordBatch.from_pydict({c: [table[c].to_numpy().tobytes()] for c in ("doc", "start", "number")} | {
+            "suffix": [b"".join(table["suffix"].to_pylist())], "windows": [int(table["number"].to_numpy().sum())]})
+
+    for b in batches:
+        for at in range(0, b.num_rows, PACK):
+            some.append(b.slice(at, PACK))
+            if sum(part.num_rows for part in some) >= PACK:
+                yield pack()
+    if some:
+        yield pack()
+
+
+def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each hash of a partition a byte that says whether it stands there twice."""
+    table = pa.Table.from_batches(batches) if (batches := [b for b in batches if b.num_rows]) else None
+    if table is None:
+        return
+    lists = table["hashes"].to_pylist()
+    hashes = np.frombuffer(b"".join(lists), np.uint32)
+    order = np.argsort(hashes)
+    same = np.flatnonzero(np.diff(hashes[order]) == 0)
+    twice = np.zeros(len(hashes), np.uint8)
+    twice[order[same]] = twice[order[same + 1]] = 1
+    ends = np.cumsum([len(x) // 4 for x in lists])[:-1]
+    yield pa.RecordBatch.from_pydict({"pack": table["pack"].to_numpy(), "part": table["part"].to_numpy(),
+                                      "twice": [part.tobytes() for part in np.split(twice, ends)]})
+
+
+def repeating_parts(suffixes: DataFrame, length: int, part_windows: int) -> DataFrame:
+    """The suffixes cut to their windows whose hash stands in another place too.
+
+    Hashes are partitioned by their leading bits, about ``part_windows`` in each partition
+    whatever the size of the corpus, so 32 further bits tell them apart but for one in some
+    thousands. A pack sends a hash once, so a frequent window doesn't fill a partition.
+    """
+    packs = stored(suffixes.select("doc", "start", "number", "suffix").mapInArrow(
+        _packed, "doc binary, start binary, number binary, suffix binary, windows bigint").withColumn(
+        "pack", F.monotonically_increasing_id()), "packs", compression="zstd")
+    parts = (packs.agg(F.sum("windows")).first()[0] or 0) // part_windows + 1
+    bounds = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+
+    def windows_of(row: dict) -> tuple[np.ndarray, ...]:
+        rows, inside, places = _single_windows(np.frombuffer(row["number"], np.int64), length)
+        return rows, inside, places, _window_hashes(places, row["suffix"], length)
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for i in range(b.num_rows):
+                row = b.slice(i, 1).to_pylist()[0]
+                seen = np.unique(windows_of(row)[-1])
+                yield pa.RecordBatch.from_pydict({
+                    "pack": np.full(parts, row["pack"]), "part": np.arange(parts, dtype=np.int32),
+                    "hashes": [x.astype(np.uint32).tobytes() for x in np.split(seen, np.searchsorted(seen, bounds))]})
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for i in range(b.num_rows):
+                row = b.slice(i, 1).to_pylist()[0]
+                rows, inside, places, found = windows_of(row)
+                _, which, n = np.unique(found, return_inverse=True, return_counts=True)
+                twice = np.frombuffer(b"".join([x["twice"] for x in row["found"]]), np.uint8)
+                some = np.flatnonzero(((n > 1) | (twice > 0))[which])
+                first = np.flatnonzero((np.diff(some, prepend=-2) > 1) | (np.diff(rows[some], prepend=-1) > 0))
+                numbers, some = np.diff(np.append(first, len(some))), some[first]
+                yield pa.RecordBatch.from_pydict({
+                    "doc": np.frombuffer(row["doc"], np.int64)[rows[some]],
+                    "start": np.frombuffer(row["start"], np.int64)[rows[some]] + inside[some],
+                    "number": numbers, "anchor": np.zeros(len(some), np.int64),  # of no more use
+                    "suffix": pa.array([row["suffix"][p:p + n + length - 1] for p, n in zip(
+                        places[some].tolist(), numbers.tolist())], pa.binary())})
+
+    twice = (packs.select("pack", "number", "suffix").mapInArrow(hashes, "pack bigint, part int, hashes binary")
+                  .repartitionById(parts, "part").mapInArrow(_repeats, "pack bigint, part int, twice binary")
+                  .groupBy("pack").agg(F.sort_array(F.collect_list(F.struct("part", "twice"))).alias("found")))
+    return stored(packs.join(twice, "pack").mapInArrow(cut, SUFFIX), "parts", compression="zstd")
+
+
 def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100,
                    bucket_rows: int = 1 << 18) -> DataFrame:
     """(doc_id, spans): the byte spans [start, end) covered by strings that also start earlier.
@@ -265,26 +354,23 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 if b.num_rows:
                     yield b
 
-    def window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in sharing(batches):
-            yield pa.RecordBatch.from_pydict({"anchor": _single_windows(b, length)[-1]})
-
-    first = first.select("doc", "start", "number", "anchor", "suffix")
-    twice = first.mapInArrow(window_hashes, "anchor bigint").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    bitmap, total = _anchor_filter(twice)
-    repeating = spark.sparkContext.broadcast(bitmap)
-
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in sharing(batches):
-            rows, inside, whole, places, hashes = _single_windows(b, length)
-            some = _may_hold(repeating.value, hashes)
-            rows = rows[some]
-            yield pa.RecordBatch.from_pydict({
-                "doc": b.column("doc").to_numpy()[rows], "start": b.column("start").to_numpy()[rows] + inside[some],
-                "number": np.ones(len(rows), np.int64), "anchor": np.zeros(len(rows), np.int64),  # of no more use
-                "suffix": pa.array([whole[p:p + length] for p in places[some].tolist()], pa.binary())})
-
-    single = sorted_suffixes(in_buckets(first, windows, total, bucket_rows), only_later=True)
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1024):
+                b = whole.slice(at, 1024)
+                joined = b"".join(b["suffix"].to_pylist())
+                rows, inside, places = _single_windows(b["number"].to_numpy(), length)
+                yield pa.RecordBatch.from_pydict({
+                    "doc": b["doc"].to_numpy()[rows], "start": b["start"].to_numpy()[rows] + inside,
+                    "number": np.ones(len(rows), np.int64), "anchor": np.zeros(len(rows), np.int64),
+                    "suffix": pa.array([joined[p:p + length] for p in places.tolist()], pa.binary())})
+
+    first = first.select("doc", "start", "number", "anchor", "suffix").mapInArrow(sharing, SUFFIX)
+    parts = repeating_parts(first, length, 8 * bucket_rows)
+    cut = sorted_suffixes(in_buckets(parts, iter, parts.count(), bucket_rows))
+    parts = repeating_parts(cut.where(~F.col("later")), length, 8 * bucket_rows)
+    total = parts.agg(F.sum("number")).first()[0] or 0
+    single = sorted_suffixes(in_buckets(parts, windows, total, bucket_rows), only_later=True)
 
     @F.arrow_udf("array<struct<start: bigint, end: bigint>>")
     def merged(lists: pa.Array) -> pa.Array:
@@ -297,7 +383,7 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         spans = pa.StructArray.from_arrays([pa.array(starts[first]), pa.array(reach[last] - base[last])], ["start", "end"])
         return pa.ListArray.from_arrays(pa.array(np.searchsorted(row[first], np.arange(len(lists) + 1)), pa.int32()), spans)
 
-    later = ranked.where("later").select("doc", "start", "number").unionByName(
-        single.where("later").select("doc", "start", "number"))
+    later = functools.reduce(DataFrame.unionByName, [
+        found.where("later").select("doc", "start", "number") for found in (ranked, cut, single)])
     return (later.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "number"))).alias("found"))
                  .select(F.col("doc").alias(doc_id), merged("found").alias("spans")))

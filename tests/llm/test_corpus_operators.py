@@ -280,6 +280,27 @@ def test_more_suffixes_give_more_buckets_not_larger_ones(spark):
         assert [r[0] for r in sorted(rows, key=lambda r: r[1:])] == sorted(r[0] for r in rows)
 
 
+def test_only_repeating_windows_are_kept_however_many_there_are(spark):
+    """Differing suffixes are cut to the windows that they share, with few and with many hashes in a partition."""
+    chance = random.Random(7)
+    shared = [chance.randbytes(120) for _ in range(30)]
+    rows, expected = [], set()
+    for i in range(3_000):
+        suffix = chance.randbytes(168)
+        if i < 90:
+            at = i % 40
+            suffix = suffix[:at] + shared[i % 30] + suffix[at + 120:]
+            expected.add((i, 1_000 + at, 21, shared[i % 30]))
+        rows.append((i, 1_000, 69, 0, suffix))
+    found = spark.createDataFrame(rows, suffixes.SUFFIX)
+    for part_windows in (500, 1 << 20):
+        kept = {(r["doc"], r["start"], r["number"], bytes(r["suffix"]))
+                for r in suffixes.repeating_parts(found, 100, part_windows).collect()}
+        # Of the 203,000 other windows a few share the 32 bits that are compared.
+        assert expected <= kept and sum(r[2] for r in kept - expected) < 30
+    assert suffixes.repeating_parts(found.limit(0), 100, 500).count() == 0
+
+
 def test_chunks_catch_copies_and_shifted_passages(docs, none):
     rows = by_id(docs)
     left = kept_bytes(chunks.cut_spans(docs, chunks.repeated_spans(docs)))
