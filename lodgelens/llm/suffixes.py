@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import bisect
 import functools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -105,20 +105,43 @@ def _window_hashes(places: np.ndarray, whole: bytes, length: int) -> np.ndarray:
     return pieces[places] * np.uint64(0x9E3779B97F4A7C15) + pieces[places + length - size]
 
 
-def multikey_order(columns: list[np.ndarray]) -> np.ndarray:
-    """The order of rows by their columns: each column only sorts rows that are equal so far."""
-    order = np.arange(len(columns[0]))
-    tied = np.concatenate(([False], np.ones(max(0, len(order) - 1), bool)))
+def sort_ties(order: np.ndarray, tied: np.ndarray, columns: Iterable[Callable[[np.ndarray], np.ndarray]]) -> None:
+    """Sort rows that tie by further columns, in place.
+
+    ``tied`` says whether a row of ``order`` equals the one before it so far. A column gives
+    the values of rows; it is only asked for those that still tie.
+    """
     for column in columns:
         open_ = np.flatnonzero(tied | np.append(tied[1:], False))
         if not len(open_):
             break
         rows, group = order[open_], np.cumsum(~tied[open_])
-        rows = rows[np.lexsort((column[rows], group))]
-        order[open_] = rows
-        values = column[rows]
+        values = column(rows)
+        ranked = np.lexsort((values, group))
+        order[open_], values = rows[ranked], values[ranked]
         tied[open_[1:]] &= values[1:] == values[:-1]
-    return order
+
+
+#: Masks for the first 0 to 8 bytes of a word.
+LEADING = np.array([(1 << 64) - (1 << 64 - 8 * i) for i in range(9)], np.uint64)
+
+
+def _words(strings: pa.LargeBinaryArray) -> tuple[np.ndarray, Callable[[int, np.ndarray], np.ndarray]]:
+    """The lengths of all strings but the last, and a function that reads eight bytes of some from a place on as a number.
+
+    Zeros follow a string. The last one has eight bytes or more, so that no word ends behind
+    the buffer. Words are read from it when needed, as a table of them would take its size again.
+    """
+    _, bounds, data = strings.buffers()
+    bounds = np.frombuffer(bounds, np.int64)[strings.offset:strings.offset + len(strings) + 1]
+    begins, lengths = bounds[:-2], np.diff(bounds[:-1])
+    words = np.ndarray(int(bounds[-1]) - 7, ">u8", data, strides=(1,))
+
+    def word(at: int, rows: np.ndarray) -> np.ndarray:
+        found = words[np.minimum(begins[rows] + at, len(words) - 1)].astype(np.uint64)
+        return found & LEADING[np.clip(lengths[rows] - at, 0, 8)]
+
+    return lengths, word
 
 
 SUFFIX = "doc bigint, start bigint, number bigint, anchor bigint, suffix binary"
@@ -173,27 +196,26 @@ def _sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     The first and last suffix are marked as edges, to be compared with other buckets.
     """
-    table = pa.Table.from_batches(batches) if (batches := [b for b in batches if b.num_rows]) else None
-    if table is None:
+    found = [b for b in batches if b.num_rows]
+    if not found:
         return
-    suffixes = table["suffix"].to_pylist()
-    lengths = np.fromiter(map(len, suffixes), np.int64, len(suffixes))
-    width = -(-int(lengths.max()) // 8) * 8
-    words = np.frombuffer(b"".join([s.ljust(width, b"\0") for s in suffixes]), ">u8").reshape(len(suffixes), -1).astype(np.uint64)
-    docs, starts = table["doc"].to_numpy(), table["start"].to_numpy()
-    order = multikey_order([*words.T, lengths, docs, starts])
-    ranked = words[order]
-    later = np.concatenate(([False], (ranked[1:] == ranked[:-1]).all(axis=1) & (lengths[order][1:] == lengths[order][:-1])))
+    docs, starts, numbers, anchors = (np.concatenate([b[c].to_numpy() for b in found])
+                                      for c in ("doc", "start", "number", "anchor"))
+    suffixes = pa.concat_arrays([*(b["suffix"].cast(pa.large_binary()) for b in found), pa.array([bytes(8)], pa.large_binary())])
+    found.clear()
+    lengths, word = _words(suffixes)
+    order, later = np.arange(len(docs)), np.arange(len(docs)) > 0
+    sort_ties(order, later, [*(functools.partial(word, at) for at in range(0, int(lengths.max()), 8)), lengths.__getitem__])
+    sort_ties(order, later.copy(), [docs.__getitem__, starts.__getitem__])
     edge = np.zeros(len(order), bool)
     edge[[0, -1]] = True
     for at in range(0, len(order), 1 << 14):
         part = slice(at, at + (1 << 14))
         rows = order[part]
-        kept = ~later[part] | edge[part]
         yield pa.RecordBatch.from_pydict({
-            "doc": docs[rows], "start": starts[rows], "number": table["number"].to_numpy()[rows],
-            "anchor": table["anchor"].to_numpy()[rows], "later": later[part], "edge": edge[part],
-            "suffix": pa.array([suffixes[r] if k else None for r, k in zip(rows.tolist(), kept.tolist())], pa.binary())})
+            "doc": docs[rows], "start": starts[rows], "number": numbers[rows], "anchor": anchors[rows],
+            "later": later[part], "edge": edge[part],
+            "suffix": suffixes.take(pa.array(rows, mask=later[part] & ~edge[part])).cast(pa.binary())})
 
 
 def sorted_suffixes(buckets: DataFrame, only_later: bool = False) -> DataFrame:

@@ -7,6 +7,7 @@ import functools
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -280,6 +281,32 @@ def test_more_suffixes_give_more_buckets_not_larger_ones(spark):
         assert [r[0] for r in sorted(rows, key=lambda r: r[1:])] == sorted(r[0] for r in rows)
 
 
+def test_sorting_a_bucket_takes_little_more_memory_than_its_suffixes():
+    """Suffixes of all lengths, some the beginning of others or ending in zeros, are sorted where they are."""
+    chance = random.Random(5)
+    some = [chance.randbytes(chance.randint(100, 168)) for _ in range(5_000)]
+    some += [s[:100] for s in some[:500]] + [s[:100] + bytes(i % 9) for i, s in enumerate(some[:500])]
+    strings = chance.choices(some, k=40_000)
+    docs = chance.sample(range(10 ** 9), len(strings))
+    batches = [pa.RecordBatch.from_pydict({
+        "doc": docs[i:i + 10_000], "start": [7] * 10_000, "number": [1] * 10_000, "anchor": [0] * 10_000,
+        "suffix": pa.array(strings[i:i + 10_000], pa.binary())}) for i in range(0, len(strings), 10_000)]
+    size, before = sum(map(len, strings)), pa.total_allocated_bytes()
+    tracemalloc.start()
+    found = suffixes._sort_bucket(iter(batches))
+    first = next(found)
+    taken = tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert taken < 3 * size
+    rows = pa.Table.from_batches([first, *found])
+    expected = sorted(zip(strings, docs))
+    assert rows["doc"].to_pylist() == [doc for _, doc in expected]
+    later = [i > 0 and s == expected[i - 1][0] for i, (s, _) in enumerate(expected)]
+    assert rows["later"].to_pylist() == later
+    assert rows["suffix"].to_pylist() == [None if again and i < len(later) - 1 else s
+                                          for i, (again, (s, _)) in enumerate(zip(later, expected))]
+
+
 def test_only_repeating_windows_are_kept_however_many_there_are(spark):
     """Differing suffixes are cut to the windows that they share, with few and with many hashes in a partition."""
     chance = random.Random(7)
